@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, feed, journeys, quality, reports, star
+from tripmart.operators import cleaning, feed, journeys, network, quality, reports, sketches, star
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES
+from tripmart.session import checkpoint_root
 from tripmart.sources.tables import raw_trips, read_table, trip_export, trip_feed
 
 RUN_DATE_CONF = "spark.tripmart.runDate"
@@ -415,3 +416,41 @@ def late_rows_for_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_rows_for_stored_trips(
         trip_feed(spark, folder), _stored(spark, folder, "fact_trip_metrics"), run_date(spark)
     )
+
+
+# --- Sketches and the center network -------------------------------------------------------
+
+
+def approx_distinct_trips_by_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct trips departing each center of the raw export."""
+    return sketches.approx_distinct_trips_by_center(trip_export(spark, folder))
+
+
+def busiest_centers_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Centers that are the source of at least one percent of raw rows."""
+    return sketches.busiest_centers_heavy_hitters(trip_export(spark, folder))
+
+
+def hub_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of centers linked by any cleaned leg, direction ignored."""
+    clean = _clean(spark, folder).select("source_center", "destination_center")
+    return network.connected_components(network.center_nodes(clean), network.directed_edges(clean))
+
+
+def hub_hops_from_busiest_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest directed legs from the busiest departure center to every reachable center."""
+    checkpoint_root(spark)
+    clean = _clean(spark, folder).select("source_center", "destination_center").checkpoint(eager=True)
+    start = network.busiest_source(clean)
+    nodes = network.center_nodes(clean)
+    if start is None:
+        return nodes.limit(0).select("location_id", F.lit(0).alias("hops"))
+    return network.hop_distances(nodes, network.directed_edges(clean), start)
+
+
+def hub_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of each center, lanes weighted by distinct trips."""
+    checkpoint_root(spark)
+    clean = _clean(spark, folder).select("trip_uuid", "source_center", "destination_center")
+    clean = clean.checkpoint(eager=True)
+    return network.page_rank(network.center_nodes(clean), network.lane_trip_weights(clean))
