@@ -12,8 +12,8 @@ RUN_DATE = "2024-01-01"
 @pytest.fixture(scope="module")
 def built(spark):
     raw = raw_frame(spark, GOLDEN)
-    new_rows, clean, _ = prepare_load(raw, empty_star_tables(spark), RUN_DATE)
-    return raw, new_rows, clean
+    new_rows, _, _ = prepare_load(raw, empty_star_tables(spark), RUN_DATE)
+    return raw, new_rows, cleaning.clean_trips(raw, RUN_DATE)
 
 
 def test_counts(built):

@@ -7,7 +7,8 @@ Steps, all as Spark plans:
    domain (they would break the trip dimension's key or domain).
 2. Read the four time columns; rows with unreadable times are set aside
    (or the run fails before any write, when so configured).
-3. Clean the remaining rows once and keep them for all five table builds.
+3. Parse the remaining rows once and keep them; the cleaned rows for all five
+   table builds and the bad-time quarantine both come from that one pass.
 4. Build the new rows of each table (insert-only: stored keys are skipped).
 5. Cut their lineage with ``checkpoint`` in the shared checkpoint folder, so
    the rows to append stay fixed while tables change underneath them.
@@ -34,7 +35,6 @@ from tripmart.operators.cleaning import (
     parsed_name,
     drop_incomplete,
     drop_junk_tokens,
-    quarantine_bad_timestamps,
     stage_trips,
     with_parsed_times,
 )
@@ -80,9 +80,9 @@ def prepare_load(
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Plan the new rows of all five tables for one raw batch, without writing anything.
 
-    Returns ``(new_rows, clean, quarantined)``: the new rows per table, the cleaned rows
-    they were built from (persisted for reuse by the builds) and the set-aside rows
-    with a reason.
+    Returns ``(new_rows, parsed, quarantined)``: the new rows per table, the persisted
+    parsed staging rows they were built from (the caller unpersists them) and the
+    set-aside rows with a reason.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -90,15 +90,17 @@ def prepare_load(
     conflicts = trip_attribute_conflicts(staged, stored["dim_trip"])
     kept = staged.join(conflicts.select("trip_uuid"), "trip_uuid", "left_anti")
 
-    parsed = with_parsed_times(kept, run_date)
+    # Parsed once and kept: the clean rows and the bad-time quarantine both come from it.
+    parsed = with_parsed_times(kept, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     if on_error == "fail":
         sample = parsed.filter("__bad_time").select(*TIME_COLUMNS).limit(5).collect()
         if sample:
+            parsed.unpersist()
             raise BadTimestampsError(f"unreadable time values, for example {sample}")
     normalized = parsed.filter(~F.col("__bad_time")).select(
         *[F.col(parsed_name(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in kept.columns]
     )
-    clean = drop_junk_tokens(drop_incomplete(normalized)).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = drop_junk_tokens(drop_incomplete(normalized))
 
     new_rows = {
         "dim_location": build_dim_location(clean, stored["dim_location"]),
@@ -119,12 +121,28 @@ def prepare_load(
             F.lit(" bad_route_type="),
             F.col("bad_route_type").cast("string"),
         ).alias("bad_value"),
-    ).unionByName(
-        quarantine_bad_timestamps(kept, run_date).select(
-            F.lit("bad_time").alias("reason"), "trip_uuid", "column_name", "bad_value"
-        )
+    ).unionByName(bad_time_entries(parsed))
+    return new_rows, parsed, quarantined
+
+
+def bad_time_entries(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows for unreadable times: one per (row, time column) that failed."""
+    entries = F.array(
+        *[
+            F.struct(
+                F.col(c).alias("bad_value"),
+                F.lit(c).alias("column_name"),
+                (F.col(c).isNotNull() & F.col(parsed_name(c)).isNull()).alias("bad"),
+            )
+            for c in TIME_COLUMNS
+        ]
+    )
+    return (
+        parsed.filter("__bad_time")
+        .select("trip_uuid", F.inline(entries))
+        .filter("bad")
+        .select(F.lit("bad_time").alias("reason"), "trip_uuid", "column_name", "bad_value")
     )
-    return new_rows, clean, quarantined
 
 
 def check_new_rows(new_rows: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
@@ -187,7 +205,7 @@ def run_daily_load(
     checkpoint_root(spark)
     warehouse.create()
     stored = warehouse.tables()
-    new_rows, clean, quarantined = prepare_load(raw, stored, run_date, on_error)
+    new_rows, parsed, quarantined = prepare_load(raw, stored, run_date, on_error)
     try:
         fixed = {name: df.checkpoint(eager=True) for name, df in new_rows.items()}
         violations = check_new_rows(fixed, stored).limit(20).collect()
@@ -202,5 +220,5 @@ def run_daily_load(
             if stop_after == name:
                 raise LoadInterrupted(f"load stopped after appending {name}")
     finally:
-        clean.unpersist()
+        parsed.unpersist()
     return spark.createDataFrame(list(counts.items()), SUMMARY_SCHEMA)
