@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.labels import label_state
+from tripmart.functions.timestamps import FORM_CLOCK, time_text_form
 from tripmart.operators.cleaning import junk_condition, parsed_name, with_parsed_times
 from tripmart.schemas import RAW_COLUMNS, TIME_COLUMNS
 
@@ -154,3 +156,26 @@ def late_rows_for_stored_trips(
         .groupBy("trip_uuid", "source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("od_start_time").alias("first_od_start"))
     )
+
+
+def sliding_delay_by_source_state(
+    feed: DataFrame, run_date: _dt.date | str, size: str = "24 hours", slide: str = "6 hours"
+) -> DataFrame:
+    """Mean segment delay per source state over sliding windows of landed clean rows.
+
+    Rows whose start text was a clock string (date lost) are left out.  Each row falls in
+    every window [start, start + size) that contains its start; windows start at whole
+    multiples of ``slide``.  The state is split from the source label.
+    """
+    rows = clean_feed_rows(feed, run_date).filter(
+        ~(time_text_form(F.col("od_start_time_text")) == FORM_CLOCK)
+    )
+    return (
+        rows.select(
+            F.window("od_start_time", size, slide).alias("w"),
+            label_state("source_name").alias("source_state"),
+            (F.col("segment_actual_time") - F.col("segment_osrm_time")).alias("delay"),
+        )
+        .groupBy(F.col("w.start").alias("window_start"), "source_state")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("delay").alias("avg_delay"))
+    )

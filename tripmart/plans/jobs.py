@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, feed, journeys, network, quality, reports, sketches, star
+from tripmart.operators import cleaning, feed, journeys, models, network, quality, reports, sketches, star
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES
 from tripmart.session import checkpoint_root
@@ -454,3 +454,35 @@ def hub_rank(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder).select("trip_uuid", "source_center", "destination_center")
     clean = clean.checkpoint(eager=True)
     return network.page_rank(network.center_nodes(clean), network.lane_trip_weights(clean))
+
+
+def sliding_delay_by_source_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean segment delay per source state over 24-hour windows sliding every 6 hours."""
+    return feed.sliding_delay_by_source_state(trip_feed(spark, folder), run_date(spark))
+
+
+# --- Models -----------------------------------------------------------------------------
+
+
+def eta_correction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted actual time of the trips the daily load would add, from a model of the stored fact."""
+    checkpoint_root(spark)
+    clean = _clean(spark, folder)
+    survivors = star.trip_survivor_rows(clean)
+    stored_fact = _stored(spark, folder, "fact_trip_metrics")
+    stored_loc = _stored(spark, folder, "dim_location")
+    new_fact = star.build_fact_trip_metrics(survivors, stored_fact).checkpoint(eager=True)
+    locations = stored_loc.unionByName(star.build_dim_location(clean, stored_loc))
+    return models.eta_correction(
+        stored_fact,
+        _stored(spark, folder, "dim_trip"),
+        locations,
+        new_fact,
+        survivors.select("trip_uuid", "route_type"),
+    )
+
+
+def delay_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed segments scored for unusual delay against their lane and hour of day."""
+    landed = feed.clean_feed_rows(trip_feed(spark, folder), run_date(spark))
+    return models.delay_anomaly_scores(landed, _stored(spark, folder, "fact_trip_metrics"))

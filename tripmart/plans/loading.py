@@ -27,6 +27,7 @@ import datetime as _dt
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,7 @@ from tripmart.operators.star import (
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES, TIME_COLUMNS
 from tripmart.session import checkpoint_root
+from tripmart.sources.tables import conform
 
 SUMMARY_SCHEMA = "table_name string, rows_inserted bigint"
 
@@ -189,6 +191,38 @@ def check_new_rows(new_rows: dict[str, DataFrame], stored: dict[str, DataFrame])
     return reduce(DataFrame.unionByName, parts)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def stage_new_rows(
+    spark: SparkSession, new_rows: dict[str, DataFrame], staging: str
+) -> dict[str, DataFrame]:
+    """Write each table's new rows under ``staging`` and mark the set complete.
+
+    The written tables cut the lineage (like a checkpoint) and, once the marker exists,
+    fix the batch's rows for good: a rerun of the same batch reads them back instead
+    of recomputing against tables it may already have changed.
+    """
+    for name, df in new_rows.items():
+        conform(df, STAR_TABLES[name]).write.mode("overwrite").parquet(f"{staging}/{name}.parquet")
+    spark.createDataFrame([(len(new_rows),)], "tables int").write.mode("overwrite").parquet(
+        f"{staging}/_complete.parquet"
+    )
+    return read_staged(spark, staging)
+
+
+def read_staged(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
+    return {
+        name: spark.read.schema(schema).parquet(f"{staging}/{name}.parquet")
+        for name, schema in STAR_TABLES.items()
+    }
+
+
 def run_daily_load(
     spark: SparkSession,
     raw: DataFrame,
@@ -196,29 +230,52 @@ def run_daily_load(
     run_date: _dt.date | str,
     on_error: str = "quarantine",
     stop_after: str | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Load one raw batch into ``warehouse`` insert-only; returns (table_name, rows_inserted).
 
+    Without ``staging`` the new rows are fixed with ``checkpoint``; a rerun recomputes
+    them against the tables, which skips whatever an interrupted run already wrote.
+    With ``staging`` (a folder per input batch, as a stream uses) the new rows are
+    written there once; a rerun of the batch reuses them and appends only rows the
+    tables still lack, so ``rows_inserted`` always describes the whole batch.
+
     ``stop_after`` names a table after whose append the run raises ``LoadInterrupted``;
     it exists to exercise recovery, which is simply running the load again.
     """
     checkpoint_root(spark)
     warehouse.create()
     stored = warehouse.tables()
-    new_rows, parsed, quarantined = prepare_load(raw, stored, run_date, on_error)
+    resumed = staging is not None and _exists(spark, f"{staging}/_complete.parquet")
+    parsed = None
+    if resumed:
+        fixed = read_staged(spark, staging)
+    else:
+        new_rows, parsed, quarantined = prepare_load(raw, stored, run_date, on_error)
     try:
-        fixed = {name: df.checkpoint(eager=True) for name, df in new_rows.items()}
-        violations = check_new_rows(fixed, stored).limit(20).collect()
-        if violations:
-            raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
-        warehouse.write_quarantine(quarantined.withColumn("run_date", F.lit(str(run_date))), str(run_date))
+        if not resumed:
+            if staging is None:
+                fixed = {name: df.checkpoint(eager=True) for name, df in new_rows.items()}
+            else:
+                fixed = stage_new_rows(spark, new_rows, staging)
+            violations = check_new_rows(fixed, stored).limit(20).collect()
+            if violations:
+                raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
+            warehouse.write_quarantine(
+                quarantined.withColumn("run_date", F.lit(str(run_date))), str(run_date)
+            )
         counts = {}
         for name in STAR_TABLES:
             counts[name] = fixed[name].count()
+            rows = fixed[name]
+            if resumed:
+                key = PRIMARY_KEYS[name]
+                rows = rows.join(warehouse.read(name).select(key), key, "left_anti")
             if counts[name]:
-                warehouse.append(name, fixed[name])
+                warehouse.append(name, rows)
             if stop_after == name:
                 raise LoadInterrupted(f"load stopped after appending {name}")
     finally:
-        parsed.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
     return spark.createDataFrame(list(counts.items()), SUMMARY_SCHEMA)
