@@ -35,12 +35,20 @@ def role_pairs(fact: DataFrame, measures: list[str] | None = None) -> DataFrame:
     return fact.select(*measures, F.inline(roles))
 
 
-def with_location(pairs: DataFrame, locations: DataFrame, cols: list[str]) -> DataFrame:
+def with_location(
+    pairs: DataFrame, locations: DataFrame, cols: list[str], broadcast: bool | None = None
+) -> DataFrame:
     """Inner join of (role, location_id) rows to location attributes.
 
-    NULL or unknown ids pair with nothing; an id stored twice pairs twice.
+    NULL or unknown ids pair with nothing; an id stored twice pairs twice.  The location
+    side is broadcast after a size check, or as ``broadcast`` says when the caller has
+    already checked it.
     """
-    loc = broadcast_if_small(locations.select("location_id", *cols))
+    loc = locations.select("location_id", *cols)
+    if broadcast is None:
+        loc = broadcast_if_small(loc)
+    elif broadcast:
+        loc = F.broadcast(loc)
     return pairs.join(loc, "location_id", "inner")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import cleaning, feed, journeys, models, network, quality, reports, sketches, star
+from tripmart.functions.keys import cutoff_key, time_key
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES
 from tripmart.session import checkpoint_root
@@ -486,3 +487,16 @@ def delay_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Landed segments scored for unusual delay against their lane and hour of day."""
     landed = feed.clean_feed_rows(trip_feed(spark, folder), run_date(spark))
     return models.delay_anomaly_scores(landed, _stored(spark, folder, "fact_trip_metrics"))
+
+
+# --- Re-keying legacy dimension ids ---------------------------------------------------------
+
+
+def rekey_stored_time_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored time id with the content-hash key of its timestamp triple."""
+    return _stored(spark, folder, "dim_time").select("time_id", time_key().alias("new_time_id"))
+
+
+def rekey_stored_cutoff_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored cutoff id with the content-hash key of its cutoff triple."""
+    return _stored(spark, folder, "dim_cutoff").select("cutoff_id", cutoff_key().alias("new_cutoff_id"))

@@ -174,8 +174,8 @@ def check_new_rows(new_rows: dict[str, DataFrame], stored: dict[str, DataFrame])
     fact = new_rows["fact_trip_metrics"]
     refs = [
         ("trip_uuid", "dim_trip", "trip_uuid", False),
-        ("source_location_id", "dim_location", "location_id", True),
-        ("destination_location_id", "dim_location", "location_id", True),
+        ("source_location_id", "dim_location", "location_id", False),
+        ("destination_location_id", "dim_location", "location_id", False),
         ("time_id", "dim_time", "time_id", False),
         ("cutoff_id", "dim_cutoff", "cutoff_id", False),
     ]
@@ -231,6 +231,7 @@ def run_daily_load(
     on_error: str = "quarantine",
     stop_after: str | None = None,
     staging: str | None = None,
+    create: bool = True,
 ) -> DataFrame:
     """Load one raw batch into ``warehouse`` insert-only; returns (table_name, rows_inserted).
 
@@ -244,7 +245,8 @@ def run_daily_load(
     it exists to exercise recovery, which is simply running the load again.
     """
     checkpoint_root(spark)
-    warehouse.create()
+    if create:
+        warehouse.create()
     stored = warehouse.tables()
     resumed = staging is not None and _exists(spark, f"{staging}/_complete.parquet")
     parsed = None
@@ -264,18 +266,24 @@ def run_daily_load(
             warehouse.write_quarantine(
                 quarantined.withColumn("run_date", F.lit(str(run_date))), str(run_date)
             )
-        counts = {}
         for name in STAR_TABLES:
-            counts[name] = fixed[name].count()
             rows = fixed[name]
             if resumed:
                 key = PRIMARY_KEYS[name]
                 rows = rows.join(warehouse.read(name).select(key), key, "left_anti")
-            if counts[name]:
-                warehouse.append(name, rows)
+            warehouse.append(name, rows)
             if stop_after == name:
                 raise LoadInterrupted(f"load stopped after appending {name}")
     finally:
         if parsed is not None:
             parsed.unpersist()
-    return spark.createDataFrame(list(counts.items()), SUMMARY_SCHEMA)
+    return load_summary(fixed)
+
+
+def load_summary(fixed: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_inserted) of a load's fixed new rows, as one lazy aggregate."""
+    parts = [
+        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_inserted"))
+        for name, df in fixed.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

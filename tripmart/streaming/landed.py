@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.timestamps import FORM_CLOCK, time_text_form
 from tripmart.operators.feed import clean_feed_rows
-from tripmart.operators.joins import role_pairs, with_location
+from tripmart.operators.joins import BROADCAST_ROW_LIMIT, role_pairs, with_location
 from tripmart.operators.reports import trips_by_state
 from tripmart.plans.loading import run_daily_load
 from tripmart.plans.warehouse import Warehouse
@@ -63,7 +63,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _state_change(fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame, loc_now: DataFrame) -> DataFrame:
+def _state_change(
+    fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame, loc_now: DataFrame, small_locations: bool
+) -> DataFrame:
     """Exact change of trips per state made by one batch's new fact and location rows.
 
     New fact rows pair with every location after the batch; fact rows from before the
@@ -72,8 +74,8 @@ def _state_change(fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame,
     """
     fact_before = fact_now.join(fact_new.select("trip_uuid").distinct(), "trip_uuid", "left_anti")
     loc_after = loc_now.join(loc_new.select("location_id"), "location_id", "left_anti").unionByName(loc_new)
-    part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"])
-    part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"])
+    part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"], small_locations)
+    part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"], small_locations)
     return (
         part_new.unionByName(part_old)
         .groupBy("location_state")
@@ -89,6 +91,14 @@ class StreamLoad:
         self.warehouse = warehouse
         self.work_dir = work_dir.rstrip("/")
         self.run_date = str(run_date)
+        self.small_locations = False
+
+    def prepare(self) -> None:
+        """Create the tables, size-check the location dimension once and write the base report."""
+        self.warehouse.create()
+        loc = self.warehouse.read("dim_location")
+        self.small_locations = loc.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        self.write_base_report()
 
     def staging(self, batch_id: int) -> str:
         return f"{self.work_dir}/staging/batch={batch_id}"
@@ -111,7 +121,12 @@ class StreamLoad:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         staging = self.staging(batch_id)
         summary = run_daily_load(
-            self.spark, batch.select(*RAW_COLUMNS), self.warehouse, self.run_date, staging=staging
+            self.spark,
+            batch.select(*RAW_COLUMNS),
+            self.warehouse,
+            self.run_date,
+            staging=staging,
+            create=False,
         )
         summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.summary_path}/batch={batch_id}"
@@ -125,6 +140,7 @@ class StreamLoad:
             staged["dim_location"],
             self.warehouse.read("fact_trip_metrics"),
             self.warehouse.read("dim_location"),
+            self.small_locations,
         )
         change.write.mode("overwrite").parquet(f"{self.report_path}/batch={batch_id}")
 
@@ -152,8 +168,7 @@ def start_stream_load(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading landed files one per micro-batch; restartable from ``checkpoint_location``."""
-    load.warehouse.create()
-    load.write_base_report()
+    load.prepare()
     writer = (
         read_landed_stream(spark, landing_dir, fmt)
         .writeStream.foreachBatch(load.handle)
@@ -196,13 +211,13 @@ class HourlyLegStarts:
         if prev_max is not None:
             cutoff = F.lit(prev_max).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(self.delay_hours))
             rows = rows.filter(F.col("od_start_time") >= cutoff)
-        counts = (
-            rows.groupBy(F.date_trunc("hour", "od_start_time").alias("window_start"), "source_center")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .checkpoint(eager=True)
-        )
+        rows = rows.select("od_start_time", "source_center").persist()
+        counts = rows.groupBy(
+            F.date_trunc("hour", "od_start_time").alias("window_start"), "source_center"
+        ).agg(F.count(F.lit(1)).alias("rows"))
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
         batch_max = rows.agg(F.max("od_start_time")).collect()[0][0]
+        rows.unpersist()
         new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
         self.spark.createDataFrame([(new_max,)], "max_start timestamp_ntz").write.mode("overwrite").parquet(
             self._path("max_start", batch_id)
