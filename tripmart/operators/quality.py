@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.schemas import RAW_COLUMNS, ROUTE_TYPES
+from tripmart.schemas import ROUTE_TYPES
 
 
 def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -151,7 +151,3 @@ def trips_missing_facts(dim_trip: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy("trip_uuid")
         .agg(F.count(F.lit(1)).alias("trip_rows"))
     )
-
-
-def incomplete_columns() -> list[str]:
-    return list(RAW_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schemas import FEED_SCHEMA, RAW_FIELDS, RAW_SCHEMA, STAR_TABLES
+from tripmart.schemas import FEED_SCHEMA, RAW_SCHEMA, STAR_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -50,6 +50,20 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Spread inputs that arrive as few large row groups (or unsplittable compressed CSV)
+# over at least this many tasks before CPU-heavy cleaning; 0 (the default) leaves the
+# scan's own split alone, which is right for large inputs of many files.
+MIN_PARTITIONS_CONF = "spark.tripmart.minInputPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``spark.tripmart.minInputPartitions`` tasks when its scan has fewer."""
+    want = int(df.sparkSession.conf.get(MIN_PARTITIONS_CONF, "0") or 0)
+    if want and df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_trip_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw trip export with the 22 declared load columns, times still text.
 
@@ -60,7 +74,7 @@ def read_trip_export(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
-    return conform(df, RAW_SCHEMA)
+    return spread(conform(df, RAW_SCHEMA))
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -69,7 +83,7 @@ def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         df = spark.read.option("header", True).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
-    return conform(df, FEED_SCHEMA)
+    return spread(conform(df, FEED_SCHEMA))
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +99,3 @@ def trip_export(spark: SparkSession, folder: str) -> DataFrame:
 def trip_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Landed trip rows of a data folder with file name and landing time."""
     return read_landed(spark, table_path(folder, "trip_feed"))
-
-
-def raw_field_types() -> dict[str, T.DataType]:
-    return dict(RAW_FIELDS)
