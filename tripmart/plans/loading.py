@@ -7,8 +7,8 @@ Steps, all as Spark plans:
    domain (they would break the trip dimension's key or domain).
 2. Read the four time columns; rows with unreadable times are set aside
    (or the run fails before any write, when so configured).
-3. Parse the remaining rows once and keep them; the cleaned rows for all five
-   table builds and the bad-time quarantine both come from that one pass.
+3. Parse the remaining rows once and checkpoint them; the cleaned rows for all
+   five table builds and the bad-time quarantine both come from that one pass.
 4. Build the new rows of each table (insert-only: stored keys are skipped).
 5. Cut their lineage with ``checkpoint`` in the shared checkpoint folder, so
    the rows to append stay fixed while tables change underneath them.
@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +81,8 @@ def prepare_load(
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Plan the new rows of all five tables for one raw batch, without writing anything.
 
-    Returns ``(new_rows, parsed, quarantined)``: the new rows per table, the persisted
-    parsed staging rows they were built from (the caller unpersists them) and the
-    set-aside rows with a reason.
+    Returns ``(new_rows, parsed, quarantined)``: the new rows per table, the checkpointed
+    parsed staging rows they were built from and the set-aside rows with a reason.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -92,12 +90,13 @@ def prepare_load(
     conflicts = trip_attribute_conflicts(staged, stored["dim_trip"])
     kept = staged.join(conflicts.select("trip_uuid"), "trip_uuid", "left_anti")
 
-    # Parsed once and kept: the clean rows and the bad-time quarantine both come from it.
-    parsed = with_parsed_times(kept, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once and checkpointed: the clean rows and the bad-time quarantine both come
+    # from it, later plans start from a small leaf instead of the parse, and the rows
+    # survive a lost executor.
+    parsed = with_parsed_times(kept, run_date).checkpoint(eager=True)
     if on_error == "fail":
         sample = parsed.filter("__bad_time").select(*TIME_COLUMNS).limit(5).collect()
         if sample:
-            parsed.unpersist()
             raise BadTimestampsError(f"unreadable time values, for example {sample}")
     normalized = parsed.filter(~F.col("__bad_time")).select(
         *[F.col(parsed_name(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in kept.columns]
