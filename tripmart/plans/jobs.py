@@ -2,7 +2,8 @@
 
 A data folder holds the raw export (``trip_data``), landed files
 (``trip_feed``) and the stored star tables, one Parquet table each.  Every
-job reads whole tables and returns a DataFrame plan; nothing is collected.
+job reads whole tables and returns a DataFrame plan; at most a scalar (a row
+count, a start node, a convergence measure) reaches the Spark driver.
 Jobs that clean raw rows anchor date-less clock strings on the run date,
 taken from the session setting ``spark.tripmart.runDate``.
 """
