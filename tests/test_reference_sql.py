@@ -34,6 +34,8 @@ CASES = {
     "orphan_dimension_rows": quality_sql.ORPHAN_DIMENSION_ROWS_SQL,
     "new_trip_keys": quality_sql.NEW_TRIP_KEYS_SQL,
     "raw_duplicate_rows": quality_sql.RAW_DUPLICATE_ROWS_SQL,
+    "trip_attribute_conflicts": quality_sql.TRIP_ATTRIBUTE_CONFLICTS_SQL,
+    "build_dim_trip": staging_sql.BUILD_DIM_TRIP_SQL,
     "read_trip_export": staging_sql.READ_TRIP_EXPORT_SQL,
     "stage_trips": staging_sql.STAGE_TRIPS_SQL,
     "drop_incomplete_rows": staging_sql.DROP_INCOMPLETE_ROWS_SQL,

@@ -65,3 +65,16 @@ RAW_DUPLICATE_ROWS_SQL = """
 WITH counted AS (SELECT *, count(*) AS n FROM trip_data GROUP BY ALL)
 SELECT trip_uuid, CAST(sum(n - 1) AS BIGINT) AS repeated_rows FROM counted WHERE n > 1 GROUP BY trip_uuid
 """
+
+TRIP_ATTRIBUTE_CONFLICTS_SQL = """
+WITH pairs AS (
+    SELECT trip_uuid, route_schedule_uuid, route_type,
+           bool_or(route_type IS NOT NULL AND route_type NOT IN ('FTL', 'Carting')) AS bad
+    FROM trip_data WHERE trip_uuid IS NOT NULL
+    GROUP BY trip_uuid, route_schedule_uuid, route_type),
+new_pairs AS (
+    SELECT * FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM dim_trip d WHERE d.trip_uuid = p.trip_uuid))
+SELECT trip_uuid, count(*) AS attribute_sets, bool_or(bad) AS bad_route_type
+FROM new_pairs GROUP BY trip_uuid
+HAVING count(*) > 1 OR bool_or(bad)
+"""

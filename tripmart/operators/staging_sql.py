@@ -72,3 +72,8 @@ REKEY_STORED_CUTOFF_IDS_SQL = (
     + _TS.format(c="cutoff_timestamp")
     + ")) AS new_cutoff_id FROM dim_cutoff"
 )
+
+BUILD_DIM_TRIP_SQL = """
+SELECT DISTINCT trip_uuid, route_schedule_uuid, route_type FROM trip_data r
+WHERE trip_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_trip d WHERE d.trip_uuid = r.trip_uuid)
+"""
