@@ -41,3 +41,42 @@ def test_per_file_watermark_and_restart(spark, scratch):
         (dt.datetime(2026, 4, 1, 7), 1),
         (dt.datetime(2026, 4, 3, 10), 1),
     }
+
+
+def test_stream_load_keeps_report_current_across_restart(spark, scratch):
+    from tripmart.operators.reports import trips_by_state
+    from tripmart.plans.warehouse import Warehouse
+    from tripmart.streaming.landed import StreamLoad, start_stream_load
+
+    landing = f"{scratch}/landing"
+
+    def land(i, rows):
+        df = raw_frame(spark, rows).withColumn("source_file", F.lit(f"file{i}.csv")).withColumn(
+            "landed_at", F.lit(dt.datetime(2026, 4, 1, i)).cast("timestamp_ntz")
+        )
+        out = f"{landing}/f{i}"
+        df.select(*[f.name for f in FEED_SCHEMA.fields]).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(out, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
+
+    land(0, [dict(trip_uuid="t1"), dict(trip_uuid="t2", destination_center="C", destination_name="Gamma (South)")])
+    # t1 again with an earlier start: the stored fact row from file 0 must not change.
+    land(1, [dict(trip_uuid="t1", od_start_time="9/20/2018 1:00", actual_time=99),
+             dict(trip_uuid="t3", source_center="D", source_name="Delta (West)")])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    load = StreamLoad(spark, wh, f"{scratch}/work", RUN_DATE)
+    ckpt = f"{scratch}/ckpt"
+    start_stream_load(spark, landing, load, ckpt).awaitTermination()
+    land(2, [dict(trip_uuid="t4", source_center="E", source_name="Depot")])
+    start_stream_load(spark, landing, load, ckpt).awaitTermination()
+
+    fact = wh.read("fact_trip_metrics")
+    assert sorted(r.trip_uuid for r in fact.collect()) == ["t1", "t2", "t3", "t4"]
+    assert fact.filter("trip_uuid = 't1'").first().actual_time == 1
+    live = {(r.location_state, r.total_trips) for r in load.current_trips_by_state().collect()}
+    recomputed = {(r.location_state, r.total_trips) for r in trips_by_state(fact, wh.read("dim_location")).collect()}
+    assert live == recomputed
+    # A rerun of a committed batch reuses its staged rows and appends nothing new.
+    load.handle(spark.createDataFrame([], FEED_SCHEMA), 1)
+    assert wh.read("fact_trip_metrics").count() == 4
