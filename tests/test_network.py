@@ -84,3 +84,13 @@ def test_page_rank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node, i in idx.items():
         assert abs(got[node] - r[i]) < 1e-8
+
+
+def test_long_chain_is_one_component(spark):
+    # A path of 700 centers in an order unrelated to their ids.
+    n = 700
+    path = [f"c{(i * 271) % n:04d}" for i in range(n)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src string, dst string")
+    nodes = spark.createDataFrame([(c,) for c in path], "location_id string")
+    got = network.connected_components(nodes, edges).collect()
+    assert len(got) == n and {r.component_id for r in got} == {"c0000"}

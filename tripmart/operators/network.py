@@ -37,39 +37,62 @@ def directed_edges(clean: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Smallest node reachable from each linked node, ignoring direction: (node, root).
+
+    ``links`` has columns ``src`` and ``dst`` of one orderable type; self-links and
+    repeats are harmless, links with a NULL end are ignored.  Nodes that are their own
+    root are left out, so nodes absent from the result are components of their own or
+    the smallest of theirs.
+
+    Alternating star contraction: one half-step points every larger neighbour of a node
+    at the smallest node around it, the other does the same for smaller neighbours.
+    Paths halve in length, so a chain of n nodes settles in about log n rounds, and the
+    number of links never grows.  Each round is two grouped minimums and two joins.
+    """
+    checkpoint_root(links.sparkSession)
+    down = (F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = _fixed(
+        links.filter(F.col("src") != F.col("dst")).select(*down).distinct()
+    )
+    seen = None
+    while True:
+        size = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        ).collect()[0]
+        if size[0] == 0 or size == seen:
+            return current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+        seen = size
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+        large = (
+            both.join(lowest, "src")
+            .filter(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
+            .distinct()
+        )
+        large = _fixed(large)
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = (
+            large.join(lowest, "src")
+            .select(
+                F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"),
+                F.col("low").alias("dst"),
+            )
+            .distinct()
+        )
+        current = _fixed(small)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node, ignoring direction: (location_id, component_id).
 
     ``component_id`` is the smallest node id (by code point) reachable from the node.
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    roots = smallest_reachable(edges.select("src", "dst"))
+    return nodes.join(roots, F.col("location_id") == F.col("node"), "left").select(
+        "location_id", F.coalesce("root", "location_id").alias("component_id")
     )
-    und = _fixed(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = _fixed(nodes.select("location_id", F.col("location_id").alias("component_id")))
-    for _ in range(MAX_ROUNDS):
-        offers = und.join(labels.withColumnRenamed("location_id", "src"), "src").select(
-            F.col("dst").alias("location_id"), "component_id"
-        )
-        new = _fixed(
-            labels.unionByName(offers)
-            .groupBy("location_id")
-            .agg(F.min("component_id").alias("component_id"))
-        )
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "location_id")
-            .filter(F.col("n.component_id") != F.col("o.component_id"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels
 
 
 def hop_distances(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
