@@ -76,7 +76,7 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int
     text, none above ``max_chars``; counting happens on the executors.
     """
     rows = docs.filter(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {max_chars}").select("lang", "text")
-    frequent = [r["lang"] for r in rows.select("lang").distinct().collect()]
+    languages = [r["lang"] for r in rows.select("lang").distinct().collect()]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,7 +89,7 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int
                 yield pd.DataFrame({"lang": lang, "gram": found, "n": total[found]})
 
     samples = None
-    for lang in frequent:
+    for lang in languages:
         part = rows.filter(F.col("lang") == lang).orderBy(F.xxhash64("text"), "text").limit(rows_per_language)
         samples = part if samples is None else samples.unionByName(part)
     if samples is None:
@@ -112,10 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def shares(text: pd.Series) -> pd.Series:
         return pd.Series([model.shares(t) for t in text], dtype=object)
 
-    found = F.array_sort(
-        F.map_entries("lang_shares"),
-        lambda a, b: F.when(a.value > b.value, -1).when(a.value < b.value, 1).otherwise(0),
-    )[0]
+    largest_first = lambda a, b: F.when(a.value > b.value, -1).when(a.value < b.value, 1).otherwise(0)
+    found = F.get(F.array_sort(F.map_entries("lang_shares"), largest_first), F.lit(0))
     return (
         docs.withColumn("lang_shares", shares(F.col("text").cast("string")))
         .withColumn("lang_pred", F.coalesce(found["key"], F.lit(UNDETERMINED)))

@@ -70,40 +70,55 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0]), float(beta[1] / spread)
 
 
+def _contents(texts: dict[int, list[str]]) -> dict[int, bytes]:
+    """Dictionary contents of each label: an equal share of every text, as much as fits."""
+    out = {}
+    for label, held in texts.items():
+        share = max(200, DICTIONARY_BYTES // max(1, len(held)))
+        out[label] = b"".join(t.encode()[:share] for t in held)[:DICTIONARY_BYTES]
+    return out
+
+
+def learn_quality(texts: dict[int, list[str]], shares: dict[int, float]) -> QualityModel:
+    """Model from good (1) and bad (0) texts; ``shares`` are the labels' true shares.
+
+    For calibration each half of the texts is measured against dictionaries of the other.
+    """
+    x, y = [], []
+    for own, other in ((0, 1), (1, 0)):
+        content = _contents({label: held[other::2] for label, held in texts.items()})
+        for label, held in texts.items():
+            x.append(_excess(held[own::2], content[1], content[0]))
+            y.append(np.full(len(x[-1]), float(label)))
+    x, y = np.concatenate(x), np.concatenate(y)
+    weight = np.where(y == 1, shares[1] / len(texts[1]), shares[0] / len(texts[0])) * len(y)
+    intercept, slope = _calibrate(x, y, weight)
+    content = _contents(texts)
+    return QualityModel(content[1], content[0], intercept, slope)
+
+
 def fit_quality(labelled: DataFrame, rows_per_label: int = 4000, max_chars: int = 20_000) -> QualityModel:
     """Learn from rows (text, quality): 1 is good, 0 is bad, other values are ignored.
 
     The model needs few texts: at most ``rows_per_label`` of each label are used, chosen
-    by a hash of the text, none above ``max_chars``.  Half of them fill the dictionaries,
-    half calibrate, weighted back to the labels' shares among all rows.  With one label
-    or none the score is that label's, or one half.
+    by a hash of the text, none above ``max_chars``, weighted back to the labels' shares
+    among all rows.  With one label or none the score is that label's, or one half.
     """
     rows = labelled.filter("quality IN (0, 1) AND length(text) > 0").select("text", "quality")
-    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
-    if len(counts) < 2:
-        return QualityModel(b"", b"", {0: -3.0, 1: 3.0}.get(next(iter(counts), None), 0.0), 0.0)
-    texts = {}
-    for label in (0, 1):
-        sample = (
-            rows.filter((F.col("quality") == label) & (F.length("text") <= max_chars))
+    texts = {
+        label: [
+            r["text"]
+            for r in rows.filter((F.col("quality") == label) & (F.length("text") <= max_chars))
             .orderBy(F.xxhash64("text"), "text")
             .limit(rows_per_label)
             .collect()
-        )
-        texts[label] = [r["text"] for r in sample]
-    half = {label: (held[::2], held[1::2] or held) for label, held in texts.items()}
-    content = {}
-    for label, (teach, _) in half.items():
-        share = max(200, DICTIONARY_BYTES // max(1, len(teach)))
-        content[label] = b"".join(t.encode()[:share] for t in teach)[:DICTIONARY_BYTES]
-    check = half[1][1] + half[0][1]
-    y = np.repeat([1.0, 0.0], [len(half[1][1]), len(half[0][1])])
-    total = sum(counts.values())
-    weight = np.where(
-        y == 1, counts[1] / total / max(1, len(half[1][1])), counts[0] / total / max(1, len(half[0][1]))
-    ) * len(y)
-    intercept, slope = _calibrate(_excess(check, content[1], content[0]), y, weight)
-    return QualityModel(content[1], content[0], intercept, slope)
+        ]
+        for label in (0, 1)
+    }
+    if not texts[0] or not texts[1]:
+        return QualityModel(b"", b"", 3.0 * (bool(texts[1]) - bool(texts[0])), 0.0)
+    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    return learn_quality(texts, {label: n / sum(counts.values()) for label, n in counts.items()})
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality_score") -> DataFrame:
