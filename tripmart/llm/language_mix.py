@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -70,13 +71,13 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int = 20_000) -> LanguageModel:
-    """Learn trigram distributions from rows (text, lang); rows lacking either are ignored.
+    """Learn trigram distributions from rows (doc_id, text, lang); rows lacking any are ignored.
 
     At most ``rows_per_language`` texts of each language are used, chosen by a hash of the
-    text, none above ``max_chars``; counting happens on the executors.
+    id, none above ``max_chars``; counting happens on the executors.
     """
-    rows = docs.filter(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {max_chars}").select("lang", "text")
-    languages = [r["lang"] for r in rows.select("lang").distinct().collect()]
+    named = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    languages = [r["lang"] for r in named.select("lang").distinct().collect()]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -88,13 +89,21 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int
                 found = np.flatnonzero(total)
                 yield pd.DataFrame({"lang": lang, "gram": found, "n": total[found]})
 
-    samples = None
-    for lang in languages:
-        part = rows.filter(F.col("lang") == lang).orderBy(F.xxhash64("text"), "text").limit(rows_per_language)
-        samples = part if samples is None else samples.unionByName(part)
-    if samples is None:
+    if not languages:
         return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS)))
-    table = samples.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    samples = [
+        named.filter(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_language) for lang in languages
+    ]
+    # A bounded number of ids for each language.
+    sample = F.broadcast(reduce(DataFrame.unionByName, samples))
+    texts = docs.select("doc_id", "text").filter(f"length(text) BETWEEN 1 AND {max_chars}").join(sample, "doc_id")
+    table = (
+        texts.select("lang", "text")
+        .mapInPandas(count, "lang string, gram int, n long")
+        .groupBy("lang", "gram")
+        .agg(F.sum("n").alias("n"))
+        .toPandas()
+    )
     languages = sorted(table.lang.unique())
     counts = np.full((len(languages), 1 << BUCKET_BITS), 0.2)
     np.add.at(counts, (np.searchsorted(languages, table.lang), table.gram), table.n)
