@@ -26,7 +26,7 @@ def test_languages_of_unseen_documents(spark, data_dir):
 
 
 def test_mixed_and_odd_texts(spark):
-    learn = spark.createDataFrame([(ENGLISH * 3, "en"), (GERMAN * 3, "de"), (None, "en"), ("x", None)], "text string, lang string")
+    learn = spark.createDataFrame([(1, ENGLISH * 3, "en"), (2, GERMAN * 3, "de"), (3, None, "en"), (4, "x", None)], "doc_id long, text string, lang string")
     model = fit_languages(learn)
     mixed = model.shares(ENGLISH * 10 + GERMAN * 5)
     assert set(mixed) == {"en", "de"} and 0.55 < mixed["en"] < 0.8
@@ -40,8 +40,8 @@ def test_mixed_and_odd_texts(spark):
 
 def test_quality_of_unseen_documents(spark, data_dir):
     docs, labels = _tables(spark, os.path.join(data_dir, "sf0.1"))
-    both = docs.join(labels, "doc_id")
-    scored = score_quality(both.filter("held_out"), fit_quality(both.filter("NOT held_out")))
+    learn = labels.join(docs.filter("NOT held_out").select("doc_id"), "doc_id")
+    scored = score_quality(docs.join(labels, "doc_id").filter("held_out"), fit_quality(docs, learn))
     kept = {
         r["quality"]: r["kept"]
         for r in scored.groupBy("quality").agg(F.avg((F.col("quality_score") >= 0.7).cast("int")).alias("kept")).collect()
@@ -50,9 +50,11 @@ def test_quality_of_unseen_documents(spark, data_dir):
 
 
 def test_quality_of_odd_rows(spark):
-    labelled = spark.createDataFrame([(ENGLISH, 1), ("BUY!! NOW!! " * 9, 0), (None, 1), (GERMAN, None), ("?", 7)], "text string, quality int")
+    rows = [(1, ENGLISH, 1), (2, "BUY!! NOW!! " * 9, 0), (3, None, 1), (4, GERMAN, None), (5, "?", 7), (None, "x", 1)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     docs = spark.createDataFrame([(1, None, "a"), (1, "", "a"), (None, ENGLISH, "b")], "doc_id long, text string, quality_score string")
-    for model in (fit_quality(labelled), fit_quality(labelled.filter("quality = 1")), fit_quality(labelled.limit(0))):
+    for labels in (labelled, labelled.filter("quality = 1"), labelled.limit(0)):
+        model = fit_quality(labelled.select("doc_id", "text"), labels)
         scores = [r.quality_score for r in score_quality(docs, model).collect()]
         assert scores[0] == scores[1] and all(0 <= s <= 1 for s in scores)
     assert score_quality(docs.limit(0), model).count() == 0

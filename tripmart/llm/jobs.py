@@ -96,8 +96,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Quality model of the labelled documents that are not held out."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text").filter(_remainder(4) != 2)
-    return fit_quality(docs.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    learn = _remainder(4) != 2
+    return fit_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(learn))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ dictionaries have not seen.  Chunking makes every part of a long text count alik
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,27 +98,26 @@ def learn_quality(texts: dict[int, list[str]], shares: dict[int, float]) -> Qual
     return QualityModel(content[1], content[0], intercept, slope)
 
 
-def fit_quality(labelled: DataFrame, rows_per_label: int = 4000, max_chars: int = 20_000) -> QualityModel:
-    """Learn from rows (text, quality): 1 is good, 0 is bad, other values are ignored.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, max_chars: int = 20_000
+) -> QualityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    The model needs few texts: at most ``rows_per_label`` of each label are used, chosen
-    by a hash of the text, none above ``max_chars``, weighted back to the labels' shares
-    among all rows.  With one label or none the score is that label's, or one half.
+    The model needs few texts: at most ``rows_per_label`` of each label are used, chosen by a
+    hash of the id, none above ``max_chars``, weighted back to the labels' true shares.
+    Other label values are ignored.  With one label or none the score is that label's, or
+    one half.
     """
-    rows = labelled.filter("quality IN (0, 1) AND length(text) > 0").select("text", "quality")
-    texts = {
-        label: [
-            r["text"]
-            for r in rows.filter((F.col("quality") == label) & (F.length("text") <= max_chars))
-            .orderBy(F.xxhash64("text"), "text")
-            .limit(rows_per_label)
-            .collect()
-        ]
-        for label in (0, 1)
-    }
+    labels = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
+    counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
+    first = lambda label: labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
+    sample = F.broadcast(first(0).unionByName(first(1)))  # at most twice rows_per_label
+    texts = {0: [], 1: []}
+    for row in docs.select("doc_id", "text").join(sample, "doc_id").filter(f"length(text) BETWEEN 1 AND {max_chars}").collect():
+        texts[row["quality"]].append(row["text"])
     if not texts[0] or not texts[1]:
         return QualityModel(b"", b"", 3.0 * (bool(texts[1]) - bool(texts[0])), 0.0)
-    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    texts = {label: sorted(held, key=lambda t: hashlib.md5(t.encode()).digest()) for label, held in texts.items()}
     return learn_quality(texts, {label: n / sum(counts.values()) for label, n in counts.items()})
 
 
