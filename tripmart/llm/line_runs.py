@@ -46,15 +46,16 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, digest, text in batch.itertuples(index=False):
+            found = []
+            for text in batch.text:
                 lines = text.encode().split(b"\n")
                 words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
-                ahead, behind = stretches(words, min_words)
                 ids = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
-                rows = pd.DataFrame({"line": np.arange(len(lines)), "id": ids, "ahead": ahead, "behind": behind})
-                rows.insert(0, "digest", digest)
-                rows.insert(0, "doc_id", pd.array([doc_id] * len(rows), dtype="Int64"))
-                yield rows
+                found.append((np.arange(len(lines)), ids, *stretches(words, min_words)))
+            rows = batch[DOC].loc[batch.index.repeat([len(ids) for _, ids, _, _ in found])].reset_index(drop=True)
+            for name, column in zip(("line", "id", "ahead", "behind"), zip(*found)):
+                rows[name] = np.concatenate(column)
+            yield rows
 
     texts = docs.select(F.col("doc_id").cast("long"), _digest(), F.col("text").cast("string")).filter("text IS NOT NULL")
     return texts.mapInPandas(split, "doc_id long, digest long, line long, id long, ahead long, behind long")
@@ -73,7 +74,7 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     Earlier means a smaller doc_id, or an earlier line of the document.
     """
     checkpoint_root(docs.sparkSession)
-    lines = _lines(docs, min_words).dropDuplicates(PLACE)
+    lines = _lines(docs, min_words).dropDuplicates(PLACE).checkpoint()
     ranks = _ranked(lines, ["id"], "ahead", "behind")
     runs = (
         ranks.select(*PLACE, F.col("ahead").alias("length"))
