@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.packed import pack, unpack
 from tripmart.session import checkpoint_root
 
 BLOCK_BYTES = 24_000_000
@@ -56,7 +57,7 @@ def _by_shard(kind: str, block: int, bits: int, keys: np.ndarray, counts: np.nda
     borders = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(keys)]])
     for a, b in zip(borders, borders[1:]):
         if a < b:
-            yield kind, int(shard[a]), block, keys[a:b].tobytes(), counts[a:b].astype("<i8").tobytes(), None
+            yield kind, int(shard[a]), block, pack(keys[a:b]), pack(counts[a:b].astype("<i8")), None
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -78,21 +79,21 @@ def _count_block(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
 
 def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct keys of a shard, their totals, and for each row where its keys are."""
-    held = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    held = [unpack(k, np.uint64) for k in rows["keys"]]
     keys, at = np.unique(np.concatenate(held), return_inverse=True)
     totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, at, np.concatenate([np.frombuffer(c, "<i8") for c in rows["counts"]]))
+    np.add.at(totals, at, np.concatenate([unpack(c, "<i8") for c in rows["counts"]]))
     return keys, totals, np.split(at, np.cumsum([len(k) for k in held])[:-1])
 
 
 def _total_pairs(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
     """Totals of pairs for each block, and how many different words follow each word here."""
     keys, totals, places = _totals(rows)
-    out = [("pair", s, b, None, totals[at].tobytes(), None) for s, b, at in zip(rows.shard, rows.block, places)]
+    out = [("pair", s, b, None, pack(totals[at]), None) for s, b, at in zip(rows.shard, rows.block, places)]
     before, follow = np.unique(keys[totals > 0] << _HALF, return_counts=True)
     out += _by_shard("follow", -1, bits, before, follow)
     seen_once_twice = np.array([(totals == 1).sum(), (totals == 2).sum()], "<i8")
-    return _frame([*out, ("pair_sum", rows.shard.iloc[0], -1, None, seen_once_twice.tobytes(), None)])
+    return _frame([*out, ("pair_sum", rows.shard.iloc[0], -1, None, pack(seen_once_twice), None)])
 
 
 def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
@@ -105,11 +106,11 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
         at = np.minimum(np.searchsorted(before, keys >> _HALF << _HALF), len(before) - 1)
         after = np.where(before[at] == keys >> _HALF << _HALF, counts[at], 0)
     out = [
-        ("word", s, b, None, totals[at].tobytes(), after[at].tobytes())
+        ("word", s, b, None, pack(totals[at]), pack(after[at]))
         for s, b, at in zip(words.shard, words.block, places)
     ]
     sums = np.array([totals.sum(), (totals > 0).sum()], "<i8")
-    return _frame([*out, ("word_sum", rows.shard.iloc[0], -1, None, sums.tobytes(), None)])
+    return _frame([*out, ("word_sum", rows.shard.iloc[0], -1, None, pack(sums), None)])
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ def _score_block(texts: pd.DataFrame, sent: pd.DataFrame, corpus: Corpus) -> pd.
     sent = sent.sort_values("shard")
     totals = {}
     for kind, column, name in (("word", "counts", "word"), ("pair", "counts", "pair"), ("word", "extra", "follow")):
-        totals[name] = np.frombuffer(b"".join(sent[sent.kind == kind][column]), "<i8")
+        totals[name] = np.concatenate([unpack(c, "<i8") for c in sent[sent.kind == kind][column]])
     automaton = BackoffAutomaton(corpus, np.unique(tokens), np.unique(_pairs(tokens)), totals)
     starts = np.cumsum(sizes) - sizes
     count, root, path = automaton.walk(tokens)
@@ -181,11 +182,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     blocks = max(1, -(-size // BLOCK_BYTES))
     bits = int(blocks - 1).bit_length()
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    counted = texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, bits), SENT).checkpoint()
-    pairs = counted.filter("kind = 'pair'").groupBy("shard").applyInPandas(lambda rows: _total_pairs(rows, bits), SENT).checkpoint()
+    counted = texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, bits), SENT)
+    # Pairs are added up; words wait until it is known how many different ones follow them.
+    pairs = (
+        counted.groupBy("kind", "shard")
+        .applyInPandas(lambda rows: _total_pairs(rows, bits) if rows.kind.iloc[0] == "pair" else rows, SENT)
+        .checkpoint()
+    )
     words = (
-        counted.filter("kind = 'word'")
-        .unionByName(pairs.filter("kind = 'follow'"))
+        pairs.filter("kind IN ('word', 'follow')")
         .groupBy("shard")
         .applyInPandas(_total_words, SENT)
         .checkpoint()
@@ -194,7 +199,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def sums(table: DataFrame, kind: str) -> tuple[int, int]:
         found = table.filter(F.col("kind") == kind).select("counts").mapInPandas(
-            lambda batches: (pd.DataFrame([np.frombuffer(c, "<i8") for c in b.counts], columns=["a", "b"]) for b in batches),
+            lambda batches: (pd.DataFrame([unpack(c, "<i8") for c in b.counts], columns=["a", "b"]) for b in batches),
             "a long, b long",
         )
         row = found.agg(F.sum("a"), F.sum("b")).collect()[0]
