@@ -36,7 +36,8 @@ def made_up_texts(seed):
 def test_removed_bytes_match_brute_force(spark, monkeypatch, seed, hot):
     monkeypatch.setattr(byte_repeats, "HOT_SNIPPETS", hot)
     monkeypatch.setattr(byte_repeats, "SHARD_SNIPPETS", 20)
-    monkeypatch.setattr(byte_repeats, "TASK_SNIPPETS", 100)
+    monkeypatch.setattr(byte_repeats, "TASK_BYTES", 3_000)
+    monkeypatch.setattr(byte_repeats, "BUCKET_BYTES", 3_000)
     monkeypatch.setattr(byte_repeats, "PART", 100)
     monkeypatch.setattr(byte_repeats, "SHARD_ANCHORS", 200)
     docs = made_up_texts(seed)

@@ -24,10 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.packed import pack, unpack
 from tripmart.session import checkpoint_root
 
 SHARD_ANCHORS = 1_000_000
-TASK_SNIPPETS = 4_000
+TASK_BYTES = 20_000_000
+BUCKET_BYTES = 16_000_000
 SHARD_SNIPPETS = 500
 HOT_SNIPPETS = 20_000
 PART = 1 << 18
@@ -36,6 +38,7 @@ NO_ID = np.iinfo(np.int64).min
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 ANCHOR_COLUMNS = {"anchor": "<u8", "content": "<u8", "doc": "<i8", "digest": "<i8", "start": "<u4", "windows": "<u4", "left": "<u4"}
+ROW = list(ANCHOR_COLUMNS.items())
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -101,12 +104,12 @@ def _document_anchors(doc: int, digest: int, text: str, length: int) -> np.ndarr
     found = []
     for part in range(0, len(data) - length + 1, PART):
         anchor, content, start, count, left = anchors(data[part : part + PART + length - 1], length)
-        rows = np.zeros(len(anchor), [(k, v) for k, v in ANCHOR_COLUMNS.items()])
+        rows = np.zeros(len(anchor), ROW)
         for name, column in zip(("anchor", "content", "start", "windows", "left"), (anchor, content, start + part, count, left)):
             rows[name] = column
         found.append(rows)
     if not found:
-        return np.zeros(0, [(k, v) for k, v in ANCHOR_COLUMNS.items()])
+        return np.zeros(0, ROW)
     rows = np.concatenate(found)
     rows["doc"], rows["digest"] = doc, digest
     return rows
@@ -122,64 +125,78 @@ def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[keep], first[keep]
 
 
-FOUND_SCHEMA = "doc_id long, digest long, start long, windows int, anchor long, `left` int, hot boolean"
+def _packed(rows: np.ndarray, **key) -> pd.DataFrame:
+    """One row holding the columns of ``rows`` under ``key``."""
+    return pd.DataFrame({**{k: [v] for k, v in key.items()}, **{k: [pack(np.ascontiguousarray(rows[k]))] for k in rows.dtype.names}})
 
 
-def _found(rows: np.ndarray, anchor: bool, hot: np.ndarray | bool = False) -> pd.DataFrame:
-    return pd.DataFrame({
-        "doc_id": rows["doc"], "digest": rows["digest"], "start": rows["start"].astype(np.int64), "windows": rows["windows"].astype(np.int32),
-        "anchor": pd.array(rows["anchor"].view(np.int64) if anchor else [None] * len(rows), dtype="Int64"),
-        "left": rows["left"].astype(np.int32), "hot": hot,
-    })
+def _unpacked(packed: pd.DataFrame) -> np.ndarray:
+    rows = [np.zeros(0, ROW)]
+    for row in packed[list(ANCHOR_COLUMNS)].itertuples(index=False):
+        columns = [unpack(data, kind) for data, kind in zip(row, ANCHOR_COLUMNS.values())]
+        rows.append(np.zeros(len(columns[0]), ROW))
+        for name, column in zip(ANCHOR_COLUMNS, columns):
+            rows[-1][name] = column
+    return np.concatenate(rows)
 
 
-def _shared_snippets(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated snippets (no anchor), and the earliest of each differing one around shared anchors."""
-    size = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+def _to_buckets(rows: np.ndarray, kind: str, buckets: int) -> Iterator[pd.DataFrame]:
+    """Rows packed for the buckets of their documents."""
+    bucket = (rows["doc"] ^ rows["digest"].view(np.int64)) % buckets
+    order = np.lexsort([rows["start"], rows["digest"], rows["doc"], bucket])
+    rows, bucket = rows[order], bucket[order]
+    borders = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+    for a, b in zip(borders, borders[1:]):
+        yield _packed(rows[a:b], kind=kind, bucket=int(bucket[a]))
+
+
+COLUMNS_SCHEMA = ", ".join(f"`{name}` binary" for name in ANCHOR_COLUMNS)
+FOUND_SCHEMA = f"kind string, bucket long, {COLUMNS_SCHEMA}"
+NOTHING = pd.DataFrame({name: [] for name in ("kind", "bucket", *ANCHOR_COLUMNS)})
+
+
+def _shared_snippets(texts: DataFrame, length: int, size: int, buckets: int) -> DataFrame:
+    """Packed snippets: ``repeat`` as a whole, or ``near`` and ``hot``, the earliest of each
+    differing one around a shared or a very common anchor."""
     shards = max(1, size * 2 // (length // 2 * SHARD_ANCHORS))
-    names = list(ANCHOR_COLUMNS)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = np.concatenate([_document_anchors(*row, length) for row in batch.itertuples(index=False)])
             rows, first = _earliest(rows)
-            # Later copies within this batch are settled here and travel as shard -1.
-            shard = np.where(first, (rows["anchor"] % np.uint64(shards)).astype(np.int64), -1)
+            if not first.all():  # later copies within the batch are settled here
+                yield _packed(np.sort(rows[~first], order=["doc", "digest", "start"]), shard=-1 - int(rows["anchor"][0] >> np.uint64(2)))
+            rows = rows[first]
+            shard = (rows["anchor"] % np.uint64(shards)).astype(np.int64)
             order = np.lexsort([rows["start"], rows["doc"], shard])
             rows, shard = rows[order], shard[order]
-            borders = np.flatnonzero(np.diff(shard, prepend=-2, append=shards))
+            borders = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
             for a, b in zip(borders, borders[1:]):
-                yield pd.DataFrame({"shard": [int(shard[a])], **{k: [np.ascontiguousarray(rows[k][a:b]).tobytes()] for k in names}})
-
-    def unpack(group: pd.DataFrame) -> np.ndarray:
-        columns = {k: np.frombuffer(b"".join(group[k]), kind) for k, kind in ANCHOR_COLUMNS.items()}
-        rows = np.zeros(len(columns["doc"]), [(k, v) for k, v in ANCHOR_COLUMNS.items()])
-        for k, column in columns.items():
-            rows[k] = column
-        return rows
+                yield _packed(rows[a:b], shard=int(shard[a]))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows, first = _earliest(unpack(group))
+    def compare(packed: pd.DataFrame) -> pd.DataFrame:
+        rows = _unpacked(packed)
+        if packed.shard.iloc[0] < 0:
+            return pd.concat(_to_buckets(rows, "repeat", buckets), ignore_index=True)
+        rows, first = _earliest(rows)
         later, rows = rows[~first], rows[first]
         _, of, contents = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
         held = contents[of]
-        return pd.concat([_found(later, False), _found(rows[held > 1], True, held[held > 1] > HOT_SNIPPETS)], ignore_index=True)
+        parts = [(later, "repeat"), (rows[(held > 1) & (held <= HOT_SNIPPETS)], "near"), (rows[held > HOT_SNIPPETS], "hot")]
+        return pd.concat([NOTHING, *[f for part, kind in parts for f in _to_buckets(part, kind, buckets)]], ignore_index=True)
 
-    dealt = texts.mapInPandas(deal, "shard long, " + ", ".join(f"`{k}` binary" for k in names)).checkpoint()
-    settled = dealt.filter("shard < 0").mapInPandas(
-        lambda batches: (_found(unpack(batch), False) for batch in batches), FOUND_SCHEMA
-    )
-    return settled.unionByName(dealt.filter("shard >= 0").groupBy("shard").applyInPandas(compare, FOUND_SCHEMA)).checkpoint()
+    return texts.mapInPandas(deal, f"shard long, {COLUMNS_SCHEMA}").groupBy("shard").applyInPandas(compare, FOUND_SCHEMA).checkpoint()
 
 
-def _snippet_rows(text: bytes, snippet, length: int) -> Iterator[tuple[int, int, bytes]]:
+def _snippet_rows(text: bytes, snippet: np.void, hot: bool, length: int) -> Iterator[tuple[int, int, bytes]]:
     """(key, start, bytes) to compare a snippet under.
 
     Around a very common anchor, strings are told apart by where the anchor lies in them,
     in steps of a few bytes, and by what all strings of a step have in common.
     """
-    start, windows, anchor, left = snippet["start"], snippet["windows"], snippet["anchor"], snippet["left"]
-    if not snippet["hot"]:
+    start, windows, left = (int(snippet[k]) for k in ("start", "windows", "left"))
+    anchor = int(snippet["anchor"].view(np.int64))
+    if not hot:
         yield anchor, start, text[start : start + windows + length - 1]
         return
     for near in range(0, length - length // 2 + 1, STEP):
@@ -258,11 +275,11 @@ def _worth_merging(rows: pd.DataFrame, length: int) -> np.ndarray:
     return worth
 
 
-def _later_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+def _later_strings(rows: pd.DataFrame, length: int, buckets: int) -> pd.DataFrame:
     """Strings of the snippets in ``rows`` that another snippet under the same key has earlier."""
     rows = rows[_worth_merging(rows, length)].sort_values(["doc_id", "digest", "start"], ignore_index=True)
     if len(rows) < 2:
-        return pd.DataFrame({"doc_id": [], "digest": [], "start": [], "windows": []}).astype("int64")
+        return NOTHING
     data = [bytes(d) for d in rows.data]
     shards = [data[i : i + SHARD_SNIPPETS] for i in range(0, len(data), SHARD_SNIPPETS)]
     interval = np.concatenate(merged_intervals(shards, length))
@@ -283,10 +300,18 @@ def _later_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     runs = np.append(True, (np.diff(doc[later]) != 0) | (np.diff(start[later]) > 1))[: len(later)]
     begin = later[runs]
     ends = later[np.append(runs[1:], True)[: len(later)]]
-    return pd.DataFrame({
-        "doc_id": rows.doc_id.to_numpy()[owner[begin]], "digest": rows.digest.to_numpy()[owner[begin]],
-        "start": start[begin], "windows": start[ends] - start[begin] + 1,
-    })
+    found = np.zeros(len(begin), ROW)
+    found["doc"], found["digest"] = rows.doc_id.to_numpy()[owner[begin]], rows.digest.to_numpy()[owner[begin]].view(np.uint64)
+    found["start"], found["windows"] = start[begin], start[ends] - start[begin] + 1
+    return pd.concat([NOTHING, *_to_buckets(found, "repeat", buckets)], ignore_index=True)
+
+
+def _by_document(packed: pd.DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """Unpacked rows of each (doc_id, digest)."""
+    rows = _unpacked(packed)
+    rows = rows[np.lexsort([rows["digest"], rows["doc"]])]
+    new = (rows["doc"][1:] != rows["doc"][:-1]) | (rows["digest"][1:] != rows["digest"][:-1])
+    return {(int(part["doc"][0]), int(part["digest"][0].view(np.int64))): part for part in np.split(rows, np.flatnonzero(new) + 1) if len(part)}
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -304,48 +329,45 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         F.xxhash64("text").alias("digest"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    found = _shared_snippets(texts, length)
-    repeated = found.filter("anchor IS NULL").select("doc_id", "digest", "start", F.col("windows").cast("long"))
-    near = found.filter("anchor IS NOT NULL")
-    tasks = max(1, near.count() // TASK_SNIPPETS)
-    wanted = near.groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "left", "hot")).alias("snippets")
-    )
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, digest, text, snippets in batch.itertuples(index=False):
-                text = text.encode()
+    size = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
+    found = _shared_snippets(texts, length, size, buckets)
+    by_bucket = texts.withColumn("bucket", F.pmod(F.col("doc_id").bitwiseXOR(F.col("digest")), F.lit(buckets))).groupBy("bucket")
+    tasks = max(1, size // TASK_BYTES)
+
+    def fetch(texts: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
+        wanted = {hot: _by_document(packed[(packed.kind == "hot") == hot]) for hot in (False, True)} if len(packed) else {}
+        rows = []
+        for doc_id, digest, text in texts.drop_duplicates(["doc_id", "digest"])[["doc_id", "digest", "text"]].itertuples(index=False):
+            for hot, held in wanted.items():
+                snippets = held.get((doc_id, digest), ())
+                data = text.encode() if len(snippets) else b""
                 for snippet in snippets:
-                    left = snippet["start"] + snippet["left"]
-                    rows += [(doc_id, digest, key, start, left - start, data) for key, start, data in _snippet_rows(text, snippet, length)]
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "key", "start", "left_in", "data"])
+                    left = int(snippet["start"]) + int(snippet["left"])
+                    rows += [(doc_id, digest, key, start, left - start, part) for key, start, part in _snippet_rows(data, snippet, hot, length)]
+        return pd.DataFrame(rows, columns=["doc_id", "digest", "key", "start", "left_in", "data"])
 
-    snippets = texts.join(wanted, ["doc_id", "digest"]).select("doc_id", "digest", "text", "snippets").mapInPandas(
-        fetch, "doc_id long, digest long, key long, start long, left_in long, data binary"
-    )
     merged = (
-        snippets.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
+        by_bucket.cogroup(found.filter("kind != 'repeat'").groupBy("bucket"))
+        .applyInPandas(fetch, "doc_id long, digest long, key long, start long, left_in long, data binary")
+        .withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
         .groupBy("task")
-        .applyInPandas(lambda rows: _later_strings(rows, length), "doc_id long, digest long, start long, windows long")
+        .applyInPandas(lambda rows: _later_strings(rows, length, buckets), FOUND_SCHEMA)
     )
-    spans = repeated.unionByName(merged).groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, found in batch.itertuples(index=False):
-                data = np.frombuffer(text.encode(), np.uint8)
-                edge = np.zeros(len(data) + 1, np.int32)
-                for span in () if found is None else found:
-                    edge[span["start"]] += 1
-                    edge[span["start"] + span["windows"] + length - 1] -= 1
-                gone = np.cumsum(edge)[:-1] > 0
-                runs = int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum())
-                rows.append((None if doc_id == NO_ID else doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), runs))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_bytes", "n_bytes", "n_removed", "n_spans"]).astype({"doc_id": "Int64"})
-
-    return texts.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "spans").mapInPandas(
+    def cut(texts: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
+        found, rows = _by_document(packed), []
+        for doc_id, digest, text in texts[["doc_id", "digest", "text"]].itertuples(index=False):
+            data = np.frombuffer(text.encode(), np.uint8)
+            spans = found.get((doc_id, digest), np.zeros(0, ROW))
+            edge = np.zeros(len(data) + 1, np.int32)
+            np.add.at(edge, spans["start"], 1)
+            np.add.at(edge, spans["start"].astype(np.int64) + spans["windows"] + length - 1, -1)
+            gone = np.cumsum(edge)[:-1] > 0
+            runs = int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum())
+            rows.append((None if doc_id == NO_ID else doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), runs))
+        return pd.DataFrame(rows, columns=["doc_id", "text_bytes", "n_bytes", "n_removed", "n_spans"]).astype({"doc_id": "Int64"})
+
+    return by_bucket.cogroup(found.filter("kind = 'repeat'").unionByName(merged).groupBy("bucket")).applyInPandas(
         cut, "doc_id long, text_bytes binary, n_bytes long, n_removed long, n_spans long"
     )
