@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 800_000
+LEARNED_AT_ONCE = 10_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -51,21 +52,50 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self._reset()
 
+        # How a plain word after a space looks to the vocabulary, if one of these rules holds.
+        self.spell = next((rule for rule in _SPELLINGS if all(map(self._agrees, repeat(rule), _PROBES))), None)
+        self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
+        self._reset()
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _agrees(self, rule, word: str) -> bool:
+        return [t.id for t in self.tokenizer.model.tokenize(rule(word))] == self._whole([" " + word])[0]
+
     def _reset(self) -> None:
         self.index = _Index()
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self) -> None:
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pieces; plain words skip the steps that cannot change them."""
+        out, others, tokenize = [], [], self.tokenizer.model.tokenize
+        for at, piece in enumerate(pieces):
+            mark = self.marks.get(piece[-1:])
+            word = piece[:-1] if mark else piece
+            if self.spell and word.isascii() and word.isalpha():
+                out.append([t.id for t in tokenize(self.spell(word))] + (mark or []))
+            else:
+                out.append([])
+                others.append(at)
         # A later piece follows a space in its text; a first piece only carries one as a mark.
-        texts = [p[1:] if p[0] == " " else " " + p for p in self.index.new]
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        texts = [pieces[at][1:] if pieces[at][0] == " " else " " + pieces[at] for at in others]
+        for at, ids in zip(others, self._whole(texts)):
+            out[at] = ids
+        return out
+
+    def _learn(self) -> None:
+        starts, lengths, ids, end = [self.starts], [self.lengths], [self.ids], len(self.ids)
+        for first in range(0, len(self.index.new), LEARNED_AT_ONCE):
+            new = self._ids(self.index.new[first : first + LEARNED_AT_ONCE])
+            lengths.append(np.fromiter(map(len, new), np.int64, len(new)))
+            ids.append(np.fromiter(chain.from_iterable(new), np.uint32, int(lengths[-1].sum())))
+            starts.append(end + np.cumsum(lengths[-1]) - lengths[-1])
+            end += len(ids[-1])
+        self.starts, self.lengths, self.ids = map(np.concatenate, (starts, lengths, ids))
         self.index.new = []
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(lengths.sum())))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids (uint32) of each text; None and empty texts have none."""
@@ -73,11 +103,8 @@ class TextEncoder:
             self._reset()
         rows = []
         for text in texts:
-            if not text:
-                rows.append(np.zeros(0, np.int64))
-                continue
-            pieces = _pieces(text)
-            rows.append(np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces)))
+            pieces = _pieces(text) if text else []
+            rows.append(np.fromiter(map(self.index.__getitem__, pieces), np.int32, len(pieces)))
         if self.index.new:
             self._learn()
         out = []
@@ -89,6 +116,10 @@ class TextEncoder:
         return out
 
 
+#: Byte-level vocabularies write the space before a word as a letter, others fold case and drop it.
+_SPELLINGS = [lambda word: "\u0120" + word, str.lower]
+_PROBES = ["the", "Warehouse", "zqXvw", "A", "internationalization"]
+
 _encoders: dict[str, TextEncoder] = {}
 
 
