@@ -77,3 +77,23 @@ def test_every_dirty_row_trip_has_dimension_row_but_no_fact(spark, scratch):
     rows = [dict(trip_uuid="dirty", source_name="nan"), dict(trip_uuid="dirty", actual_time=None)]
     summary = _summary(run_daily_load(spark, raw_frame(spark, rows), wh, RUN_DATE))
     assert summary["dim_trip"] == 1 and summary["fact_trip_metrics"] == 0
+
+
+def test_two_batches_of_a_day_keep_their_quarantined_rows(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    one, two = (raw_frame(spark, [dict(trip_uuid=name, route_type="Air")]) for name in ("one", "two"))
+    for batch in (one, two, two):
+        run_daily_load(spark, batch, wh, RUN_DATE)
+    assert sorted(r.trip_uuid for r in wh.read_quarantine().collect()) == ["one", "two"]
+
+
+def test_failed_check_writes_nothing_on_the_rerun_either(spark, scratch, monkeypatch):
+    from tripmart.plans import loading
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    broken = spark.createDataFrame([("forced", "dim_trip", "x")], "check string, table_name string, detail string")
+    monkeypatch.setattr(loading, "check_new_rows", lambda new, stored: broken)
+    for _ in range(2):
+        with pytest.raises(loading.LoadCheckError):
+            run_daily_load(spark, raw_frame(spark, GOLDEN), wh, RUN_DATE, staging=f"{scratch}/batch")
+    assert all(wh.read(name).isEmpty() for name in STAR_TABLES)

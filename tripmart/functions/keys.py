@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TEXT = "<null>"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 TIME_KEY_PREFIX = "TIME_"
 CUTOFF_KEY_PREFIX = "CUTOFF_"
@@ -30,7 +29,9 @@ def _col(c: Column | str) -> Column:
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        text = F.date_format(c, TIMESTAMP_TEXT)
+        # Cast, not formatted: formatting would read wall-clock times in the session's zone.
+        plain = c.cast("string")
+        text = F.concat(plain.substr(1, 19), F.lit("."), F.rpad(plain.substr(21, 6), 6, "0"))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_TEXT))

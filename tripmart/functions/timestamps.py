@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}"
 SLASH_WITH_TIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}"
-CLOCK = r"^\d{1,2}:\d{1,2}(?:[.:]\d+)?\z"
+CLOCK = r"^\d{1,6}:\d{1,2}(?:[.:]\d+)?\z"
 FULL_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:[+-]\d{2}(?::?\d{2})?)?\z"
 
 FORM_SLASH = "slash"

@@ -134,7 +134,8 @@ def trip_deviations(survivors: DataFrame) -> DataFrame:
         "route_type",
         "source_center",
         (F.col("actual_time") - F.col("osrm_time")).alias("time_diff"),
-        (F.col("actual_distance_to_destination") - F.col("osrm_distance"))
+        # One digit of room before the point keeps all 18 places of the difference.
+        (F.col("actual_distance_to_destination").cast("decimal(37,18)") - F.col("osrm_distance").cast("decimal(37,18)"))
         .cast(DECIMAL)
         .alias("distance_diff"),
     )

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import BROADCAST_ROW_LIMIT
 from tripmart.session import checkpoint_root
 
-MAX_ROUNDS = 500
-
 
 def _fixed(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the checkpoint folder and cut its lineage."""
@@ -105,7 +103,7 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
         )
     )
     reached = frontier
-    for _ in range(MAX_ROUNDS):
+    while True:
         step = (
             frontier.join(out_edges, frontier.location_id == out_edges.src)
             .select(F.col("dst").alias("location_id"), (F.col("hops") + 1).alias("hops"))
@@ -186,7 +184,7 @@ def page_rank(
             "location_id", (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("y")
         )
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         new = y
         for _ in range(steps_per_round):
             new = step(new)

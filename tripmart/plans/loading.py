@@ -24,6 +24,7 @@ stored, and keys are content hashes rather than random ids.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -201,20 +202,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage_new_rows(
     spark: SparkSession, new_rows: dict[str, DataFrame], staging: str
 ) -> dict[str, DataFrame]:
-    """Write each table's new rows under ``staging`` and mark the set complete.
-
-    The written tables cut the lineage (like a checkpoint) and, once the marker exists,
-    fix the batch's rows for good: a rerun of the same batch reads them back instead
-    of recomputing against tables it may already have changed.
-    """
+    """Write each table's new rows under ``staging``, which cuts their lineage like a checkpoint."""
     for name, df in new_rows.items():
         conform(df, STAR_TABLES[name]).write.mode("overwrite").parquet(f"{staging}/{name}.parquet")
-    spark.createDataFrame([(len(new_rows),)], "tables int").write.mode("overwrite").parquet(
-        f"{staging}/_complete.parquet"
-    )
     return read_staged(spark, staging)
 
 
+def mark_complete(spark: SparkSession, staging: str) -> None:
+    """Fix a checked batch's rows for good.
+
+    A rerun of the batch reads them back instead of recomputing against tables it may
+    already have changed.
+    """
+    spark.range(1).write.mode("overwrite").parquet(f"{staging}/_complete.parquet")
+
+
+def input_name(raw: DataFrame) -> str:
+    """A name for a batch that stays the same when its files are loaded again."""
+    files = sorted(raw.inputFiles())
+    return hashlib.md5("\n".join(files or [str(raw.semanticHash())]).encode()).hexdigest()
+
+
 def read_staged(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
     return {
         name: spark.read.schema(schema).parquet(f"{staging}/{name}.parquet")
@@ -263,10 +271,15 @@ def run_daily_load(
             if violations:
                 raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
             warehouse.write_quarantine(
-                quarantined.withColumn("run_date", F.lit(str(run_date))), str(run_date)
+                quarantined.withColumn("run_date", F.lit(str(run_date))).withColumn("batch", F.lit(input_name(raw)))
             )
+            if staging is not None:
+                mark_complete(spark, staging)
+        new = {row["table_name"]: row["rows_inserted"] for row in load_summary(fixed).collect()}
         for name in STAR_TABLES:
             rows = fixed[name]
+            if not new[name]:
+                continue
             if resumed:
                 key = PRIMARY_KEYS[name]
                 rows = rows.join(warehouse.read(name).select(key), key, "left_anti")

@@ -23,6 +23,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("column_name", T.StringType(), True),
         T.StructField("bad_value", T.StringType(), True),
         T.StructField("run_date", T.StringType(), True),
+        T.StructField("batch", T.StringType(), True),
     ]
 )
 
@@ -72,13 +73,13 @@ class Warehouse:
         finished = self.spark.read.schema(STAR_TABLES[name]).parquet(staged_path)
         finished.write.mode("overwrite").parquet(self.path(name))
 
-    def write_quarantine(self, rows: DataFrame, run_date: str) -> None:
-        """Store set-aside rows of one run; rerunning the same date replaces that date's rows."""
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Store set-aside rows; loading a batch again on its run date replaces that batch's rows."""
         (
             conform(rows, QUARANTINE_SCHEMA)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
+            .partitionBy("run_date", "batch")
             .parquet(self.path(QUARANTINE))
         )
 

@@ -75,14 +75,25 @@ def _state_change(
     fact_before = fact_now.join(fact_new.select("trip_uuid").distinct(), "trip_uuid", "left_anti")
     loc_after = loc_now.join(loc_new.select("location_id"), "location_id", "left_anti").unionByName(loc_new)
     part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"], small_locations)
-    part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"], small_locations)
+    if not loc_new.isEmpty():
+        part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"])
+        part_new = part_new.unionByName(part_old)
     return (
-        part_new.unionByName(part_old)
+        part_new
         .groupBy("location_state")
         .agg(F.count(F.lit(1)).alias("total_trips"))
     )
 
 
+def _landed(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """A micro-batch's rows, stored and read back through the normal session.
+
+    Streams run without adaptive execution; small files are loaded much faster with it.
+    """
+    batch.select(*FEED_SCHEMA.names).write.mode("overwrite").parquet(path)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
 class StreamLoad:
     """Paths of one stream load: warehouse, per-batch staging and the report changes."""
 
@@ -122,7 +133,7 @@ class StreamLoad:
         staging = self.staging(batch_id)
         summary = run_daily_load(
             self.spark,
-            batch.select(*RAW_COLUMNS),
+            _landed(self.spark, batch, f"{self.work_dir}/input/batch={batch_id}").select(*RAW_COLUMNS),
             self.warehouse,
             self.run_date,
             staging=staging,
@@ -178,72 +189,72 @@ def start_stream_load(
     return writer.start()
 
 
+COUNTS_SCHEMA = "window_start timestamp_ntz, source_center string, rows bigint, latest timestamp_ntz, landed_at timestamp_ntz"
+
+
 class HourlyLegStarts:
-    """Per-file watermarked hourly counts of leg starts per source center."""
+    """Per-file watermarked hourly counts of leg starts per source center.
+
+    One small table per file is all the state there is: its counts, with the latest start
+    kept and the landing time.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, run_date: _dt.date | str, delay_hours: int = 24):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.run_date = str(run_date)
-        self.delay_hours = delay_hours
-
-    def _path(self, what: str, batch_id: int | None = None) -> str:
-        base = f"{self.work_dir}/{what}.parquet"
-        return base if batch_id is None else f"{base}/batch={batch_id}"
-
-    def _previous_max(self, batch_id: int):
-        if batch_id == 0 or not _exists(self.spark, self._path("max_start")):
-            return None
-        prev = (
-            self.spark.read.parquet(self._path("max_start"))
-            .filter(F.col("batch") < batch_id)
-            .orderBy(F.col("batch").desc())
-            .limit(1)
-            .collect()
-        )
-        return prev[0]["max_start"] if prev else None
+        self.delay = F.make_dt_interval(F.lit(0), F.lit(delay_hours))
+
+    def _path(self, what: str, batch_id: int) -> str:
+        return f"{self.work_dir}/{what}.parquet/batch={batch_id}"
+
+    def counts(self) -> DataFrame:
+        return self.spark.read.schema(f"{COUNTS_SCHEMA}, batch int").parquet(f"{self.work_dir}/counts.parquet")
+
+    def prepare(self) -> None:
+        """Make sure that the state can be read before the first file."""
+        self.spark.createDataFrame([], COUNTS_SCHEMA).write.mode("overwrite").parquet(self._path("counts", -1))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = clean_feed_rows(batch, self.run_date).filter(
-            ~(time_text_form(F.col("od_start_time_text")) == FORM_CLOCK)
+        landed = _landed(self.spark, batch, self._path("input", batch_id))
+        now = landed.agg(F.max("landed_at").alias("now"))
+        earlier = self.counts().filter(F.col("batch") < batch_id)
+        # Single rows; files that landed at the same time do not make each other late.
+        mark = earlier.join(now, F.col("landed_at") < F.col("now")).agg(F.max("latest").alias("mark"))
+        rows = (
+            clean_feed_rows(landed, self.run_date)
+            .filter(time_text_form(F.col("od_start_time_text")) != FORM_CLOCK)
+            .select("od_start_time", "source_center")
+            .crossJoin(F.broadcast(mark))
+            .filter(F.col("mark").isNull() | (F.col("od_start_time") >= F.col("mark") - self.delay))
+        )
+        counts = rows.groupBy(F.window("od_start_time", "1 hour").start.alias("window_start"), "source_center").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("od_start_time").alias("latest")
         )
-        prev_max = self._previous_max(batch_id)
-        if prev_max is not None:
-            cutoff = F.lit(prev_max).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(self.delay_hours))
-            rows = rows.filter(F.col("od_start_time") >= cutoff)
-        rows = rows.select("od_start_time", "source_center").persist()
-        counts = rows.groupBy(
-            F.date_trunc("hour", "od_start_time").alias("window_start"), "source_center"
-        ).agg(F.count(F.lit(1)).alias("rows"))
-        counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        batch_max = rows.agg(F.max("od_start_time")).collect()[0][0]
-        rows.unpersist()
-        new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
-        self.spark.createDataFrame([(new_max,)], "max_start timestamp_ntz").write.mode("overwrite").parquet(
-            self._path("max_start", batch_id)
+        counts.crossJoin(F.broadcast(now)).withColumnRenamed("now", "landed_at").write.mode("overwrite").parquet(
+            self._path("counts", batch_id)
         )
-        if new_max is not None:
-            watermark = F.lit(new_max).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(self.delay_hours))
-            window_end = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1))
-            closed_before = (
-                F.lit(prev_max).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(self.delay_hours))
-                if prev_max is not None
-                else F.lit(None).cast("timestamp_ntz")
-            )
-            closing = (
-                self.totals()
-                .filter(window_end <= watermark)
-                .filter(closed_before.isNull() | (window_end > closed_before))
-            )
-            closing.write.mode("overwrite").parquet(self._path("emitted", batch_id))
+        self._emit_closed(batch_id)
+
+    def _emit_closed(self, batch_id: int) -> None:
+        """Write the windows whose end the watermark passed with this file."""
+        counts = self.counts().filter(F.col("batch") <= batch_id)
+        before, after = counts.agg(
+            F.max(F.when(F.col("batch") < batch_id, F.col("latest"))).cast("string"), F.max("latest").cast("string")
+        ).collect()[0]
+        if after is None or before == after:
+            return
+        passed = lambda mark: F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1)) <= F.lit(mark).cast("timestamp_ntz") - self.delay
+        closing = counts.filter(passed(after) if before is None else passed(after) & ~passed(before))
+        self._total(closing).write.mode("overwrite").parquet(self._path("emitted", batch_id))
+
+    @staticmethod
+    def _total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "source_center").agg(F.sum("rows").cast("bigint").alias("rows"))
 
     def totals(self) -> DataFrame:
         """Counts per (window_start, source_center) over every committed file."""
-        return (
-            self.spark.read.parquet(self._path("counts"))
-            .groupBy("window_start", "source_center")
-            .agg(F.sum("rows").cast("bigint").alias("rows"))
-        )
+        return self._total(self.counts())
 
 
 def start_hourly_leg_starts(
@@ -254,6 +265,7 @@ def start_hourly_leg_starts(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the watermarked hourly count over landed files; restartable."""
+    job.prepare()
     return (
         read_landed_stream(spark, landing_dir, fmt)
         .writeStream.foreachBatch(job.handle)
