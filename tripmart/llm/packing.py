@@ -36,7 +36,7 @@ def token_pieces(
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.doc_id, encoder.encode(batch.text.tolist())):
+            for doc_id, ids in zip(batch.doc_id, encoder.each(batch.text.tolist())):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), sequence_length)):
                     part = ids[start : start + sequence_length]

@@ -19,7 +19,7 @@ from tripmart.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tripmart.llm.tokens import text_encoder
 
 TASK_BYTES = 32_000_000
-SEGMENT_IDS = 12_000_000
+SEGMENT_IDS = 4_000_000
 SEGMENT_SCHEMA = (
     "task int, segment int, n_ids long, doc_ids binary, no_id binary, lengths binary, block_ids int, "
     "blocks array<binary>, checksums array<long>"
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         columns = [c.split()[0] for c in SEGMENT_SCHEMA.split(", ")]
         for batch in batches:
             names = [None if missing else int(d) for d, missing in zip(batch.doc_id, batch.doc_id.isna())]
-            for doc_id, ids in zip(names, encoder.encode(batch.text.tolist())):
+            for doc_id, ids in zip(names, encoder.each(batch.text.tolist())):
                 doc_ids.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 count += len(ids) + 1

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 600_000
+TEXTS_AT_ONCE = 1_000
 LEARNED_AT_ONCE = 10_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -97,6 +99,11 @@ class TextEncoder:
         self.starts, self.lengths, self.ids = map(np.concatenate, (starts, lengths, ids))
         self.index.new = []
 
+    def each(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Ids of many texts, a few at a time, so that neither ids nor the cache pile up."""
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self.encode(texts[first : first + TEXTS_AT_ONCE])
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids (uint32) of each text; None and empty texts have none."""
         if len(self.index) > CACHED_PIECES:
