@@ -12,8 +12,8 @@ Three text forms are understood, and everything else is unreadable:
   UTC offset, which is ignored (the result is wall-clock time).
 
 Out-of-range fields (month 13, February 30, minutes or seconds above 59)
-make a value unreadable.  Nothing is trimmed.  All parsing is done with
-built-in expressions, so it stays inside whole-stage code generation.
+make a value unreadable.  Nothing is trimmed.  A cheap look at single characters
+tells which form a value can have, so each value meets one regular expression at most.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}"
-SLASH_WITH_TIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}"
+SLASH_DATE = r"(?s)^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}:\d{1,2}))?.*"
 CLOCK = r"^\d{1,6}:\d{1,2}(?:[.:]\d+)?\z"
-FULL_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:[+-]\d{2}(?::?\d{2})?)?\z"
+FULL_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:[+-]\d{2}(?::?\d{2})?)?\z"
 
 FORM_SLASH = "slash"
 FORM_CLOCK = "clock"
@@ -37,19 +36,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _run_day(run_date: _dt.date | str) -> Column:
-    return F.lit(str(run_date)).cast("date").cast("timestamp_ntz")
-
-
-def _digits(c: Column) -> Column:
-    """The runs of digits of a text, in order (the separators are dropped)."""
-    return F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
-
-
-def _part(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i))
-
-
 def time_text_form(c: Column | str) -> Column:
     """Which readable form a time text has: 'slash', 'clock', 'full', or NULL."""
     c = _col(c)
@@ -60,94 +46,31 @@ def time_text_form(c: Column | str) -> Column:
     )
 
 
-def time_parts(c: Column | str) -> dict[str, Column]:
-    """Stage 1, the regex work, done once per value: form, slash-time flag and digit runs."""
-    c = _col(c)
-    return {
-        "form": time_text_form(c),
-        "has_time": c.rlike(SLASH_WITH_TIME),
-        "digits": _digits(c),
-    }
-
-
-FIELD_NAMES = ["year", "month", "day", "hour", "minute", "second"]
-
+def _clock_time(c: Column, run_date: _dt.date | str) -> Column:
+    """``A:B.C`` is minutes and seconds, ``A:B`` hours and minutes, ``A:B:C`` all three."""
+    first = F.substring_index(c, ":", 1).cast("int")
+    rest = F.substring_index(c, ":", -1).try_cast("decimal(38,12)").cast("decimal(18,6)")
+    second_part = F.split_part(c, F.lit(":"), F.lit(2))
+    zero = F.lit(0)
 
-def time_fields(c: Column | str, form: Column, has_time: Column, digits: Column) -> dict[str, Column]:
-    """Stage 2: year, month, day, hour, minute (int) and second (decimal) of a time text.
+    def on_run_date(hour: Column, minute: Column, second: Column) -> Column:
+        start = F.lit(str(run_date)).cast("date").cast("timestamp_ntz")
+        return F.when((minute <= 59) & (second < 60), start + F.make_dt_interval(zero, hour, minute, second))
 
-    Slash dates: month/day/year, then hour and minute when a time follows (else
-    midnight; only the first two minute digits count, later text is ignored).  Clock
-    strings: ``A:B.C`` is minutes and seconds, ``A:B`` hours and minutes, ``A:B:C``
-    hours, minutes and seconds.  Full values are read at fixed positions; a trailing
-    offset is ignored.
-    """
-    c = _col(c)
-    slash = form == FORM_SLASH
-    full = form == FORM_FULL
-    clock = form == FORM_CLOCK
-    min_sec = clock & (F.instr(c, ".") > 0)
-    h_m_s = clock & ~min_sec & _part(digits, 3).isNotNull()
-    full_sec = full & (F.substring(c, 17, 1) == ":")
-    full_frac = full_sec & (F.substring(c, 20, 1) == ".")
-    zero = F.lit("0")
-    year = F.when(slash, F.substring(_part(digits, 3), 1, 4)).when(full, F.substring(c, 1, 4))
-    month = F.when(slash, _part(digits, 1)).when(full, F.substring(c, 6, 2))
-    day = F.when(slash, _part(digits, 2)).when(full, F.substring(c, 9, 2))
-    hour = (
-        F.when(slash, F.when(has_time, _part(digits, 4)).otherwise(zero))
-        .when(full, F.substring(c, 12, 2))
-        .when(min_sec, zero)
-        .when(clock, _part(digits, 1))
-    )
-    minute = (
-        F.when(slash, F.when(has_time, F.substring(_part(digits, 5), 1, 2)).otherwise(zero))
-        .when(full, F.substring(c, 15, 2))
-        .when(min_sec, _part(digits, 1))
-        .when(clock, _part(digits, 2))
-    )
-    second = (
-        F.when(full_frac, F.concat(F.substring(c, 18, 2), F.lit("."), _part(digits, 7)))
-        .when(full_sec, F.substring(c, 18, 2))
-        .when(min_sec, F.concat(_part(digits, 2), F.lit("."), _part(digits, 3)))
-        .when(h_m_s, _part(digits, 3))
-        .otherwise(zero)
-    )
-    return {
-        "year": year.try_cast("int"),
-        "month": month.try_cast("int"),
-        "day": day.try_cast("int"),
-        "hour": hour.try_cast("int"),
-        "minute": minute.try_cast("int"),
-        "second": second.try_cast("decimal(38,12)").cast("decimal(18,6)"),
-    }
-
-
-def timestamp_from_fields(
-    form: Column, fields: dict[str, Column], run_date: _dt.date | str
-) -> Column:
-    """Stage 3: check field ranges and build the timestamp (clock strings on ``run_date``)."""
-    minute, second = fields["minute"], fields["second"]
-    zero = F.lit(0)
-    clock_ts = _run_day(run_date) + F.make_dt_interval(zero, fields["hour"], minute, second)
-    dated_ts = F.try_make_timestamp_ntz(
-        fields["year"], fields["month"], fields["day"], fields["hour"], minute, second
+    return (
+        F.when(F.instr(c, ".") > 0, on_run_date(zero, first, rest))
+        .when(F.split_part(c, F.lit(":"), F.lit(3)) != "", on_run_date(first, second_part.cast("int"), rest))
+        .otherwise(on_run_date(first, second_part.cast("int"), F.lit(0).cast("decimal(18,6)")))
     )
-    valid = (minute <= 59) & (second < 60)
-    return F.when(valid, F.when(form == FORM_CLOCK, clock_ts).when(form.isNotNull(), dated_ts))
 
 
 def parse_trip_time(c: Column | str, run_date: _dt.date | str) -> Column:
-    """Parse one time text column to timestamp_ntz; NULL when NULL or unreadable.
-
-    A single expression for ad hoc use; ``with_parsed_times`` in the cleaning operators
-    runs the same three stages as separate projections, which is faster on many columns.
-    """
-    parts = time_parts(c)
-    fields = time_fields(c, parts["form"], parts["has_time"], parts["digits"])
-    return timestamp_from_fields(parts["form"], fields, run_date)
-
-
-def is_unreadable(text: Column | str, parsed: Column) -> Column:
-    """True when a time text is present but could not be read."""
-    return _col(text).isNotNull() & parsed.isNull()
+    """Parse one time text column to timestamp_ntz; NULL when NULL or unreadable."""
+    c = _col(c)
+    return (
+        F.when(
+            F.instr(c, "/").between(2, 3), F.regexp_replace(c, SLASH_DATE, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+        )
+        .when(F.substring(c, 5, 1) == "-", F.regexp_extract(c, FULL_TIMESTAMP, 1).try_cast("timestamp_ntz"))
+        .when(c.rlike(CLOCK), _clock_time(c, run_date))
+    )

@@ -13,14 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.timestamps import (
-    FORM_CLOCK,
-    FIELD_NAMES,
-    time_fields,
-    time_parts,
-    time_text_form,
-    timestamp_from_fields,
-)
+from tripmart.functions.timestamps import FORM_CLOCK, parse_trip_time, time_text_form
 from tripmart.schemas import JUNK_TOKENS, RAW_COLUMNS, TEXT_COLUMNS, TIME_COLUMNS
 
 
@@ -46,30 +39,11 @@ def with_parsed_times(
 ) -> DataFrame:
     """Add a parsed timestamp column next to each time text column, plus a bad-row flag.
 
-    Parsing runs in three small projections (regex work, numeric fields, checked
-    timestamp), each field computed once.  The last step sits in a one-row ``inline``
-    generator: filters on the parsed values cannot be pushed below a generator, so the
-    parse is never copied into later filters and the generated code stays compact.
+    The parse sits in a one-row ``inline`` generator: filters on the parsed values cannot
+    be pushed below a generator, so it is never copied into later filters.
     """
-    parts = {}
-    for c in cols:
-        for key, expr in time_parts(c).items():
-            parts[f"__{key}_{c}"] = expr
-    with_parts = staged.withColumns(parts)
-    fields = {}
-    for c in cols:
-        got = time_fields(c, F.col(f"__form_{c}"), F.col(f"__has_time_{c}"), F.col(f"__digits_{c}"))
-        fields.update({f"__{key}_{c}": expr for key, expr in got.items()})
-    with_fields = with_parts.withColumns(fields)
-    parsed_struct = F.struct(
-        *[
-            timestamp_from_fields(
-                F.col(f"__form_{c}"), {k: F.col(f"__{k}_{c}") for k in FIELD_NAMES}, run_date
-            ).alias(parsed_name(c))
-            for c in cols
-        ]
-    )
-    parsed = with_fields.select(*staged.columns, F.inline(F.array(parsed_struct)))
+    times = F.struct(*[parse_trip_time(c, run_date).alias(parsed_name(c)) for c in cols])
+    parsed = staged.select(*staged.columns, F.inline(F.array(times)))
     bad = _any([F.col(c).isNotNull() & F.col(parsed_name(c)).isNull() for c in cols])
     return parsed.withColumn("__bad_time", bad)
 
@@ -139,11 +113,6 @@ def drop_junk_tokens(
     return df.filter(~junk_condition(cols, tokens))
 
 
-def drop_all_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows where at least one listed column is set."""
-    return df.na.drop(how="all", subset=cols)
-
-
 def clean_trips(
     raw: DataFrame, run_date: _dt.date | str, on_error: str = "quarantine"
 ) -> DataFrame:
