@@ -62,7 +62,7 @@ def test_conflicting_new_trips_are_quarantined(spark, scratch):
     summary = _summary(run_daily_load(spark, raw_frame(spark, rows), wh, RUN_DATE))
     assert summary["dim_trip"] == 1 and summary["fact_trip_metrics"] == 1
     reasons = {(r.trip_uuid, r.reason) for r in wh.read_quarantine().collect()}
-    assert reasons == {("air", "trip_attribute_conflict"), ("two", "trip_attribute_conflict")}
+    assert reasons == {("air", "trip_conflict"), ("two", "trip_conflict")}
 
 
 def test_smallest_label_wins(spark, scratch):

@@ -80,3 +80,43 @@ def test_stream_load_keeps_report_current_across_restart(spark, scratch):
     # A rerun of a committed batch reuses its staged rows and appends nothing new.
     load.handle(spark.createDataFrame([], FEED_SCHEMA), 1)
     assert wh.read("fact_trip_metrics").count() == 4
+
+
+def test_a_backlog_gives_the_same_as_file_by_file(spark, scratch):
+    from tripmart.plans.warehouse import Warehouse
+    from tripmart.streaming.landed import StreamLoad, start_stream_load
+
+    landing = f"{scratch}/landing"
+    files = [
+        # "two" conflicts with itself, "late" has no clean row yet, Alpha has its first label.
+        [dict(trip_uuid="two", route_type="FTL"), dict(trip_uuid="two", route_type="Carting"),
+         dict(trip_uuid="late", actual_time=None), dict(trip_uuid="ok", source_name="Zed (North)")],
+        [dict(trip_uuid="two", actual_time=5), dict(trip_uuid="late", actual_time=6),
+         dict(trip_uuid="ok", od_start_time="9/20/2018 1:00", actual_time=99), dict(trip_uuid="bad", od_end_time="??")],
+        # Stored by now, so another route type is no conflict, and nothing of it is new.
+        [dict(trip_uuid="two", route_type="Air", od_start_time="9/20/2018 1:00", actual_time=7)],
+    ]
+    for i, rows in enumerate(files):
+        df = raw_frame(spark, rows).withColumn("source_file", F.lit(f"file{i}.csv")).withColumn(
+            "landed_at", F.lit(dt.datetime(2026, 4, 1, i)).cast("timestamp_ntz")
+        )
+        out = f"{landing}/f{i}"
+        df.select(*FEED_SCHEMA.names).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(out, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
+
+    tables = []
+    for count in (1, 3):
+        wh = Warehouse(spark, f"{scratch}/wh{count}")
+        load = StreamLoad(spark, wh, f"{scratch}/work{count}", RUN_DATE)
+        start_stream_load(spark, landing, load, f"{scratch}/ckpt{count}", files_per_batch=count).awaitTermination()
+        frames = [*wh.tables().values(), wh.read_quarantine().drop("batch"), load.current_trips_by_state()]
+        tables.append([sorted(map(repr, df.collect())) for df in frames])
+    assert tables[0] == tables[1]
+    fact = {r.trip_uuid: r.actual_time for r in wh.read("fact_trip_metrics").collect()}
+    assert fact == {"two": 5, "late": 6, "ok": 1}
+    assert wh.read("dim_location").filter("location_id = 'A'").first().location_name == "Zed"
+    assert sorted((r.trip_uuid, r.reason) for r in wh.read_quarantine().collect()) == [
+        ("bad", "bad_time"), ("two", "trip_conflict"), ("two", "trip_conflict")
+    ]

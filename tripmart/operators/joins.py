@@ -1,27 +1,13 @@
-"""Join helpers: size-checked broadcast and role-playing location joins."""
+"""Joins of fact rows with the location dimension in both of its roles.
+
+Nothing is broadcast by hand: Spark does so below its own size threshold.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is shipped whole to every task.  The location dimension
-# has one row per center (about 1,400), far below this.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check runs a bounded job (``limit(max_rows + 1).count()``) so it never reads
-    more than the limit.  Beyond the limit the frame is returned unmarked and Spark
-    plans a shuffled join (adaptive execution may still broadcast it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def role_pairs(fact: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Each fact row twice, once per role: (role, location_id, measures...), from one scan."""
     measures = measures or []
@@ -35,21 +21,12 @@ def role_pairs(fact: DataFrame, measures: list[str] | None = None) -> DataFrame:
     return fact.select(*measures, F.inline(roles))
 
 
-def with_location(
-    pairs: DataFrame, locations: DataFrame, cols: list[str], broadcast: bool | None = None
-) -> DataFrame:
+def with_location(pairs: DataFrame, locations: DataFrame, cols: list[str]) -> DataFrame:
     """Inner join of (role, location_id) rows to location attributes.
 
-    NULL or unknown ids pair with nothing; an id stored twice pairs twice.  The location
-    side is broadcast after a size check, or as ``broadcast`` says when the caller has
-    already checked it.
+    NULL or unknown ids pair with nothing; an id stored twice pairs twice.
     """
-    loc = locations.select("location_id", *cols)
-    if broadcast is None:
-        loc = broadcast_if_small(loc)
-    elif broadcast:
-        loc = F.broadcast(loc)
-    return pairs.join(loc, "location_id", "inner")
+    return pairs.join(locations.select("location_id", *cols), "location_id", "inner")
 
 
 def with_endpoints(fact: DataFrame, locations: DataFrame, col: str) -> DataFrame:
@@ -57,7 +34,7 @@ def with_endpoints(fact: DataFrame, locations: DataFrame, col: str) -> DataFrame
 
     Adds ``source_<col>`` and ``destination_<col>``; rows lacking either match drop.
     """
-    loc = broadcast_if_small(locations.select("location_id", col))
+    loc = locations.select("location_id", col)
     src = loc.select(
         F.col("location_id").alias("source_location_id"), F.col(col).alias(f"source_{col}")
     )

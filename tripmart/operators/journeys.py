@@ -172,3 +172,30 @@ def stored_vs_raw_trip_drift(fact: DataFrame, survivors: DataFrame) -> DataFrame
         same.alias("same_endpoints"),
         (F.col("s.actual_time") - F.col("f.actual_time")).alias("actual_time_change"),
     )
+
+
+def hub_throughput_anomalies(throughput: DataFrame, days: int = 14) -> DataFrame:
+    """Centers and days with less than half the center's median departures of the days before.
+
+    Takes rows of ``hub_daily_throughput``.  Days without departures count 0, up to the
+    last day on which any center has one.
+    """
+    departures = throughput.filter("departures > 0").select("center", "day", "departures")
+    last = departures.agg(F.max("day").alias("last"))
+    calendar = (
+        departures.groupBy("center")
+        .agg(F.min("day").alias("first"))
+        .crossJoin(F.broadcast(last))
+        .select("center", F.explode(F.sequence("first", "last")).alias("day"))
+    )
+    # Rows of a center are its calendar days, few however many trips it has.
+    before = Window.partitionBy("center").orderBy("day").rowsBetween(-days, -1)
+    daily = calendar.join(departures, ["center", "day"], "left").withColumn(
+        "departures", F.coalesce("departures", F.lit(0).cast("bigint"))
+    )
+    held = daily.withColumn("held", F.collect_list("departures").over(before))
+    ranked = F.sort_array(F.concat("held", F.array_repeat(F.lit(0).cast("bigint"), F.lit(days) - F.size("held"))))
+    middle = ranked[(days - 1) // 2] + ranked[days // 2]
+    return held.select("center", "day", "departures", (middle / 2).alias("trailing_median")).filter(
+        "departures < trailing_median / 2"
+    )

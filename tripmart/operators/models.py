@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
 
 NUMERIC_FEATURES = ["osrm_time", "segment_osrm_time", "segment_osrm_distance", "actual_distance"]
 CATEGORY_FEATURES = ["route_type", "source_state", "destination_state"]
@@ -23,9 +22,7 @@ def eta_features(fact_like: DataFrame, trip_attrs: DataFrame, locations: DataFra
     smallest route type so that joins never multiply fact rows.
     """
     route = trip_attrs.groupBy("trip_uuid").agg(F.min("route_type").alias("route_type"))
-    loc = broadcast_if_small(
-        locations.groupBy("location_id").agg(F.min("location_state").alias("state"))
-    )
+    loc = locations.groupBy("location_id").agg(F.min("location_state").alias("state"))
     src = loc.select(F.col("location_id").alias("source_location_id"), F.col("state").alias("source_state"))
     dst = loc.select(
         F.col("location_id").alias("destination_location_id"), F.col("state").alias("destination_state")

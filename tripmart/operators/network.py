@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import BROADCAST_ROW_LIMIT
 from tripmart.session import checkpoint_root
 
+BROADCAST_NODES = 200_000
+
 
 def _fixed(df: DataFrame) -> DataFrame:
     """Materialise a round's result in the checkpoint folder and cut its lineage."""
@@ -170,7 +171,7 @@ def page_rank(
     ids = _fixed(nodes.select("location_id").repartition(parts, "location_id"))
     trans = _fixed(trans.repartition(parts, "dst"))
     # One rank per center: shipped whole to every task when the node count is bounded.
-    small = ids.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    small = ids.limit(BROADCAST_NODES + 1).count() <= BROADCAST_NODES
     y = _fixed(ids.select("location_id", F.lit(1.0).alias("y")))
 
     def step(current: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.schemas import ROUTE_TYPES
 
 
@@ -46,13 +45,9 @@ def check_domain(df: DataFrame, col: str, values: list[str] = ROUTE_TYPES) -> Da
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(values))
 
 
-def check_foreign_key(
-    child: DataFrame, col: str, parent: DataFrame, key: str, broadcast: bool = False
-) -> DataFrame:
+def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no ``key`` of ``parent``."""
     keys = parent.select(F.col(key).alias(col)).filter(F.col(col).isNotNull())
-    if broadcast:
-        keys = broadcast_if_small(keys)
     return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
@@ -65,8 +60,8 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Fact references that resolve to no dimension row: (trip_uuid, column_name, missing_value).
 
-    Location references are checked against the small location dimension by broadcast;
-    trip, time and cutoff references are checked together in one shuffled anti join.
+    Location references are checked by themselves, as their dimension is small; trip, time
+    and cutoff references are checked together in one anti join.
     """
     def refs(cols: list[str]) -> DataFrame:
         entries = F.array(
@@ -74,9 +69,7 @@ def check_foreign_keys(
         )
         return fact.select("trip_uuid", F.inline(entries)).filter(F.col("missing_value").isNotNull())
 
-    loc_keys = broadcast_if_small(
-        dim_location.select(F.col("location_id").alias("missing_value")).distinct()
-    )
+    loc_keys = dim_location.select(F.col("location_id").alias("missing_value")).distinct()
     bad_loc = refs(["source_location_id", "destination_location_id"]).join(
         loc_keys, "missing_value", "left_anti"
     )
@@ -96,24 +89,32 @@ def check_foreign_keys(
     return bad_loc.unionByName(bad_other).select("trip_uuid", "column_name", "missing_value")
 
 
-def trip_attribute_conflicts(staged: DataFrame, stored_trip: DataFrame) -> DataFrame:
+def trip_attribute_conflicts(staged: DataFrame, stored_trip: DataFrame, file: str | None = None) -> DataFrame:
     """New trips that would break the trip dimension.
 
     ``attribute_sets`` counts distinct (route_schedule_uuid, route_type) pairs over a
     trip's staged rows, NULL counting as a value; ``bad_route_type`` flags a route type
     outside the domain.  Pairs are combined map-side first, so the shuffle carries one
     row per (trip, pair) however many raw rows a trip has.
+
+    With ``file``, a column that ranks landed files, every file is judged by itself and a
+    trip stays new until its first file without a conflict.
     """
+    keys = ["trip_uuid", *([file] if file else [])]
     bad = F.col("route_type").isNotNull() & ~F.col("route_type").isin(ROUTE_TYPES)
-    pairs = staged.groupBy("trip_uuid", "route_schedule_uuid", "route_type").agg(
-        F.max(bad).alias("bad")
-    )
+    pairs = staged.groupBy(*keys, "route_schedule_uuid", "route_type").agg(F.max(bad).alias("bad"))
     new_pairs = pairs.join(stored_trip.select("trip_uuid"), "trip_uuid", "left_anti")
-    return (
-        new_pairs.groupBy("trip_uuid")
-        .agg(F.count(F.lit(1)).alias("attribute_sets"), F.max("bad").alias("bad_route_type"))
-        .filter((F.col("attribute_sets") > 1) | F.col("bad_route_type"))
+    judged = new_pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("attribute_sets"), F.max("bad").alias("bad_route_type")
     )
+    conflict = (F.col("attribute_sets") > 1) | F.col("bad_route_type")
+    if file:
+        # One row per trip and file.
+        first_sound = F.min(F.when(~conflict, F.col(file))).over(Window.partitionBy("trip_uuid"))
+        judged = judged.withColumn("first_sound", first_sound).filter(
+            F.col("first_sound").isNull() | (F.col(file) < F.col("first_sound"))
+        ).drop("first_sound")
+    return judged.filter(conflict)
 
 
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Reports over the stored star schema.
 
 Endpoint roll-ups (trips, time and delay per state) scan the fact once,
-emit each row in both roles, join the small location dimension by
-broadcast and aggregate with map-side combining, so a hot center never
+emit each row in both roles, join the small location dimension and aggregate with map-side combining, so a hot center never
 lands whole in one task.  Lane rankings count per pair the same way and
 finish with a top-k that keeps only k rows per partition.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small, role_pairs, with_endpoints, with_location
+from tripmart.operators.joins import role_pairs, with_endpoints, with_location
 
 
 def _delay() -> Column:
@@ -119,11 +118,9 @@ def cutoff_rate_by_source_state(
 ) -> DataFrame:
     """Per source state: trips and the share flagged as cutoff."""
     joined = fact.join(dim_cutoff.select("cutoff_id", "is_cutoff"), "cutoff_id", "inner")
-    loc = broadcast_if_small(
-        locations.select(
-            F.col("location_id").alias("source_location_id"),
-            F.col("location_state").alias("source_state"),
-        )
+    loc = locations.select(
+        F.col("location_id").alias("source_location_id"),
+        F.col("location_state").alias("source_state"),
     )
     share = F.when(F.col("is_cutoff"), 1.0).when(~F.col("is_cutoff"), 0.0)
     return (
@@ -138,11 +135,9 @@ def route_type_mix_by_state(fact: DataFrame, dim_trip: DataFrame, locations: Dat
     joined = fact.select("trip_uuid", "source_location_id").join(
         dim_trip.select("trip_uuid", "route_type"), "trip_uuid", "inner"
     )
-    loc = broadcast_if_small(
-        locations.select(
-            F.col("location_id").alias("source_location_id"),
-            F.col("location_state").alias("source_state"),
-        )
+    loc = locations.select(
+        F.col("location_id").alias("source_location_id"),
+        F.col("location_state").alias("source_state"),
     )
     return (
         joined.join(loc, "source_location_id", "inner")
@@ -173,11 +168,9 @@ def delay_quantiles_by_state(
     partitions, so a hot state costs no more memory than a small one; with the default
     accuracy the returned ranks are within 1/10,000 of the exact ones.
     """
-    loc = broadcast_if_small(
-        locations.select(
-            F.col("location_id").alias("source_location_id"),
-            F.col("location_state").alias("source_state"),
-        )
+    loc = locations.select(
+        F.col("location_id").alias("source_location_id"),
+        F.col("location_state").alias("source_state"),
     )
     delays = fact.select("source_location_id", _delay().alias("delay")).filter(
         F.col("delay").isNotNull()
@@ -202,3 +195,25 @@ def schedule_usage(dim_trip: DataFrame) -> DataFrame:
         F.count_distinct("trip_uuid").alias("trips"),
         F.count_distinct("route_type").alias("route_types"),
     )
+
+
+def lane_delay_trend(fact: DataFrame, locations: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Mean delay per directed state lane and week of creation, beside the week before.
+
+    Weeks start on Monday.  ``previous_avg_delay`` is NULL when the lane has no trip in the
+    week before; NULL states are lanes of their own.
+    """
+    created = dim_time.select("time_id", F.to_date("trip_creation_time").alias("day")).filter("day IS NOT NULL")
+    lane = ["source_state", "destination_state"]
+    weekly = (
+        with_endpoints(fact, locations, "location_state")
+        .join(created, "time_id")
+        .groupBy(
+            F.col("source_location_state").alias("source_state"),
+            F.col("destination_location_state").alias("destination_state"),
+            F.trunc("day", "week").alias("week_start"),
+        )
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg(_delay()).alias("avg_delay"))
+    )
+    week_before = Window.partitionBy(*lane).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return weekly.withColumn("previous_avg_delay", F.max("avg_delay").over(week_before))

@@ -26,8 +26,8 @@ FACT_MEASURES = [
 ]
 
 
-def location_pairs(clean: DataFrame) -> DataFrame:
-    """(location_id, location_label) of both ends of every row, from one scan (repeats kept)."""
+def location_pairs(clean: DataFrame, *others: str) -> DataFrame:
+    """(location_id, location_label) of both ends of every row, beside its ``others`` columns."""
     ends = F.array(
         F.struct(F.col("source_center").alias("location_id"), F.col("source_name").alias("location_label")),
         F.struct(
@@ -35,7 +35,7 @@ def location_pairs(clean: DataFrame) -> DataFrame:
             F.col("destination_name").alias("location_label"),
         ),
     )
-    return clean.select(F.inline(ends))
+    return clean.select(*others, F.inline(ends))
 
 
 def all_locations(clean: DataFrame) -> DataFrame:
@@ -72,10 +72,20 @@ def distinct_labels(raw: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_location(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """New location rows: one per center the stored dimension lacks, smallest label wins."""
+def first_file_rows(rows: DataFrame, key: str, file: str) -> DataFrame:
+    """Rows of each key that stand in the first landed file holding it."""
+    first = rows.groupBy(key).agg(F.min(file).alias(file))
+    return rows.join(first, [key, file], "left_semi")
+
+
+def build_dim_location(clean: DataFrame, stored: DataFrame, file: str | None = None) -> DataFrame:
+    """New location rows: one per center the stored dimension lacks.
+
+    The smallest label wins, among those of the center's first file if ``file`` ranks files.
+    """
+    pairs = first_file_rows(location_pairs(clean, file), "location_id", file) if file else location_pairs(clean)
     chosen = (
-        location_pairs(clean)
+        pairs
         .groupBy("location_id")
         .agg(F.min("location_label").alias("location_label"))
     )
@@ -87,6 +97,25 @@ def build_dim_location(clean: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def fill_location_states(locations: DataFrame, clean: DataFrame) -> DataFrame:
+    """Stored locations with NULL states filled from the labels of cleaned rows.
+
+    A center gets the non-empty state its labels give most often, the smallest on a tie.
+    """
+    votes = (
+        location_pairs(clean)
+        .select("location_id", label_state("location_label").alias("state"))
+        .filter("state != ''")
+        .groupBy("location_id", "state")
+        .count()
+        .groupBy("location_id")
+        .agg(F.min(F.struct(-F.col("count"), "state"))["state"].alias("given"))
+    )
+    return locations.join(votes, "location_id", "left").select(
+        "location_id", "location_name", F.coalesce("location_state", "given").alias("location_state")
+    )
+
+
 def build_dim_trip(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """New trip rows: distinct (trip, schedule, route type) of keyed raw rows for unstored trips.
 

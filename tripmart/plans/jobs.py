@@ -290,6 +290,11 @@ def on_time_rate_by_lane(spark: SparkSession, folder: str) -> DataFrame:
     return reports.on_time_rate_by_lane(*_fact_loc(spark, folder))
 
 
+def lane_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean delay per directed state lane, beside the week before."""
+    return reports.lane_delay_trend(*_fact_loc(spark, folder), _stored(spark, folder, "dim_time"))
+
+
 def cutoff_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean delay by cutoff flag."""
     return reports.cutoff_impact(
@@ -334,7 +339,7 @@ def schedule_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_delay_by_state_fresh_build(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per state over a warehouse built from the raw export alone."""
-    new_rows, _, _ = prepare_load(trip_export(spark, folder), empty_star_tables(spark), run_date(spark))
+    new_rows, _ = prepare_load(trip_export(spark, folder), empty_star_tables(spark), run_date(spark))
     return reports.avg_delay_by_state(new_rows["fact_trip_metrics"], new_rows["dim_location"])
 
 
@@ -371,6 +376,11 @@ def hub_daily_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.hub_daily_throughput(_clean_with_forms(spark, folder))
 
 
+def hub_throughput_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Centers and days whose departures fall far below the center's own trailing median."""
+    return journeys.hub_throughput_anomalies(hub_daily_throughput(spark, folder))
+
+
 def trip_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip, actual minus estimated time and distance of the kept row."""
     return journeys.trip_deviations(_survivors(spark, folder))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import reports
+from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.star import fill_location_states
 from tripmart.plans.jobs import run_date
 from tripmart.plans.loading import LoadInterrupted, run_daily_load
 from tripmart.plans.warehouse import Warehouse
@@ -123,6 +125,31 @@ def dedupe_stored_fact(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("fact_trip_metrics")
 
 
+def backfill_location_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the state of stored locations that predate the state column, in a copy of the table."""
+    wh = seeded_warehouse(spark, folder, "backfill")
+    clean = clean_trips(trip_export(spark, folder), run_date(spark))
+    filled = fill_location_states(wh.read("dim_location"), clean)
+    wh.replace("dim_location", filled, scratch_path(spark, "backfill-staging"))
+    return wh.read("dim_location")
+
+
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """Rows and trips set aside per run date and reason."""
+    return quarantine.groupBy(F.col("run_date").cast("date").alias("run_date"), "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("trip_uuid").alias("trips")
+    )
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export, then all landed rows on the next day, and sum up what both set aside."""
+    wh = seeded_warehouse(spark, folder, "quarantine")
+    day = _dt.date.fromisoformat(run_date(spark))
+    run_daily_load(spark, trip_export(spark, folder), wh, day)
+    run_daily_load(spark, trip_feed(spark, folder).select(*RAW_COLUMNS), wh, day + _dt.timedelta(days=1))
+    return quarantine_counts(wh.read_quarantine())
+
+
 def location_state_column(spark: SparkSession, location_table: str) -> DataFrame:
     """Add the nullable state column to a stored location table written before it existed.
 

@@ -2,13 +2,12 @@
 
 Steps, all as Spark plans:
 
-1. Stage keyed raw rows and set aside every row of a new trip whose rows
-   disagree on schedule or route type, or carry a route type outside the
-   domain (they would break the trip dimension's key or domain).
-2. Read the four time columns; rows with unreadable times are set aside
-   (or the run fails before any write, when so configured).
-3. Parse the remaining rows once and checkpoint them; the cleaned rows for all
-   five table builds and the bad-time quarantine both come from that one pass.
+1. Stage keyed raw rows, read their four time columns and checkpoint them; all that
+   follows comes from this one pass over the export.
+2. Set aside every row of a new trip whose rows disagree on schedule or route type, or
+   carry a route type outside the domain (they would break the trip dimension's key or
+   domain).
+3. Set aside rows with unreadable times (or fail before any write, when so configured).
 4. Build the new rows of each table (insert-only: stored keys are skipped).
 5. Cut their lineage with ``checkpoint`` in the shared checkpoint folder, so
    the rows to append stay fixed while tables change underneath them.
@@ -19,6 +18,9 @@ Steps, all as Spark plans:
 A rerun with the same input and run date appends nothing, and a rerun after
 a run that stopped part-way completes it: every build skips rows already
 stored, and keys are content hashes rather than random ids.
+
+A batch may hold several landed files.  With a column that ranks them, the result is
+that of loading them one after the other.
 """
 
 from __future__ import annotations
@@ -36,14 +38,12 @@ from tripmart.operators.cleaning import (
     parsed_name,
     drop_incomplete,
     drop_junk_tokens,
-    stage_trips,
     with_parsed_times,
 )
 from tripmart.operators.quality import (
     check_domain,
-    check_foreign_key,
+    check_foreign_keys,
     check_not_null,
-    check_primary_key,
     trip_attribute_conflicts,
 )
 from tripmart.operators.star import (
@@ -52,10 +52,11 @@ from tripmart.operators.star import (
     build_dim_time,
     build_dim_trip,
     build_fact_trip_metrics,
+    first_file_rows,
     trip_survivor_rows,
 )
 from tripmart.plans.warehouse import Warehouse
-from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES, TIME_COLUMNS
+from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES, TIME_COLUMNS
 from tripmart.session import checkpoint_root
 from tripmart.sources.tables import conform
 
@@ -79,116 +80,82 @@ def prepare_load(
     stored: dict[str, DataFrame],
     run_date: _dt.date | str,
     on_error: str = "quarantine",
-) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """Plan the new rows of all five tables for one raw batch, without writing anything.
+    file: str | None = None,
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Plan the new rows of all five tables for one raw batch, without writing to any.
 
-    Returns ``(new_rows, parsed, quarantined)``: the new rows per table, the checkpointed
-    parsed staging rows they were built from and the set-aside rows with a reason.
+    Returns ``(new_rows, quarantined)``: the new rows per table, and the complete raw rows
+    set aside, each once with its reason.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    staged = stage_trips(raw)
-    conflicts = trip_attribute_conflicts(staged, stored["dim_trip"])
-    kept = staged.join(conflicts.select("trip_uuid"), "trip_uuid", "left_anti")
-
-    # Parsed once and checkpointed: the clean rows and the bad-time quarantine both come
-    # from it, later plans start from a small leaf instead of the parse, and the rows
-    # survive a lost executor.
-    parsed = with_parsed_times(kept, run_date).checkpoint(eager=True)
+    files = [file] if file else []
+    staged = raw.select(*RAW_COLUMNS, *files).filter(F.col("trip_uuid").isNotNull())
+    parsed = with_parsed_times(staged, run_date).checkpoint()
+    conflicts = trip_attribute_conflicts(parsed, stored["dim_trip"], file).select("trip_uuid", *files).checkpoint()
+    kept = parsed.join(conflicts, conflicts.columns, "left_anti")
     if on_error == "fail":
-        sample = parsed.filter("__bad_time").select(*TIME_COLUMNS).limit(5).collect()
+        sample = kept.filter("__bad_time").select(*TIME_COLUMNS).limit(5).collect()
         if sample:
             raise BadTimestampsError(f"unreadable time values, for example {sample}")
-    normalized = parsed.filter(~F.col("__bad_time")).select(
-        *[F.col(parsed_name(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in kept.columns]
+    normalized = kept.filter(~F.col("__bad_time")).select(
+        *[F.col(parsed_name(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in staged.columns]
     )
     clean = drop_junk_tokens(drop_incomplete(normalized))
 
+    first_kept = first_file_rows(kept, "trip_uuid", file) if file else kept
+    first_clean = first_file_rows(clean, "trip_uuid", file) if file else clean
     new_rows = {
-        "dim_location": build_dim_location(clean, stored["dim_location"]),
-        "dim_trip": build_dim_trip(kept, stored["dim_trip"]),
+        "dim_location": build_dim_location(clean, stored["dim_location"], file),
+        "dim_trip": build_dim_trip(first_kept, stored["dim_trip"]),
         "dim_time": build_dim_time(clean, stored["dim_time"]),
         "dim_cutoff": build_dim_cutoff(clean, stored["dim_cutoff"]),
         "fact_trip_metrics": build_fact_trip_metrics(
-            trip_survivor_rows(clean), stored["fact_trip_metrics"]
+            trip_survivor_rows(first_clean), stored["fact_trip_metrics"]
         ),
     }
-    quarantined = conflicts.select(
-        F.lit("trip_attribute_conflict").alias("reason"),
-        "trip_uuid",
-        F.lit(None).cast("string").alias("column_name"),
-        F.concat(
-            F.lit("attribute_sets="),
-            F.col("attribute_sets").cast("string"),
-            F.lit(" bad_route_type="),
-            F.col("bad_route_type").cast("string"),
-        ).alias("bad_value"),
-    ).unionByName(bad_time_entries(parsed))
-    return new_rows, parsed, quarantined
-
-
-def bad_time_entries(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows for unreadable times: one per (row, time column) that failed."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.col(c).alias("bad_value"),
-                F.lit(c).alias("column_name"),
-                (F.col(c).isNotNull() & F.col(parsed_name(c)).isNull()).alias("bad"),
-            )
-            for c in TIME_COLUMNS
-        ]
-    )
-    return (
-        parsed.filter("__bad_time")
-        .select("trip_uuid", F.inline(entries))
-        .filter("bad")
-        .select(F.lit("bad_time").alias("reason"), "trip_uuid", "column_name", "bad_value")
+    conflicting = parsed.join(conflicts, conflicts.columns, "left_semi")
+    quarantined = conflicting.select(F.lit("trip_conflict").alias("reason"), *RAW_COLUMNS).unionByName(
+        kept.filter("__bad_time").select(F.lit("bad_time").alias("reason"), *RAW_COLUMNS)
     )
+    return new_rows, quarantined
 
 
 def check_new_rows(new_rows: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
     """Violations among the new rows: (check, table_name, detail); empty when all pass."""
-    parts = []
-    for name, df in new_rows.items():
-        key = PRIMARY_KEYS[name]
-        parts.append(
-            check_primary_key(df, key, name).select(
-                F.lit("primary_key").alias("check"), "table_name", F.col("key_value").alias("detail")
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("detail"))
+            for name, df in new_rows.items()
+        ],
+    )
+    repeated = keys.groupBy("table_name", "detail").count().filter("count > 1 OR detail IS NULL")
+    parents = {
+        name: stored[name].select(PRIMARY_KEYS[name]).unionByName(new_rows[name].select(PRIMARY_KEYS[name]))
+        for name in STAR_TABLES
+        if name != "fact_trip_metrics"
+    }
+    return (
+        repeated.selectExpr("'primary_key' AS check", "table_name", "detail")
+        .unionByName(
+            check_domain(new_rows["dim_trip"], "route_type").selectExpr(
+                "'route_type_domain' AS check", "'dim_trip' AS table_name", "route_type AS detail"
             )
         )
-    parts.append(
-        check_domain(new_rows["dim_trip"], "route_type").select(
-            F.lit("route_type_domain").alias("check"),
-            F.lit("dim_trip").alias("table_name"),
-            F.col("route_type").alias("detail"),
-        )
-    )
-    parts.append(
-        check_not_null(new_rows["dim_location"], ["location_name"]).select(
-            F.lit("not_null").alias("check"),
-            F.lit("dim_location").alias("table_name"),
-            F.col("location_id").alias("detail"),
+        .unionByName(
+            check_not_null(new_rows["dim_location"], ["location_name"]).selectExpr(
+                "'not_null' AS check", "'dim_location' AS table_name", "location_id AS detail"
+            )
         )
-    )
-    fact = new_rows["fact_trip_metrics"]
-    refs = [
-        ("trip_uuid", "dim_trip", "trip_uuid", False),
-        ("source_location_id", "dim_location", "location_id", False),
-        ("destination_location_id", "dim_location", "location_id", False),
-        ("time_id", "dim_time", "time_id", False),
-        ("cutoff_id", "dim_cutoff", "cutoff_id", False),
-    ]
-    for col, parent, key, small in refs:
-        parent_rows = stored[parent].select(key).unionByName(new_rows[parent].select(key))
-        parts.append(
-            check_foreign_key(fact, col, parent_rows, key, broadcast=small).select(
-                F.lit("foreign_key").alias("check"),
-                F.lit("fact_trip_metrics").alias("table_name"),
-                F.concat(F.lit(f"{col}="), F.col(col)).alias("detail"),
+        .unionByName(
+            check_foreign_keys(new_rows["fact_trip_metrics"], **parents).selectExpr(
+                "'foreign_key' AS check",
+                "'fact_trip_metrics' AS table_name",
+                "concat(column_name, '=', missing_value) AS detail",
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    )
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -239,6 +206,7 @@ def run_daily_load(
     stop_after: str | None = None,
     staging: str | None = None,
     create: bool = True,
+    file: str | None = None,
 ) -> DataFrame:
     """Load one raw batch into ``warehouse`` insert-only; returns (table_name, rows_inserted).
 
@@ -248,6 +216,8 @@ def run_daily_load(
     written there once; a rerun of the batch reuses them and appends only rows the
     tables still lack, so ``rows_inserted`` always describes the whole batch.
 
+    ``file`` names a column of ``raw`` that ranks the landed files in it.
+
     ``stop_after`` names a table after whose append the run raises ``LoadInterrupted``;
     it exists to exercise recovery, which is simply running the load again.
     """
@@ -256,39 +226,33 @@ def run_daily_load(
         warehouse.create()
     stored = warehouse.tables()
     resumed = staging is not None and _exists(spark, f"{staging}/_complete.parquet")
-    parsed = None
     if resumed:
         fixed = read_staged(spark, staging)
     else:
-        new_rows, parsed, quarantined = prepare_load(raw, stored, run_date, on_error)
-    try:
-        if not resumed:
-            if staging is None:
-                fixed = {name: df.checkpoint(eager=True) for name, df in new_rows.items()}
-            else:
-                fixed = stage_new_rows(spark, new_rows, staging)
-            violations = check_new_rows(fixed, stored).limit(20).collect()
-            if violations:
-                raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
-            warehouse.write_quarantine(
-                quarantined.withColumn("run_date", F.lit(str(run_date))).withColumn("batch", F.lit(input_name(raw)))
-            )
-            if staging is not None:
-                mark_complete(spark, staging)
-        new = {row["table_name"]: row["rows_inserted"] for row in load_summary(fixed).collect()}
-        for name in STAR_TABLES:
-            rows = fixed[name]
-            if not new[name]:
-                continue
-            if resumed:
-                key = PRIMARY_KEYS[name]
-                rows = rows.join(warehouse.read(name).select(key), key, "left_anti")
-            warehouse.append(name, rows)
-            if stop_after == name:
-                raise LoadInterrupted(f"load stopped after appending {name}")
-    finally:
-        if parsed is not None:
-            parsed.unpersist()
+        new_rows, quarantined = prepare_load(raw, stored, run_date, on_error, file)
+        if staging is None:
+            fixed = {name: df.checkpoint() for name, df in new_rows.items()}
+        else:
+            fixed = stage_new_rows(spark, new_rows, staging)
+        violations = check_new_rows(fixed, stored).limit(20).collect()
+        if violations:
+            raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
+        warehouse.write_quarantine(
+            quarantined.withColumn("run_date", F.lit(str(run_date))).withColumn("batch", F.lit(input_name(raw)))
+        )
+        if staging is not None:
+            mark_complete(spark, staging)
+    new = {row["table_name"]: row["rows_inserted"] for row in load_summary(fixed).collect()}
+    for name in STAR_TABLES:
+        rows = fixed[name]
+        if not new[name]:
+            continue
+        if resumed:
+            key = PRIMARY_KEYS[name]
+            rows = rows.join(warehouse.read(name).select(key), key, "left_anti")
+        warehouse.append(name, rows)
+        if stop_after == name:
+            raise LoadInterrupted(f"load stopped after appending {name}")
     return load_summary(fixed)
 
 

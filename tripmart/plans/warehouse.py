@@ -12,16 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripmart.schemas import STAR_TABLES
+from tripmart.schemas import RAW_SCHEMA, STAR_TABLES
 from tripmart.sources.tables import conform, table_path
 
 QUARANTINE = "quarantine"
+# Complete raw rows, so that they can be corrected and loaded again.
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("reason", T.StringType(), True),
-        T.StructField("trip_uuid", T.StringType(), True),
-        T.StructField("column_name", T.StringType(), True),
-        T.StructField("bad_value", T.StringType(), True),
+        *RAW_SCHEMA.fields,
         T.StructField("run_date", T.StringType(), True),
         T.StructField("batch", T.StringType(), True),
     ]

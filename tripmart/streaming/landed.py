@@ -1,28 +1,23 @@
 """Structured Streaming over landed trip files.
 
-Landed files are read as a file stream with the declared schema, one file per
-micro-batch (``maxFilesPerTrigger=1``), in the order the file source lists them
-(modification time).  Each micro-batch is handled in ``foreachBatch``:
-
-* ``start_stream_load`` runs the insert-only daily load on the file's rows against
-  the tables left by earlier files.  The batch's new rows are staged under the
-  batch id before any append, so a batch re-run after a failure reuses exactly the
-  same rows; the stream's checkpoint makes a restart resume after the last
-  committed file, so every file is loaded once.
-* The same handler keeps the trips-per-state report current: it writes, per batch,
-  the exact change the batch makes (new fact rows paired with all locations, plus
-  earlier fact rows paired with the batch's new locations).  Summing the base
-  report and all changes gives the report over the current tables.
-* ``start_hourly_leg_starts`` counts leg starts per center and hour with a
-  per-file watermark: a row is late when its start is more than the allowed delay
-  before the latest start kept from earlier files.  (Spark's built-in watermark
-  filters late rows against the watermark of the batch before the previous one,
-  which lets a file's rows through that this rule drops.)  Windows are emitted
-  once the watermark passes their end; the open windows and the running maximum
-  are kept as small per-batch state tables.
-
-Every per-batch write is an overwrite of that batch's own partition, so reruns
-are idempotent.
+Landed files are read as a file stream with the declared schema, in the order the file
+source lists them (modification time).  A waiting backlog is taken many files at a time;
+landing time and file name rank the files of a micro-batch, and every result is that of
+taking them one by one.
+
+* ``start_stream_load`` runs the insert-only daily load on the new files against the
+  tables left by earlier ones.  New rows are staged under the batch id before any append,
+  so a batch run again after a failure reuses exactly the same rows; the stream's
+  checkpoint makes a restart resume after the last committed batch.
+* The same handler keeps the trips-per-state report current: it writes, per batch, the
+  exact change the batch makes (new fact rows paired with all locations, plus earlier fact
+  rows paired with the batch's new locations).
+* ``start_hourly_leg_starts`` counts leg starts per center and hour with a per-file
+  watermark: a row is late when its start is more than the allowed delay before the latest
+  start in files that landed earlier.  (Spark's built-in watermark compares with the batch
+  before the previous one, which lets rows through that this rule drops.)
+
+Every per-batch write overwrites that batch's own folder, so reruns are idempotent.
 """
 
 from __future__ import annotations
@@ -30,24 +25,29 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.timestamps import FORM_CLOCK, time_text_form
 from tripmart.operators.feed import clean_feed_rows
-from tripmart.operators.joins import BROADCAST_ROW_LIMIT, role_pairs, with_location
+from tripmart.operators.joins import role_pairs, with_location
 from tripmart.operators.reports import trips_by_state
 from tripmart.plans.loading import run_daily_load
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import FEED_SCHEMA, RAW_COLUMNS
 from tripmart.sources.tables import conform
 
-def read_landed_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Landed files as a stream, one file per micro-batch, declared columns only."""
+FILES_PER_BATCH = 1000
+
+
+def read_landed_stream(
+    spark: SparkSession, landing_dir: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Landed files as a stream, at most ``files_per_batch`` a micro-batch, declared columns only."""
     reader = (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
     )
     if fmt == "csv":
@@ -64,7 +64,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _state_change(
-    fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame, loc_now: DataFrame, small_locations: bool
+    fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame, loc_now: DataFrame
 ) -> DataFrame:
     """Exact change of trips per state made by one batch's new fact and location rows.
 
@@ -74,7 +74,7 @@ def _state_change(
     """
     fact_before = fact_now.join(fact_new.select("trip_uuid").distinct(), "trip_uuid", "left_anti")
     loc_after = loc_now.join(loc_new.select("location_id"), "location_id", "left_anti").unionByName(loc_new)
-    part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"], small_locations)
+    part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"])
     if not loc_new.isEmpty():
         part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"])
         part_new = part_new.unionByName(part_old)
@@ -102,13 +102,10 @@ class StreamLoad:
         self.warehouse = warehouse
         self.work_dir = work_dir.rstrip("/")
         self.run_date = str(run_date)
-        self.small_locations = False
 
     def prepare(self) -> None:
-        """Create the tables, size-check the location dimension once and write the base report."""
+        """Create the tables and write the base report."""
         self.warehouse.create()
-        loc = self.warehouse.read("dim_location")
-        self.small_locations = loc.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
         self.write_base_report()
 
     def staging(self, batch_id: int) -> str:
@@ -118,10 +115,6 @@ class StreamLoad:
     def report_path(self) -> str:
         return f"{self.work_dir}/trips_by_state_changes.parquet"
 
-    @property
-    def summary_path(self) -> str:
-        return f"{self.work_dir}/load_summary.parquet"
-
     def write_base_report(self) -> None:
         """The report over the tables before the stream (batch -1); written once."""
         path = f"{self.report_path}/batch=-1"
@@ -131,16 +124,10 @@ class StreamLoad:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         staging = self.staging(batch_id)
-        summary = run_daily_load(
-            self.spark,
-            _landed(self.spark, batch, f"{self.work_dir}/input/batch={batch_id}").select(*RAW_COLUMNS),
-            self.warehouse,
-            self.run_date,
-            staging=staging,
-            create=False,
-        )
-        summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.summary_path}/batch={batch_id}"
+        landed = _landed(self.spark, batch, f"{self.work_dir}/input/batch={batch_id}")
+        ranked = landed.select(*RAW_COLUMNS, F.struct("landed_at", "source_file").alias("landed_file"))
+        run_daily_load(
+            self.spark, ranked, self.warehouse, self.run_date, staging=staging, create=False, file="landed_file"
         )
         staged = {
             name: self.spark.read.parquet(f"{staging}/{name}.parquet")
@@ -151,16 +138,9 @@ class StreamLoad:
             staged["dim_location"],
             self.warehouse.read("fact_trip_metrics"),
             self.warehouse.read("dim_location"),
-            self.small_locations,
         )
         change.write.mode("overwrite").parquet(f"{self.report_path}/batch={batch_id}")
 
-    def appended_facts(self) -> DataFrame:
-        """Fact rows appended by all committed batches."""
-        return self.spark.read.option("basePath", f"{self.work_dir}/staging").parquet(
-            f"{self.work_dir}/staging/batch=*/fact_trip_metrics.parquet"
-        ).drop("batch")
-
     def current_trips_by_state(self) -> DataFrame:
         """Trips per state over the stored tables plus everything the stream appended."""
         return (
@@ -177,11 +157,12 @@ def start_stream_load(
     checkpoint_location: str,
     fmt: str = "parquet",
     available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start loading landed files one per micro-batch; restartable from ``checkpoint_location``."""
+    """Start loading landed files; restartable from ``checkpoint_location``."""
     load.prepare()
     writer = (
-        read_landed_stream(spark, landing_dir, fmt)
+        read_landed_stream(spark, landing_dir, fmt, files_per_batch)
         .writeStream.foreachBatch(load.handle)
         .option("checkpointLocation", checkpoint_location)
     )
@@ -189,14 +170,17 @@ def start_stream_load(
     return writer.start()
 
 
-COUNTS_SCHEMA = "window_start timestamp_ntz, source_center string, rows bigint, latest timestamp_ntz, landed_at timestamp_ntz"
+STARTS_SCHEMA = "od_start_time timestamp_ntz, source_center string, landed_at timestamp_ntz"
+PEAKS_SCHEMA = "landed_at timestamp_ntz, latest timestamp_ntz"
+COUNTS_SCHEMA = "window_start timestamp_ntz, source_center string, rows bigint"
 
 
 class HourlyLegStarts:
     """Per-file watermarked hourly counts of leg starts per source center.
 
-    One small table per file is all the state there is: its counts, with the latest start
-    kept and the landing time.
+    The state is two small tables per batch: the latest start of every landing time
+    (``peaks``) and the hourly counts.  Late rows never hold the latest start, so peaks
+    need not know which rows were late.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, run_date: _dt.date | str, delay_hours: int = 24):
@@ -208,44 +192,57 @@ class HourlyLegStarts:
     def _path(self, what: str, batch_id: int) -> str:
         return f"{self.work_dir}/{what}.parquet/batch={batch_id}"
 
-    def counts(self) -> DataFrame:
-        return self.spark.read.schema(f"{COUNTS_SCHEMA}, batch int").parquet(f"{self.work_dir}/counts.parquet")
+    def _state(self, what: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(f"{schema}, batch int").parquet(f"{self.work_dir}/{what}.parquet")
 
     def prepare(self) -> None:
         """Make sure that the state can be read before the first file."""
-        self.spark.createDataFrame([], COUNTS_SCHEMA).write.mode("overwrite").parquet(self._path("counts", -1))
+        for what, schema in (("peaks", PEAKS_SCHEMA), ("counts", COUNTS_SCHEMA)):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._path(what, -1))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        landed = _landed(self.spark, batch, self._path("input", batch_id))
-        now = landed.agg(F.max("landed_at").alias("now"))
-        earlier = self.counts().filter(F.col("batch") < batch_id)
-        # Single rows; files that landed at the same time do not make each other late.
-        mark = earlier.join(now, F.col("landed_at") < F.col("now")).agg(F.max("latest").alias("mark"))
-        rows = (
-            clean_feed_rows(landed, self.run_date)
+        (
+            clean_feed_rows(batch, self.run_date)
             .filter(time_text_form(F.col("od_start_time_text")) != FORM_CLOCK)
-            .select("od_start_time", "source_center")
-            .crossJoin(F.broadcast(mark))
-            .filter(F.col("mark").isNull() | (F.col("od_start_time") >= F.col("mark") - self.delay))
+            .select("od_start_time", "source_center", "landed_at")
+            .write.mode("overwrite")
+            .parquet(self._path("starts", batch_id))
+        )
+        starts = self.spark.read.schema(STARTS_SCHEMA).parquet(self._path("starts", batch_id))
+        starts.groupBy("landed_at").agg(F.max("od_start_time").alias("latest")).write.mode("overwrite").parquet(
+            self._path("peaks", batch_id)
+        )
+        peaks = self._state("peaks", PEAKS_SCHEMA).filter(F.col("batch") <= batch_id)
+        # One short row per landing time; files that landed together do not make each other late.
+        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = (
+            peaks.groupBy("landed_at")
+            .agg(F.max("latest").alias("latest"), F.max("batch").alias("batch"))
+            .select("landed_at", "batch", F.max("latest").over(earlier).alias("mark"))
         )
-        counts = rows.groupBy(F.window("od_start_time", "1 hour").start.alias("window_start"), "source_center").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("od_start_time").alias("latest")
+        kept = starts.join(marks.filter(F.col("batch") == batch_id), "landed_at").filter(
+            F.col("mark").isNull() | (F.col("od_start_time") >= F.col("mark") - self.delay)
         )
-        counts.crossJoin(F.broadcast(now)).withColumnRenamed("now", "landed_at").write.mode("overwrite").parquet(
+        hour = F.window("od_start_time", "1 hour").start.alias("window_start")
+        kept.groupBy(hour, "source_center").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             self._path("counts", batch_id)
         )
-        self._emit_closed(batch_id)
+        self._emit_closed(batch_id, marks)
 
-    def _emit_closed(self, batch_id: int) -> None:
-        """Write the windows whose end the watermark passed with this file."""
-        counts = self.counts().filter(F.col("batch") <= batch_id)
-        before, after = counts.agg(
-            F.max(F.when(F.col("batch") < batch_id, F.col("latest"))).cast("string"), F.max("latest").cast("string")
+    def _emit_closed(self, batch_id: int, marks: DataFrame) -> None:
+        """Write the windows that no later file can add to and that were still open before."""
+        before, after = marks.agg(
+            F.max(F.when(F.col("batch") < batch_id, F.col("mark"))).cast("string"), F.max("mark").cast("string")
         ).collect()[0]
         if after is None or before == after:
             return
-        passed = lambda mark: F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1)) <= F.lit(mark).cast("timestamp_ntz") - self.delay
-        closing = counts.filter(passed(after) if before is None else passed(after) & ~passed(before))
+        hour = F.make_dt_interval(F.lit(0), F.lit(1))
+
+        def closed(mark: str) -> Column:
+            return F.col("window_start") <= F.lit(mark).cast("timestamp_ntz") - self.delay - hour
+
+        counts = self._state("counts", COUNTS_SCHEMA).filter(F.col("batch") <= batch_id)
+        closing = counts.filter(closed(after) if before is None else closed(after) & ~closed(before))
         self._total(closing).write.mode("overwrite").parquet(self._path("emitted", batch_id))
 
     @staticmethod
@@ -254,7 +251,7 @@ class HourlyLegStarts:
 
     def totals(self) -> DataFrame:
         """Counts per (window_start, source_center) over every committed file."""
-        return self._total(self.counts())
+        return self._total(self._state("counts", COUNTS_SCHEMA))
 
 
 def start_hourly_leg_starts(
@@ -263,11 +260,12 @@ def start_hourly_leg_starts(
     job: HourlyLegStarts,
     checkpoint_location: str,
     fmt: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the watermarked hourly count over landed files; restartable."""
     job.prepare()
     return (
-        read_landed_stream(spark, landing_dir, fmt)
+        read_landed_stream(spark, landing_dir, fmt, files_per_batch)
         .writeStream.foreachBatch(job.handle)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
