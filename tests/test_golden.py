@@ -12,7 +12,7 @@ RUN_DATE = "2024-01-01"
 @pytest.fixture(scope="module")
 def built(spark):
     raw = raw_frame(spark, GOLDEN)
-    new_rows, _, _ = prepare_load(raw, empty_star_tables(spark), RUN_DATE)
+    new_rows, _ = prepare_load(raw, empty_star_tables(spark), RUN_DATE)
     return raw, new_rows, cleaning.clean_trips(raw, RUN_DATE)
 
 
