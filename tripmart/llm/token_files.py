@@ -67,6 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 if count >= SEGMENT_IDS:
                     yield pd.DataFrame([_segment(task, number, doc_ids, held)], columns=columns)
                     doc_ids, held, count, number = [], [], 0, number + 1
+        encoder.forget()
         if held:
             yield pd.DataFrame([_segment(task, number, doc_ids, held)], columns=columns)
 

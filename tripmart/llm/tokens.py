@@ -52,12 +52,12 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self._reset()
+        self.forget()
 
         # How a plain word after a space looks to the vocabulary, if one of these rules holds.
         self.spell = next((rule for rule in _SPELLINGS if all(map(self._agrees, repeat(rule), _PROBES))), None)
         self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
-        self._reset()
+        self.forget()
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -65,7 +65,8 @@ class TextEncoder:
     def _agrees(self, rule, word: str) -> bool:
         return [t.id for t in self.tokenizer.model.tokenize(rule(word))] == self._whole([" " + word])[0]
 
-    def _reset(self) -> None:
+    def forget(self) -> None:
+        """Drop all known pieces; a task does so at its end, as its process lives on for other work."""
         self.index = _Index()
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
@@ -107,7 +108,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids (uint32) of each text; None and empty texts have none."""
         if len(self.index) > CACHED_PIECES:
-            self._reset()
+            self.forget()
         rows = []
         for text in texts:
             pieces = _pieces(text) if text else []
