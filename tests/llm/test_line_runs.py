@@ -40,3 +40,9 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.text, r.n_lines, r.n_removed, r.n_runs) for r in remove_repeated_lines(df, 5).collect())
     assert got == [(0, "x", 1, 0, 0), (1, long, 1, 0, 0), (2, "own", 2, 1, 1), (2, "own", 2, 1, 1), (3, None, 0, 0, 0), (4, "", 1, 0, 0)]
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_line_between_unique_lines(spark):
+    docs = [(i, f"opening words of text {i}\nsign up for our newsletter\nmiddle words of text {i}\n}}\nclosing words of text {i}") for i in range(40)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: text if i == 0 else text.replace("sign up for our newsletter\n", "") for i, text in docs}

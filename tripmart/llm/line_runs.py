@@ -6,8 +6,8 @@ lines after them).  Suffixes whose first L lines are equal form one interval of
 prefix length L, named by L and the ranks of its first and last power-of-two stretch.
 The earliest member of an interval stays; the same run anywhere later is deleted.
 
-Only runs with enough words count, so a short line that many texts share by chance is
-left alone.  A repeated run is covered by its shortest sufficient stretches, forwards
+Only runs with enough words count: a lone bracket or one-word heading that many texts share
+is left alone, a boilerplate sentence is not.  A repeated run is covered by its shortest sufficient stretches, forwards
 from each of its lines and backwards from its last, so those are all that is looked up.
 """
 
@@ -114,7 +114,7 @@ def _with_rank(rows: DataFrame, ranks: DataFrame, ahead: Column, name: str) -> D
     return rows.join(other, there).select(*rows.columns, name)
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``, plus three counts.
 
     Adds n_lines, n_removed (lines) and n_runs (separate removed stretches), replacing
