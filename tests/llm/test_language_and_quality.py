@@ -1,6 +1,7 @@
 """Held-out accuracy and odd rows of the two text classifiers."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,25 @@ def test_quality_of_odd_rows(spark):
         scores = [r.quality_score for r in score_quality(docs, model).collect()]
         assert scores[0] == scores[1] and all(0 <= s <= 1 for s in scores)
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def _ending_apart(count, opening_words):
+    """Made-up texts (doc_id, text, quality) of random words; only their last words differ by quality."""
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choices(letters, k=6))
+    endings = [[word("abcdefghij") for _ in range(60)], [word("abcdefghij") for _ in range(60)]]
+    return [
+        (i, " ".join([*(word("klmnopqrst") for _ in range(opening_words)), *rng.choices(endings[i % 2], k=200)]), i % 2)
+        for i in range(count)
+    ]
+
+
+def _scores_apart(spark, rows):
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    learn = labelled.filter("doc_id % 5 > 0")
+    scored = score_quality(labelled.filter("doc_id % 5 = 0"), fit_quality(labelled.select("doc_id", "text"), learn.drop("text"))).collect()
+    return min(r.quality_score for r in scored if r.quality) > 0.7 > 0.3 > max(r.quality_score for r in scored if not r.quality)
+
+
+def test_quality_that_shows_late_in_the_texts(spark):
+    assert _scores_apart(spark, _ending_apart(600, 300))

@@ -8,7 +8,7 @@ dictionaries have not seen.  Chunking makes every part of a long text count alik
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_root
+
 CHUNK = 2048
+PIECE = 512
 DICTIONARY_BYTES = 400_000
 
 
@@ -71,31 +74,55 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0]), float(beta[1] / spread)
 
 
-def _contents(texts: dict[int, list[str]]) -> dict[int, bytes]:
-    """Dictionary contents of each label: an equal share of every text, as much as fits."""
-    out = {}
-    for label, held in texts.items():
-        share = max(200, DICTIONARY_BYTES // max(1, len(held)))
-        out[label] = b"".join(t.encode()[:share] for t in held)[:DICTIONARY_BYTES]
+def _contents(texts: DataFrame) -> dict[tuple[int, int], list[tuple[int, bytes]]]:
+    """Hashed pieces for the dictionaries of each label and half, from all places of the texts.
+
+    Pieces are chosen by a hash of their bytes, about twice as much as a dictionary holds.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for quality, half, text in zip(batch.quality, batch.half, batch.text):
+                raw = text.encode()
+                pieces = [raw[k : k + PIECE] for k in range(0, len(raw), PIECE)]
+                yield pd.DataFrame({"quality": quality, "half": half, "piece": pieces})
+
+    pieces = texts.mapInPandas(cut, "quality int, half int, piece binary").distinct()
+    pieces = pieces.withColumn("digest", F.xxhash64("piece"))
+    sizes = pieces.groupBy("quality", "half").agg(F.sum(F.length("piece")).alias("size"))
+    part = F.pmod("digest", F.lit(1 << 20)) / (1 << 20)
+    chosen = pieces.join(F.broadcast(sizes), ["quality", "half"]).filter(part * F.col("size") < 2 * DICTIONARY_BYTES)
+    out = {(label, half): [] for label in (0, 1) for half in (0, 1)}
+    for row in chosen.collect():
+        out[row["quality"], row["half"]].append((row["digest"], bytes(row["piece"])))
     return out
 
 
-def learn_quality(texts: dict[int, list[str]], shares: dict[int, float]) -> QualityModel:
-    """Model from good (1) and bad (0) texts; ``shares`` are the labels' true shares.
+def _dictionary(pieces: list[tuple[int, bytes]]) -> bytes:
+    """Contents of a dictionary: the pieces in order of their hashes, as much as fits."""
+    return b"".join(piece for _, piece in sorted(set(pieces)))[:DICTIONARY_BYTES]
+
+
+def learn_quality(texts: DataFrame, shares: dict[int, float]) -> QualityModel:
+    """Model from texts (quality: 1 good, 0 bad; half: 0 or 1; text); ``shares`` are the labels' true shares.
 
     For calibration each half of the texts is measured against dictionaries of the other.
+    Texts are cut and measured on the executors, so they may be of any length.
     """
-    x, y = [], []
-    for own, other in ((0, 1), (1, 0)):
-        content = _contents({label: held[other::2] for label, held in texts.items()})
-        for label, held in texts.items():
-            x.append(_excess(held[own::2], content[1], content[0]))
-            y.append(np.full(len(x[-1]), float(label)))
-    x, y = np.concatenate(x), np.concatenate(y)
-    weight = np.where(y == 1, shares[1] / len(texts[1]), shares[0] / len(texts[0])) * len(y)
+    pieces = _contents(texts)
+    others = {half: [_dictionary(pieces[label, 1 - half]) for label in (1, 0)] for half in (0, 1)}
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (quality, half), held in batch.groupby(["quality", "half"]).text:
+                yield pd.DataFrame({"quality": quality, "excess": _excess(held.tolist(), *others[half])})
+
+    rows = sorted((r["quality"], r["excess"]) for r in texts.mapInPandas(measure, "quality int, excess double").collect())
+    y, x = np.array(rows, float).T
+    weight = np.where(y == 1, shares[1] / max(1, (y == 1).sum()), shares[0] / max(1, (y == 0).sum())) * len(y)
     intercept, slope = _calibrate(x, y, weight)
-    content = _contents(texts)
-    return QualityModel(content[1], content[0], intercept, slope)
+    good, bad = (_dictionary(pieces[label, 0] + pieces[label, 1]) for label in (1, 0))
+    return QualityModel(good, bad, intercept, slope)
 
 
 def fit_quality(
@@ -108,17 +135,22 @@ def fit_quality(
     Other label values are ignored.  With one label or none the score is that label's, or
     one half.
     """
-    labels = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
+    checkpoint_root(docs.sparkSession)
+    labels = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     first = lambda label: labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
     sample = F.broadcast(first(0).unionByName(first(1)))  # at most twice rows_per_label
-    texts = {0: [], 1: []}
-    for row in docs.select("doc_id", "text").join(sample, "doc_id").filter(f"length(text) BETWEEN 1 AND {max_chars}").collect():
-        texts[row["quality"]].append(row["text"])
-    if not texts[0] or not texts[1]:
-        return QualityModel(b"", b"", 3.0 * (bool(texts[1]) - bool(texts[0])), 0.0)
-    texts = {label: sorted(held, key=lambda t: hashlib.md5(t.encode()).digest()) for label, held in texts.items()}
-    return learn_quality(texts, {label: n / sum(counts.values()) for label, n in counts.items()})
+    texts = docs.select("doc_id", F.col("text").cast("string")).filter(f"length(text) BETWEEN 1 AND {max_chars}")
+    texts = texts.join(sample, "doc_id").select("quality", F.xxhash64("text").alias("digest"), "text").checkpoint()
+    digests = {0: [], 1: []}
+    for row in texts.select("quality", "digest").distinct().collect():
+        digests[row["quality"]].append(row["digest"])
+    if not digests[0] or not digests[1]:
+        return QualityModel(b"", b"", 3.0 * (bool(digests[1]) - bool(digests[0])), 0.0)
+    # Equal texts are in one half, so that none is measured against itself.
+    bad, good = (sorted(digests[label])[len(digests[label]) // 2] for label in (0, 1))
+    half = F.col("digest") >= F.when(F.col("quality") == 1, good).otherwise(bad)
+    return learn_quality(texts.withColumn("half", half.cast("int")), {label: n / sum(counts.values()) for label, n in counts.items()})
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality_score") -> DataFrame:
