@@ -62,3 +62,10 @@ def test_documents_with_odd_rows(spark, monkeypatch, block_words):
 
 def test_words_keep_digits_and_letters_of_all_scripts():
     assert words_of("It's 3É_x\x7fÉ") == ["it".encode(), b"s", "3É".encode(), b"x", "É".encode()]
+
+
+def test_copies_of_an_item_spread_over_blocks(spark):
+    text = " ".join(f"w{i}" for i in range(5000))
+    items = spark.createDataFrame([(f"copy {i}", text) for i in range(200)], "item_id string, text string")
+    sizes = [sum(len(words) for _, words in block) for block in decontaminate._item_blocks(items, 10)]
+    assert sum(sizes) == 200 * 5000 and max(sizes) <= decontaminate.BLOCK_WORDS

@@ -157,7 +157,7 @@ def _item_blocks(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str,
     total = pieces.agg(F.sum("n")).collect()[0][0] or 0
     blocks = 1 if total <= BLOCK_WORDS else -(-2 * total // BLOCK_WORDS)
     for block in range(blocks):
-        rows = pieces.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
+        rows = pieces.filter(F.pmod(F.xxhash64("item_id", "start", "words"), F.lit(blocks)) == block).collect()
         yield [(r["item_id"], bytes(r["words"]).split(b" ")) for r in rows]
 
 
