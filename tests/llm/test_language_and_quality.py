@@ -81,3 +81,23 @@ def _scores_apart(spark, rows):
 
 def test_quality_that_shows_late_in_the_texts(spark):
     assert _scores_apart(spark, _ending_apart(600, 300))
+
+
+def test_quality_from_long_texts_only(spark):
+    assert _scores_apart(spark, _ending_apart(60, 3000))
+
+
+def test_quality_when_many_labelled_texts_are_empty(spark):
+    rows = _ending_apart(60, 20)
+    empty = [(i, "", i % 2) for i in range(100, 3100)]
+    labelled = spark.createDataFrame(rows + empty, "doc_id long, text string, quality int")
+    docs, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "quality")
+    model = fit_quality(docs, labels, rows_per_label=10)
+    good, bad = (model.score([text for _, text, quality in rows if quality == label]) for label in (1, 0))
+    assert good.min() > bad.max()
+
+
+def test_languages_of_long_and_empty_texts(spark):
+    rows = [(1, ENGLISH * 300, "en"), (2, GERMAN, "de"), *[(i, " 12 ", "de") for i in range(3, 40)]]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows_per_language=1)
+    assert set(model.shares(ENGLISH)) == {"en"} and set(model.shares(GERMAN)) == {"de"}

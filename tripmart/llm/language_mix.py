@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import checkpoint_root
+
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 _LETTER = re.compile(r"[^\W\d_]")
@@ -70,13 +72,15 @@ class LanguageModel:
         return {self.languages[i]: float(p) for i, p in zip(order[:best], part)}
 
 
-def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
     """Learn trigram distributions from rows (doc_id, text, lang); rows lacking any are ignored.
 
     At most ``rows_per_language`` texts of each language are used, chosen by a hash of the
-    id, none above ``max_chars``; counting happens on the executors.
+    id among those with letters; counting happens on the executors.
     """
-    named = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    checkpoint_root(docs.sparkSession)
+    docs = docs.withColumn("text", F.col("text").cast("string")).filter(r"text RLIKE '\\p{L}'")
+    named = docs.filter("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang").checkpoint()
     languages = [r["lang"] for r in named.select("lang").distinct().collect()]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +100,7 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 1000, max_chars: int
     ]
     # A bounded number of ids for each language.
     sample = F.broadcast(reduce(DataFrame.unionByName, samples))
-    texts = docs.select("doc_id", "text").filter(f"length(text) BETWEEN 1 AND {max_chars}").join(sample, "doc_id")
+    texts = docs.select("doc_id", "text").join(sample, "doc_id")
     table = (
         texts.select("lang", "text")
         .mapInPandas(count, "lang string, gram int, n long")

@@ -125,23 +125,22 @@ def learn_quality(texts: DataFrame, shares: dict[int, float]) -> QualityModel:
     return QualityModel(good, bad, intercept, slope)
 
 
-def fit_quality(
-    docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, max_chars: int = 20_000
-) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     The model needs few texts: at most ``rows_per_label`` of each label are used, chosen by a
-    hash of the id, none above ``max_chars``, weighted back to the labels' true shares.
+    hash of the id among those that are not empty, weighted back to the labels' true shares.
     Other label values are ignored.  With one label or none the score is that label's, or
     one half.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", F.col("text").cast("string")).filter("text <> ''")
     labels = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    first = lambda label: labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
+    usable = labels.join(docs.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    first = lambda label: usable.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
     sample = F.broadcast(first(0).unionByName(first(1)))  # at most twice rows_per_label
-    texts = docs.select("doc_id", F.col("text").cast("string")).filter(f"length(text) BETWEEN 1 AND {max_chars}")
-    texts = texts.join(sample, "doc_id").select("quality", F.xxhash64("text").alias("digest"), "text").checkpoint()
+    texts = docs.join(sample, "doc_id").select("quality", F.xxhash64("text").alias("digest"), "text").checkpoint()
     digests = {0: [], 1: []}
     for row in texts.select("quality", "digest").distinct().collect():
         digests[row["quality"]].append(row["digest"])
