@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.byte_repeats import remove_repeated_bytes
 from tripmart.llm.decontaminate import find_passages
+from tripmart.llm.fill_middle import fill_in_middle, original_text
 from tripmart.llm.language_mix import fit_languages, identify_languages
 from tripmart.llm.line_runs import remove_repeated_lines
 from tripmart.llm.lm_scoring import score_texts
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import QualityModel, fit_quality, score_quality
+from tripmart.llm.sharding import even_tree, number_in_groups, shard_of, with_own_region
 from tripmart.llm.simhash import near_duplicate_groups
 from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.vector_pairs import near_duplicate_vectors
@@ -106,3 +108,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def documents_with_middle_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and checksums of both directions."""
+    done = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    restored = original_text(F.col("output"), F.col("form"))
+    return done.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document among eight, its place there, and its shard among nine."""
+    tree = even_tree(8)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        shard_of(F.col("doc_id"), tree).alias("shard"),
+        shard_of(F.col("doc_id"), with_own_region(tree)).alias("grown_shard"),
+    )
+    return number_in_groups(rows, "shard", "slot")
