@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.schemas import ROUTE_TYPES
+from tripmart.schemas import JUNK_TOKENS, ROUTE_TYPES
 
 
 def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -152,3 +152,21 @@ def trips_missing_facts(dim_trip: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy("trip_uuid")
         .agg(F.count(F.lit(1)).alias("trip_rows"))
     )
+
+
+def majority_attributes(rows: DataFrame) -> DataFrame:
+    """Per trip, the (route_schedule_uuid, route_type) that most of its valid pairs agree on.
+
+    A pair is valid when its route type is in the domain and its schedule is neither NULL nor a
+    missing-value token.  Repeated rows count, and trips without an absolute majority are left out.
+    """
+    pair = F.struct("route_schedule_uuid", "route_type")
+    valid = rows.filter(F.col("route_type").isin(ROUTE_TYPES) & ~F.col("route_schedule_uuid").isin(JUNK_TOKENS))
+    return (
+        valid.groupBy("trip_uuid", pair.alias("pair"))
+        .count()
+        .groupBy("trip_uuid")
+        .agg(F.max(F.struct("count", "pair")).alias("most"), F.sum("count").alias("valid"))
+        .filter("2 * most.count > valid")
+        .select("trip_uuid", "most.pair.*")
+    )

@@ -97,22 +97,26 @@ def build_dim_location(clean: DataFrame, stored: DataFrame, file: str | None = N
     )
 
 
-def fill_location_states(locations: DataFrame, clean: DataFrame) -> DataFrame:
-    """Stored locations with NULL states filled from the labels of cleaned rows.
+def center_states(clean: DataFrame) -> DataFrame:
+    """(location_id, state): the non-empty state that a center's labels give most often.
 
-    A center gets the non-empty state its labels give most often, the smallest on a tie.
+    The smallest wins a tie; a center whose labels give none is left out.
     """
-    votes = (
+    return (
         location_pairs(clean)
         .select("location_id", label_state("location_label").alias("state"))
         .filter("state != ''")
         .groupBy("location_id", "state")
         .count()
         .groupBy("location_id")
-        .agg(F.min(F.struct(-F.col("count"), "state"))["state"].alias("given"))
+        .agg(F.min(F.struct(-F.col("count"), "state"))["state"].alias("state"))
     )
-    return locations.join(votes, "location_id", "left").select(
-        "location_id", "location_name", F.coalesce("location_state", "given").alias("location_state")
+
+
+def fill_location_states(locations: DataFrame, clean: DataFrame) -> DataFrame:
+    """Stored locations with NULL states filled from the labels of cleaned rows."""
+    return locations.join(center_states(clean), "location_id", "left").select(
+        "location_id", "location_name", F.coalesce("location_state", "state").alias("location_state")
     )
 
 

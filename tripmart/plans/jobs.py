@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, feed, journeys, models, network, quality, reports, sketches, star
+from tripmart.operators import cleaning, feed, journeys, models, network, quality, reports, routes, sketches, star
 from tripmart.functions.keys import cutoff_key, time_key
 from tripmart.plans.loading import empty_star_tables, prepare_load
-from tripmart.schemas import PRIMARY_KEYS, STAR_TABLES
+from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES
 from tripmart.session import checkpoint_root
 from tripmart.sources.tables import raw_trips, read_table, trip_export, trip_feed
 
@@ -511,3 +511,24 @@ def rekey_stored_time_ids(spark: SparkSession, folder: str) -> DataFrame:
 def rekey_stored_cutoff_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored cutoff id with the content-hash key of its cutoff triple."""
     return _stored(spark, folder, "dim_cutoff").select("cutoff_id", cutoff_key().alias("new_cutoff_id"))
+
+
+# --- Routes -----------------------------------------------------------------------------
+
+
+def restore_leg_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leg of the export with its true creation, start and end time."""
+    return routes.restore_leg_times(_clean_with_forms(spark, folder))
+
+
+def journey_delay_by_state_lane(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay of whole journeys per first and final state, over the export and the landed files."""
+    raw = trip_export(spark, folder).unionByName(trip_feed(spark, folder).select(*RAW_COLUMNS))
+    return routes.journey_delay_by_state_lane(cleaning.clean_trips_with_forms(raw, run_date(spark)))
+
+
+def top_state_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred routes over several legs that most trips take, as the states they pass."""
+    checkpoint_root(spark)
+    clean = _clean_with_forms(spark, folder)
+    return routes.top_state_routes(routes.restore_leg_times(clean), star.center_states(clean))

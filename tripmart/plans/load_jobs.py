@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import reports
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.star import fill_location_states
+from tripmart.plans import corrections, migration
 from tripmart.plans.jobs import run_date
 from tripmart.plans.loading import LoadInterrupted, run_daily_load
 from tripmart.plans.warehouse import Warehouse
@@ -134,6 +135,20 @@ def backfill_location_states(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dim_location")
 
 
+def migrate_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of a copy of the warehouse after its time and cutoff ids became content keys."""
+    wh = seeded_warehouse(spark, folder, "migrate")
+    migration.migrate_keys(wh, scratch_path(spark, "migrate-staging"))
+    return wh.read("fact_trip_metrics")
+
+
+def reload_corrected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of trips that the daily load set aside, loaded after correction by majority."""
+    wh = seeded_warehouse(spark, folder, "corrected")
+    run_daily_load(spark, trip_export(spark, folder), wh, run_date(spark))
+    return corrections.reload_corrected_trips(wh, run_date(spark))
+
+
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     """Rows and trips set aside per run date and reason."""
     return quarantine.groupBy(F.col("run_date").cast("date").alias("run_date"), "reason").agg(

@@ -184,10 +184,10 @@ def mark_complete(spark: SparkSession, staging: str) -> None:
     spark.range(1).write.mode("overwrite").parquet(f"{staging}/_complete.parquet")
 
 
-def input_name(raw: DataFrame) -> str:
-    """A name for a batch that stays the same when its files are loaded again."""
-    files = sorted(raw.inputFiles())
-    return hashlib.md5("\n".join(files or [str(raw.semanticHash())]).encode()).hexdigest()
+def content_name(rows: DataFrame) -> str:
+    """A name that depends on the rows alone, in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return hashlib.md5(repr(tuple(rows.agg(F.count(F.lit(1)), *sums).collect()[0])).encode()).hexdigest()
 
 
 def read_staged(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
@@ -207,6 +207,7 @@ def run_daily_load(
     staging: str | None = None,
     create: bool = True,
     file: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load one raw batch into ``warehouse`` insert-only; returns (table_name, rows_inserted).
 
@@ -218,6 +219,10 @@ def run_daily_load(
 
     ``file`` names a column of ``raw`` that ranks the landed files in it.
 
+    Rows set aside are kept per load.  ``load_id`` names the load, and its retry must use the
+    same name; without one, the set-aside rows name it themselves, so a repeated load that
+    sets aside the very same rows on the same run date adds none.
+
     ``stop_after`` names a table after whose append the run raises ``LoadInterrupted``;
     it exists to exercise recovery, which is simply running the load again.
     """
@@ -237,9 +242,9 @@ def run_daily_load(
         violations = check_new_rows(fixed, stored).limit(20).collect()
         if violations:
             raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
-        warehouse.write_quarantine(
-            quarantined.withColumn("run_date", F.lit(str(run_date))).withColumn("batch", F.lit(input_name(raw)))
-        )
+        set_aside = quarantined.checkpoint()
+        batch = load_id or content_name(set_aside)
+        warehouse.write_quarantine(set_aside.select("*", F.lit(str(run_date)).alias("run_date"), F.lit(batch).alias("batch")))
         if staging is not None:
             mark_complete(spark, staging)
     new = {row["table_name"]: row["rows_inserted"] for row in load_summary(fixed).collect()}

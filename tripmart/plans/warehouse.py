@@ -25,6 +25,8 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType(), True),
     ]
 )
+RELEASED = "quarantine_released"
+RELEASED_SCHEMA = T.StructType([QUARANTINE_SCHEMA[c] for c in ("trip_uuid", "reason", "run_date", "batch")])
 
 
 class Warehouse:
@@ -73,7 +75,7 @@ class Warehouse:
         finished.write.mode("overwrite").parquet(self.path(name))
 
     def write_quarantine(self, rows: DataFrame) -> None:
-        """Store set-aside rows; loading a batch again on its run date replaces that batch's rows."""
+        """Store the rows that a load (``run_date``, ``batch``) set aside; its retry replaces them."""
         (
             conform(rows, QUARANTINE_SCHEMA)
             .write.mode("overwrite")
@@ -83,7 +85,16 @@ class Warehouse:
         )
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path(QUARANTINE))
+        """Rows still set aside: those of released trips are kept in the table but left out."""
+        rows = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path(QUARANTINE))
+        if not self.exists(RELEASED):
+            return rows
+        released = self.spark.read.schema(RELEASED_SCHEMA).parquet(self.path(RELEASED))
+        return rows.join(released, released.columns, "left_anti").select(*QUARANTINE_SCHEMA.names)
+
+    def release(self, rows: DataFrame) -> None:
+        """Note that set-aside rows were loaded after all: whole trips of a load and reason."""
+        rows.select(*RELEASED_SCHEMA.names).distinct().write.mode("append").parquet(self.path(RELEASED))
 
     @classmethod
     def seeded(cls, spark: SparkSession, source_folder: str, root: str) -> "Warehouse":
