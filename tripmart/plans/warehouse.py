@@ -16,6 +16,7 @@ from tripmart.schemas import RAW_SCHEMA, STAR_TABLES
 from tripmart.sources.tables import conform, table_path
 
 QUARANTINE = "quarantine"
+UNREADABLE = "quarantine_unreadable"
 # Complete raw rows, so that they can be corrected and loaded again.
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -76,12 +77,18 @@ class Warehouse:
 
     def write_quarantine(self, rows: DataFrame) -> None:
         """Store the rows that a load (``run_date``, ``batch``) set aside; its retry replaces them."""
+        self._write_set_aside(QUARANTINE, conform(rows, QUARANTINE_SCHEMA))
+
+    def write_unreadable(self, records: DataFrame) -> None:
+        """Store records that have no typed form, as text, in the same way."""
+        self._write_set_aside(UNREADABLE, records)
+
+    def _write_set_aside(self, name: str, rows: DataFrame) -> None:
         (
-            conform(rows, QUARANTINE_SCHEMA)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date", "batch")
-            .parquet(self.path(QUARANTINE))
+            .parquet(self.path(name))
         )
 
     def read_quarantine(self) -> DataFrame:

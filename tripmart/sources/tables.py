@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import FEED_SCHEMA, RAW_SCHEMA, STAR_TABLES
+from tripmart.sources.csv_exports import read_csv_records, readable_rows
 
 
 def table_path(folder: str, name: str) -> str:
@@ -67,14 +68,12 @@ def spread(df: DataFrame) -> DataFrame:
 def read_trip_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw trip export with the 22 declared load columns, times still text.
 
-    ``fmt`` is ``parquet`` or ``csv``.  CSV files are read as text with a header
-    and cast by name (integers through decimal); no value is trimmed or parsed.
+    ``fmt`` is ``parquet`` or ``csv``.  Of CSV files only the readable records are returned;
+    ``tripmart.plans.csv_load`` loads such files and keeps the others.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return spread(conform(df, RAW_SCHEMA))
+        return spread(readable_rows(read_csv_records(spark, path)))
+    return spread(conform(spark.read.format(fmt).load(path), RAW_SCHEMA))
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
