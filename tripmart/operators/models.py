@@ -1,25 +1,28 @@
 """Learned corrections of the routing estimate and anomaly scores for landed delays.
 
-Both train and score with distributed Spark plans: the correction model is a set
-of shrunken time ratios learned by grouped aggregates over the stored fact, and
-the anomaly baseline is a grouped aggregate per lane.
+Both train and score with distributed Spark plans: the correction model is a linear
+regression over the stored fact, and the anomaly baseline is a grouped aggregate per lane.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-NUMERIC_FEATURES = ["osrm_time", "segment_osrm_time", "segment_osrm_distance", "actual_distance"]
+NUMERIC_FEATURES = ["segment_pace", "pace", "segment_size"]
 CATEGORY_FEATURES = ["route_type", "source_state", "destination_state"]
 
 
 def eta_features(fact_like: DataFrame, trip_attrs: DataFrame, locations: DataFrame) -> DataFrame:
-    """Fact-shaped rows with their route type and endpoint states attached.
+    """Fact-shaped rows with the inputs of the travel-time model.
 
-    ``trip_attrs`` holds (trip_uuid, route_type); a trip with several rows takes the
-    smallest route type so that joins never multiply fact rows.
+    Numbers do not depend on how far a journey has come: kilometres a minute of the segment and
+    of the way so far, and the size of the segment.  ``trip_attrs`` holds (trip_uuid,
+    route_type); a trip with several rows takes the smallest route type so that joins never
+    multiply fact rows.
     """
     route = trip_attrs.groupBy("trip_uuid").agg(F.min("route_type").alias("route_type"))
     loc = locations.groupBy("location_id").agg(F.min("location_state").alias("state"))
@@ -32,62 +35,37 @@ def eta_features(fact_like: DataFrame, trip_attrs: DataFrame, locations: DataFra
         .join(src, "source_location_id", "left")
         .join(dst, "destination_location_id", "left")
     )
-    # Category values are prefixed so that an empty state is still a usable label.
+    segment, so_far = (F.greatest(F.coalesce(F.col(c), F.lit(1)), F.lit(1)) for c in ("segment_osrm_time", "osrm_time"))
+    numbers = {
+        "segment_pace": F.col("segment_osrm_distance") / segment,
+        "pace": F.col("actual_distance") / so_far,
+        "segment_size": F.ln(segment),
+    }
     return rows.withColumns(
         {
-            **{f"__{c}": F.col(c).cast("double") for c in NUMERIC_FEATURES},
-            **{
-                c: F.concat(F.lit("v:"), F.coalesce(F.col(c), F.lit("(unknown)")))
-                for c in CATEGORY_FEATURES
-            },
+            **{name: F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in numbers.items()},
+            # Category values are prefixed so that an empty state is still a usable label.
+            **{c: F.concat(F.lit("v:"), F.coalesce(F.col(c), F.lit("(unknown)"))) for c in CATEGORY_FEATURES},
         }
     )
 
 
-def fit_ratio_model(train: DataFrame, prior_minutes: float = 300.0) -> DataFrame:
-    """Learn actual/estimate time ratios per group, shrunk toward the parent group.
+def fit_time_ratio(train: DataFrame, penalty: float = 0.1) -> PipelineModel:
+    """Regression of actual over estimated time on the inputs of ``eta_features``.
 
-    Groups nest from all rows, to route type, to route type and source state, to route
-    type and both states.  A group's ratio is (sum actual + m * parent ratio) /
-    (sum estimate + m) with m = ``prior_minutes``, so sparse groups lean on their parent.
-    Returns the three levels of ratios and the overall ratio (a scalar subquery).  Every
-    level is a grouped aggregate with map-side combining.
+    Rows weigh as much as their estimate is long, since minutes count, not shares.  Values that
+    training never saw get a category of their own.
     """
-    rows = train.select(*CATEGORY_FEATURES, F.col("actual_time").cast("double").alias("a"),
-                        F.col("osrm_time").cast("double").alias("o")).filter("o > 0")
-    m = F.lit(prior_minutes)
-    r0 = rows.agg(F.sum("a") / F.sum("o")).scalar()
-    level1 = (
-        rows.groupBy("route_type")
-        .agg(F.sum("a").alias("a1"), F.sum("o").alias("o1"))
-        .select("route_type", ((F.col("a1") + m * r0) / (F.col("o1") + m)).alias("r1"))
-    )
-    level2 = (
-        rows.groupBy("route_type", "source_state")
-        .agg(F.sum("a").alias("a2"), F.sum("o").alias("o2"))
-        .join(level1, "route_type")
-        .select("route_type", "source_state", "r1",
-                ((F.col("a2") + m * F.col("r1")) / (F.col("o2") + m)).alias("r2"))
-    )
-    level3 = (
-        rows.groupBy(*CATEGORY_FEATURES)
-        .agg(F.sum("a").alias("a3"), F.sum("o").alias("o3"))
-        .join(level2, ["route_type", "source_state"])
-        .select(*CATEGORY_FEATURES, ((F.col("a3") + m * F.col("r2")) / (F.col("o3") + m)).alias("ratio"))
-    )
-    return level1, level2, level3, r0
-
-
-def apply_ratio_model(rows: DataFrame, model) -> DataFrame:
-    """Predicted actual time = estimate x the finest learned ratio available for the row."""
-    level1, level2, level3, r0 = model
-    joined = (
-        rows.join(level3, CATEGORY_FEATURES, "left")
-        .join(level2.select("route_type", "source_state", "r2"), ["route_type", "source_state"], "left")
-        .join(level1, "route_type", "left")
-    )
-    ratio = F.coalesce(F.col("ratio"), F.col("r2"), F.col("r1"), r0)
-    return joined.withColumn("prediction", F.col("osrm_time").cast("double") * ratio)
+    codes, flags = [f"{c}_code" for c in CATEGORY_FEATURES], [f"{c}_flags" for c in CATEGORY_FEATURES]
+    stages = [
+        StringIndexer(inputCols=CATEGORY_FEATURES, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, *flags], outputCol="inputs"),
+        LinearRegression(featuresCol="inputs", labelCol="ratio", weightCol="weight", predictionCol="predicted_ratio", regParam=penalty),
+    ]
+    estimate = F.col("osrm_time").cast("double")
+    rows = train.filter("osrm_time > 0").withColumns({"ratio": F.col("actual_time") / estimate, "weight": estimate})
+    return Pipeline(stages=stages).fit(rows)
 
 
 def eta_correction(
@@ -97,7 +75,7 @@ def eta_correction(
     new_fact: DataFrame,
     new_trip_attrs: DataFrame,
 ) -> DataFrame:
-    """Predict actual trip time for new fact rows from ratios learned on the stored fact.
+    """Predict actual trip time for new fact rows from what the stored fact teaches.
 
     Training uses stored rows with actual and estimated time, never the measures that
     reveal the answer (actual_time, segment_actual_time, start_scan_to_end_scan) as
@@ -109,10 +87,9 @@ def eta_correction(
         .dropDuplicates()
         .join(new_fact.select("trip_uuid"), "trip_uuid", "left_anti")
     )
-    train = eta_features(train_rows, stored_trip.select("trip_uuid", "route_type"), locations)
-    model = fit_ratio_model(train)
-    scored = apply_ratio_model(eta_features(new_fact, new_trip_attrs, locations), model)
-    return scored.select("trip_uuid", F.col("prediction").alias("predicted_actual_time"))
+    model = fit_time_ratio(eta_features(train_rows, stored_trip.select("trip_uuid", "route_type"), locations))
+    scored = model.transform(eta_features(new_fact, new_trip_attrs, locations))
+    return scored.select("trip_uuid", (F.col("osrm_time") * F.col("predicted_ratio")).alias("predicted_actual_time"))
 
 
 def delay_anomaly_scores(
