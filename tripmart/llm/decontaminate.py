@@ -9,11 +9,12 @@ cover and name the items.  Words are compared in lower case without punctuation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,6 +162,44 @@ def _item_blocks(benchmark: DataFrame, window: int) -> Iterator[list[tuple[str,
         yield [(r["item_id"], bytes(r["words"]).split(b" ")) for r in rows]
 
 
+def _searcher(items: Broadcast, window: int, cut: bool) -> Callable:
+    """A function over texts, spans and items found so far; it adds what these items have."""
+
+    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        index = PassageIndex(items.value, window)
+        for texts, old_spans, old_items in batches:
+            found = []
+            for text, spans, held in zip(texts, old_spans, old_items):
+                words = words_of(text)
+                new, names = index.search(words)
+                if spans is not None:
+                    new = merge_spans(new + [(s["first"], s["last"]) for s in spans])
+                names = sorted({n for n in names if n is not None} | set(() if held is None else held))
+                new = [{"first": a, "last": b} for a, b in new]
+                found.append((len(words), new, names, _without(text, new) if cut else None))
+            yield pd.DataFrame(found, columns=[*HIT_COLUMNS, "text"])
+
+    return search
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, cut: bool) -> DataFrame:
+    """``docs`` plus a struct column ``hits__``; its text is without the passages if ``cut``."""
+    checkpoint_root(docs.sparkSession)
+    fields = ", ".join(f"{name} {kind}" for name, kind in HIT_COLUMNS.items())
+    rows = docs.select(F.struct("*").alias("doc"), *[F.lit(None).cast(kind).alias(name) for name, kind in HIT_COLUMNS.items()])
+    first = True
+    for items in _item_blocks(benchmark, window):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+        if not first:
+            rows = rows.checkpoint()
+        first = False
+        # Called deterministic, it would run again for each filter on its results.
+        search = F.pandas_udf(_searcher(shared, window, cut), f"{fields}, text string").asNondeterministic()
+        found = search(F.col("doc.text").cast("string"), "hit_spans", "hit_items")
+        rows = rows.select("doc", found.alias("hits__")).select("doc", "hits__", *[f"hits__.{name}" for name in HIT_COLUMNS])
+    return rows.select("doc.*", "hits__")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` plus n_words, hit_spans (word positions) and hit_items (sorted ids).
 
@@ -168,36 +207,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     item without words none.  Columns of those names are replaced; repeated rows and NULL
     ids are rows like any other, NULL texts have no words; items with a NULL id mark words
     but are not named.  The benchmark is read in blocks of bounded size, each one pass over
-    the documents, so it may be of any size.
+    the documents, so it may be of any size, as may the texts.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.drop(*HIT_COLUMNS)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    schema += "".join(f", {name} {kind}" for name, kind in HIT_COLUMNS.items())
-    found = docs.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in HIT_COLUMNS.items()])
-    first = True
-    for items in _item_blocks(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index = PassageIndex(shared.value, window)
-            for batch in batches:
-                n_words, all_spans, all_items = [], [], []
-                for text, spans, items in zip(batch.text, batch.hit_spans, batch.hit_items):
-                    words = words_of(text)
-                    new, names = index.search(words)
-                    if spans is not None:
-                        new = merge_spans(new + [(s["first"], s["last"]) for s in spans])
-                    n_words.append(len(words))
-                    all_spans.append([{"first": a, "last": b} for a, b in new])
-                    all_items.append(sorted({n for n in names if n is not None} | set(() if items is None else items)))
-                yield batch.assign(n_words=n_words, hit_spans=all_spans, hit_items=all_items)
-
-        if not first:
-            found = found.checkpoint()
-        found = found.mapInPandas(search, schema)
-        first = False
-    return found
+    return _search(docs, benchmark, window, cut=False).select("*", *[f"hits__.{name}" for name in HIT_COLUMNS]).drop("hits__")
 
 
 def _without(text: str | None, spans: list[dict]) -> str | None:
@@ -224,14 +237,8 @@ def remove_passages(
     Rows without a passage are unchanged.
     """
 
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, s) for t, s in zip(text, spans)], dtype=object)
-
-    covered = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return (
-        find_passages(docs, benchmark, window)
-        .filter(covered <= F.col("n_words") * max_coverage)
-        .withColumn("text", cut("text", "hit_spans"))
-        .select(*docs.columns)
+    covered = F.aggregate("hits__.hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    found = _search(docs, benchmark, window, cut=True)
+    return found.filter(covered <= F.col("hits__.n_words") * max_coverage).select(
+        *[F.col("hits__.text").alias(c) if c == "text" else F.col(c) for c in docs.columns]
     )

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.ids import known_id
 from tripmart.session import checkpoint_root
 
 #: A document: rows equal in id and text are one.
@@ -57,7 +58,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
                 rows[name] = np.concatenate(column)
             yield rows
 
-    texts = docs.select(F.col("doc_id").cast("long"), _digest(), F.col("text").cast("string")).filter("text IS NOT NULL")
+    texts = docs.select(known_id(), _digest(), F.col("text").cast("string")).filter("text IS NOT NULL")
     return texts.mapInPandas(split, "doc_id long, digest long, line long, id long, ahead long, behind long")
 
 
@@ -127,7 +128,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     named = docs.drop("n_lines", "n_removed", "n_runs").withColumn("digest__", _digest())
     joined = named.join(
         cuts.select(F.col("doc_id").alias("cut_id__"), F.col("digest").alias("cut_digest__"), F.col("cuts").alias("cuts__")),
-        F.col("doc_id").cast("long").eqNullSafe(F.col("cut_id__")) & (F.col("digest__") == F.col("cut_digest__")),
+        (known_id() == F.col("cut_id__")) & (F.col("digest__") == F.col("cut_digest__")),
         "left",
     )
 
@@ -150,6 +151,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed", "n_runs"])
 
     columns = [F.col(f"cut__.{c}") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed", "n_runs")]
-    return joined.withColumn("cut__", cut(F.col("text").cast("string"), F.col("cuts__"))).select(
+    # Called deterministic, it would run again for each filter on its results.
+    return joined.withColumn("cut__", cut.asNondeterministic()(F.col("text").cast("string"), F.col("cuts__"))).select(
         *columns, "cut__.n_lines", "cut__.n_removed", "cut__.n_runs"
     )

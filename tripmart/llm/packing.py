@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.ids import NO_ID, known_id
 from tripmart.llm.tokens import text_encoder
 from tripmart.session import checkpoint_root
 
@@ -29,7 +30,8 @@ def token_pieces(
 ) -> DataFrame:
     """Pieces of at most ``sequence_length`` ids per row of ``docs`` (doc_id, text).
 
-    A NULL or empty text is the end id alone; repeated rows give repeated pieces.
+    A NULL or empty text is the end id alone; repeated rows give repeated pieces.  A NULL
+    doc_id is ``NO_ID`` here.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,10 +44,10 @@ def token_pieces(
                     part = ids[start : start + sequence_length]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part)))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield out
         encoder.forget()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECE_SCHEMA)
+    return docs.select(known_id(), F.col("text").cast("string")).mapInPandas(cut, PIECE_SCHEMA)
 
 
 class OpenSequences:
@@ -154,4 +156,4 @@ def pack_documents(
     """
     checkpoint_root(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_file, end_id, sequence_length).checkpoint()
-    return pack_pieces(pieces, sequence_length)
+    return pack_pieces(pieces, sequence_length).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.ids import id_column, known_id
 from tripmart.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tripmart.llm.tokens import text_encoder
 
 TASK_BYTES = 32_000_000
 SEGMENT_IDS = 4_000_000
 SEGMENT_SCHEMA = (
-    "task int, segment int, n_ids long, doc_ids binary, no_id binary, lengths binary, block_ids int, "
+    "task int, segment int, n_ids long, doc_ids binary, lengths binary, block_ids int, "
     "blocks array<binary>, checksums array<long>"
 )
 
@@ -34,11 +35,10 @@ def _segment(task: int, number: int, doc_ids: list, texts_ids: list[np.ndarray])
     matrix = np.zeros(blocks * length, np.uint32)
     matrix[: len(ids)] = ids
     matrix = matrix.reshape(blocks, length)
-    missing = np.array([d is None for d in doc_ids])
-    names = np.array([0 if d is None else d for d in doc_ids], "<i8")
+    names = np.array(doc_ids, "<i8")
     lengths = np.fromiter(map(len, texts_ids), "<i8", len(texts_ids))
     return (
-        task, number, len(ids), names.tobytes(), np.packbits(missing).tobytes(), lengths.tobytes(), length,
+        task, number, len(ids), names.tobytes(), lengths.tobytes(), length,
         encode_blocks(matrix), [zlib.crc32(row.astype("<u4").tobytes()) for row in matrix],
     )
 
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Documents are in ascending doc_id order, NULL first; rows repeating a doc_id follow each
     other.  A NULL or empty text is the end id alone.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(known_id(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,8 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         doc_ids, held, count = [], [], 0
         columns = [c.split()[0] for c in SEGMENT_SCHEMA.split(", ")]
         for batch in batches:
-            names = [None if missing else int(d) for d, missing in zip(batch.doc_id, batch.doc_id.isna())]
-            for doc_id, ids in zip(names, encoder.each(batch.text.tolist())):
+            for doc_id, ids in zip(batch.doc_id.tolist(), encoder.each(batch.text.tolist())):
                 doc_ids.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 count += len(ids) + 1
@@ -102,11 +101,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 ids = matrix.reshape(-1).astype("<u4")
                 lengths = np.frombuffer(row.lengths, "<i8")
                 ends = np.cumsum(lengths)
-                names = pd.array(np.frombuffer(row.doc_ids, "<i8"), dtype="Int64")
-                names[np.unpackbits(np.frombuffer(row.no_id, np.uint8), count=len(lengths)).astype(bool)] = pd.NA
                 parts = [ids[a:b] for a, b in zip(ends - lengths, ends)]
                 out = pd.DataFrame({
-                    "task": row.task, "segment": row.segment, "doc_id": names, "within": ends - lengths,
+                    "task": row.task, "segment": row.segment, "doc_id": id_column(np.frombuffer(row.doc_ids, "<i8")), "within": ends - lengths,
                     "n_tokens": lengths, "ids_crc32": [zlib.crc32(p) for p in parts],
                 })
                 yield out.assign(ids=[p.astype(np.int32) for p in parts]) if with_ids else out
