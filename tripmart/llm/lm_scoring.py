@@ -5,10 +5,11 @@ weighted with the discounted chance of that pair, and a failure arc to the root,
 with what the discount set free; the root has an arc for every word and one for words it
 does not know.  A text is scored by one walk from left to right that adds up log weights.
 
-The model grows with the corpus and is never held in one place.  Documents are dealt into
-blocks of bounded size; each block sends its distinct words and pairs, with counts, to
-shards that own ranges of them, and gets back totals for just those.  So each block walks
-its texts over the part of the automaton that they can reach.
+The model grows with the corpus and is never held in one place.  Documents are read once, into
+blocks of bounded size that are stored as numbers of their own words.  Each block sends its
+distinct words and pairs, with counts, to shards that own ranges of them, and gets back
+totals for just those.  So each block walks its texts over the part of the automaton that
+they can reach.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.ids import id_column, known_id
 from tripmart.llm.packed import pack, unpack
 from tripmart.session import checkpoint_root
 
 BLOCK_BYTES = 24_000_000
 END = xxhash.xxh3_64_intdigest(b"")  # words are never empty
 _HALF = np.uint64(32)
+BLOCK = "block long, words binary, tokens binary, sizes binary, ids binary, learn binary"
 SENT = "kind string, shard long, block long, keys binary, counts binary, extra binary"
 
 
@@ -41,6 +44,35 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.fromiter(map(len, rows), np.int64, len(rows))
 
 
+def _store_block(number: int, ids: list[int], texts: list[str], learn: list[bool]) -> pd.DataFrame:
+    """A block's texts as places in the sorted list of its words."""
+    tokens, sizes = _words(texts)
+    words, places = np.unique(tokens, return_inverse=True)
+    packed = (pack(words), pack(places.astype("<u4"), False), pack(sizes), pack(np.array(ids, "<i8")), pack(np.array(learn, np.uint8)))
+    return pd.DataFrame([(number, *packed)], columns=[c.split()[0] for c in BLOCK.split(", ")])
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of about ``BLOCK_BYTES`` of neighbouring texts; a longer text is a block of its own."""
+    least = BLOCK_BYTES
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for row in zip(batch.doc_id.tolist(), batch.text.tolist(), batch.learn.tolist()):
+                held.append(row)
+                size += len(row[1]) + 1
+                if size >= least:
+                    yield _store_block(number, *zip(*held))
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield _store_block(number, *zip(*held))
+
+    return texts.mapInPandas(gather, BLOCK)
+
+
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """A key per token for (word before, word): its low half tells the word before.
 
@@ -64,16 +96,16 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kind", "shard", "block", "keys", "counts", "extra"])
 
 
-def _count_block(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
+def _count_block(block, bits: int) -> pd.DataFrame:
     """Distinct words and pairs of a block, counted over the texts to learn from."""
-    tokens, sizes = _words(rows.text.tolist())
-    learn = np.repeat(rows.learn.to_numpy(bool), sizes)
+    tokens = unpack(block.words, np.uint64)[unpack(block.tokens, "<u4", False)]
+    learn = np.repeat(unpack(block.learn, np.uint8).astype(bool), unpack(block.sizes, "<i8"))
     out = []
     for kind, keys in (("word", tokens), ("pair", _pairs(tokens))):
         order = np.argsort(keys)
         keys, used = keys[order], learn[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        out += _by_shard(kind, int(rows.block.iloc[0]), bits, keys[first], np.add.reduceat(used.astype(np.int64), first))
+        out += _by_shard(kind, block.block, bits, keys[first], np.add.reduceat(used.astype(np.int64), first))
     return _frame(out)
 
 
@@ -147,17 +179,18 @@ class BackoffAutomaton:
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _score_block(texts: pd.DataFrame, sent: pd.DataFrame, corpus: Corpus) -> pd.DataFrame:
-    tokens, sizes = _words(texts.text.tolist())
+def _score_block(block, sent: pd.DataFrame, corpus: Corpus) -> pd.DataFrame:
+    words, sizes = unpack(block.words, np.uint64), unpack(block.sizes, "<i8")
+    tokens = words[unpack(block.tokens, "<u4", False)]
     sent = sent.sort_values("shard")
     totals = {}
     for kind, column, name in (("word", "counts", "word"), ("pair", "counts", "pair"), ("word", "extra", "follow")):
         totals[name] = np.concatenate([unpack(c, "<i8") for c in sent[sent.kind == kind][column]])
-    automaton = BackoffAutomaton(corpus, np.unique(tokens), np.unique(_pairs(tokens)), totals)
+    automaton = BackoffAutomaton(corpus, words, np.unique(_pairs(tokens)), totals)
     starts = np.cumsum(sizes) - sizes
     count, root, path = automaton.walk(tokens)
     return pd.DataFrame({
-        "doc_id": texts.doc_id.astype("Int64"), "held_out": ~texts.learn.to_numpy(bool), "n_tokens": sizes,
+        "doc_id": id_column(unpack(block.ids, "<i8")), "held_out": unpack(block.learn, np.uint8) == 0, "n_tokens": sizes,
         "n_known": np.add.reduceat((count > 0).astype(np.int64), starts), "train_tokens": corpus.tokens,
         "base_score": np.add.reduceat(root, starts), "score": np.add.reduceat(path, starts),
     })
@@ -174,15 +207,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(
-        F.col("doc_id").cast("long"),
+        known_id(),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
     )
     size = texts.agg(F.sum(F.octet_length("text") + 1)).collect()[0][0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     bits = int(blocks - 1).bit_length()
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    counted = texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, bits), SENT)
+    stored = _blocks(texts).checkpoint()
+    counted = stored.mapInPandas(
+        lambda batches: (_count_block(block, bits) for batch in batches for block in batch.itertuples(index=False)), SENT
+    )
     # Pairs are added up; words wait until it is known how many different ones follow them.
     pairs = (
         counted.groupBy("kind", "shard")
@@ -207,6 +242,6 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     once, twice = sums(pairs, "pair_sum")
     corpus = Corpus(*sums(words, "word_sum"), discount=once / (once + 2 * twice) if once and twice else 0.75)
-    return texts.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(
-        lambda rows, totals: _score_block(rows, totals, corpus), SCORES
+    return stored.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(
+        lambda blocks, totals: _score_block(next(blocks.itertuples(index=False)), totals, corpus), SCORES
     )
