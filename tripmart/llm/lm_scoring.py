@@ -45,10 +45,13 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _store_block(number: int, ids: list[int], texts: list[str], learn: list[bool]) -> pd.DataFrame:
-    """A block's texts as places in the sorted list of its words."""
+    """A block's texts as places in the list of its words, the most frequent first."""
     tokens, sizes = _words(texts)
-    words, places = np.unique(tokens, return_inverse=True)
-    packed = (pack(words), pack(places.astype("<u4"), False), pack(sizes), pack(np.array(ids, "<i8")), pack(np.array(learn, np.uint8)))
+    words, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), "<u4")
+    rank[order] = np.arange(len(order))
+    packed = (pack(words[order]), pack(rank[places], False), pack(sizes), pack(np.array(ids, "<i8")), pack(np.array(learn, np.uint8)))
     return pd.DataFrame([(number, *packed)], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
 
@@ -186,7 +189,7 @@ def _score_block(block, sent: pd.DataFrame, corpus: Corpus) -> pd.DataFrame:
     totals = {}
     for kind, column, name in (("word", "counts", "word"), ("pair", "counts", "pair"), ("word", "extra", "follow")):
         totals[name] = np.concatenate([unpack(c, "<i8") for c in sent[sent.kind == kind][column]])
-    automaton = BackoffAutomaton(corpus, words, np.unique(_pairs(tokens)), totals)
+    automaton = BackoffAutomaton(corpus, np.sort(words), np.unique(_pairs(tokens)), totals)
     starts = np.cumsum(sizes) - sizes
     count, root, path = automaton.walk(tokens)
     return pd.DataFrame({
