@@ -5,9 +5,12 @@ Nothing is broadcast by hand: Spark does so below its own size threshold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def role_pairs(fact: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Each fact row twice, once per role: (role, location_id, measures...), from one scan."""
     measures = measures or []
@@ -43,3 +46,15 @@ def with_endpoints(fact: DataFrame, locations: DataFrame, col: str) -> DataFrame
         F.col(col).alias(f"destination_{col}"),
     )
     return fact.join(src, "source_location_id", "inner").join(dst, "destination_location_id", "inner")
+
+
+def with_stored_key(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Rows with the key under which a stored dimension holds their values, NULL if it does not.
+
+    Values are all columns of ``dimension`` after its key, and NULL equals NULL.  Where a
+    table of older random keys holds values twice, the smallest key counts.
+    """
+    key, *values = dimension.columns
+    known = dimension.groupBy(*[F.col(c).alias(f"__{c}") for c in values]).agg(F.min(key).alias(key))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in values])
+    return rows.drop(key).join(known, same, "left").select(*[c for c in rows.columns if c != key], key)

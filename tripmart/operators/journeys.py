@@ -182,14 +182,11 @@ def hub_throughput_anomalies(throughput: DataFrame, days: int = 14) -> DataFrame
     """
     departures = throughput.filter("departures > 0").select("center", "day", "departures")
     last = departures.agg(F.max("day").alias("last"))
-    calendar = (
-        departures.groupBy("center")
-        .agg(F.min("day").alias("first"))
-        .crossJoin(F.broadcast(last))
-        .select("center", F.explode(F.sequence("first", "last")).alias("day"))
-    )
-    # Rows of a center are its calendar days, few however many trips it has.
-    before = Window.partitionBy("center").orderBy("day").rowsBetween(-days, -1)
+    # After so many days without departures the median is 0, and nothing falls below it.
+    until = F.least(F.date_add("day", days), "last")
+    calendar = departures.crossJoin(F.broadcast(last)).select("center", F.explode(F.sequence("day", until)).alias("day")).distinct()
+    # Rows of a center are calendar days, few however many trips it has.
+    before = Window.partitionBy("center").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     daily = calendar.join(departures, ["center", "day"], "left").withColumn(
         "departures", F.coalesce("departures", F.lit(0).cast("bigint"))
     )

@@ -10,14 +10,17 @@ taken from the session setting ``spark.tripmart.runDate``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, feed, journeys, models, network, quality, reports, routes, sketches, star
+from tripmart.operators import cleaning, feed, journeys, models, network, periods, quality, reports, routes, sketches, spellings, star
 from tripmart.functions.keys import cutoff_key, time_key
+from tripmart.functions.labels import label_name, label_state
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, scratch_path
 from tripmart.sources.tables import raw_trips, read_table, trip_export, trip_feed
 
 RUN_DATE_CONF = "spark.tripmart.runDate"
@@ -532,3 +535,23 @@ def top_state_routes(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     clean = _clean_with_forms(spark, folder)
     return routes.top_state_routes(routes.restore_leg_times(clean), star.center_states(clean))
+
+
+# --- Summaries and spellings --------------------------------------------------------------
+
+PERIODS = [(_dt.date(2026, 3, 1), _dt.date(2026, 3, 31)), (_dt.date(2026, 3, 23), _dt.date(2026, 4, 19))]
+
+
+def center_trips_in_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trips and schedules per center in two periods, from stored daily summaries."""
+    path = scratch_path(spark, "center-days")
+    periods.add_to_summaries(spark, path, _clean(spark, folder))
+    return periods.center_trips_in_periods(spark.read.parquet(path), PERIODS)
+
+
+def suggest_location_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of stored and newly seen locations that are probably one center spelled differently."""
+    seen = star.all_locations(_clean(spark, folder)).select(
+        label_name("location_label").alias("location_name"), label_state("location_label").alias("location_state")
+    )
+    return spellings.similar_names(_stored(spark, folder, "dim_location").drop("location_id").unionByName(seen))

@@ -201,7 +201,7 @@ def run_daily_load(
     spark: SparkSession,
     raw: DataFrame,
     warehouse: Warehouse,
-    run_date: _dt.date | str,
+    run_date: _dt.date | str | None = None,
     on_error: str = "quarantine",
     stop_after: str | None = None,
     staging: str | None = None,
@@ -211,6 +211,8 @@ def run_daily_load(
 ) -> DataFrame:
     """Load one raw batch into ``warehouse`` insert-only; returns (table_name, rows_inserted).
 
+    ``run_date`` is today unless given.
+
     Without ``staging`` the new rows are fixed with ``checkpoint``; a rerun recomputes
     them against the tables, which skips whatever an interrupted run already wrote.
     With ``staging`` (a folder per input batch, as a stream uses) the new rows are
@@ -227,6 +229,7 @@ def run_daily_load(
     it exists to exercise recovery, which is simply running the load again.
     """
     checkpoint_root(spark)
+    run_date = run_date or _dt.date.today()
     if create:
         warehouse.create()
     stored = warehouse.tables()
