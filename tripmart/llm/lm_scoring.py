@@ -99,17 +99,15 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kind", "shard", "block", "keys", "counts", "extra"])
 
 
-def _count_block(block, bits: int) -> pd.DataFrame:
-    """Distinct words and pairs of a block, counted over the texts to learn from."""
+def _count_block(block, kind: str, bits: int) -> pd.DataFrame:
+    """Distinct words or pairs of a block, counted over the texts to learn from."""
     tokens = unpack(block.words, np.uint64)[unpack(block.tokens, "<u4", False)]
     learn = np.repeat(unpack(block.learn, np.uint8).astype(bool), unpack(block.sizes, "<i8"))
-    out = []
-    for kind, keys in (("word", tokens), ("pair", _pairs(tokens))):
-        order = np.argsort(keys)
-        keys, used = keys[order], learn[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        out += _by_shard(kind, block.block, bits, keys[first], np.add.reduceat(used.astype(np.int64), first))
-    return _frame(out)
+    keys = _pairs(tokens) if kind == "pair" else tokens
+    order = np.argsort(keys)
+    keys, used = keys[order], learn[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return _frame(list(_by_shard(kind, block.block, bits, keys[first], np.add.reduceat(used.astype(np.int64), first))))
 
 
 def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -218,17 +216,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     blocks = max(1, -(-size // BLOCK_BYTES))
     bits = int(blocks - 1).bit_length()
     stored = _blocks(texts).checkpoint()
-    counted = stored.mapInPandas(
-        lambda batches: (_count_block(block, bits) for batch in batches for block in batch.itertuples(index=False)), SENT
-    )
-    # Pairs are added up; words wait until it is known how many different ones follow them.
-    pairs = (
-        counted.groupBy("kind", "shard")
-        .applyInPandas(lambda rows: _total_pairs(rows, bits) if rows.kind.iloc[0] == "pair" else rows, SENT)
-        .checkpoint()
-    )
+
+    def counted(kind: str) -> DataFrame:
+        return stored.mapInPandas(
+            lambda batches: (_count_block(block, kind, bits) for batch in batches for block in batch.itertuples(index=False)), SENT
+        )
+
+    # Pairs come first, as they tell how many different words follow each word.
+    pairs = counted("pair").groupBy("shard").applyInPandas(lambda rows: _total_pairs(rows, bits), SENT).checkpoint()
     words = (
-        pairs.filter("kind IN ('word', 'follow')")
+        counted("word")
+        .unionByName(pairs.filter("kind = 'follow'"))
         .groupBy("shard")
         .applyInPandas(_total_words, SENT)
         .checkpoint()
