@@ -106,12 +106,10 @@ def feed_row_flags(feed: DataFrame, run_date: _dt.date | str) -> DataFrame:
     null_key = F.col("trip_uuid").isNull()
     bad_time = ~null_key & F.col("__bad_time")
     clean = ~null_key & ~F.col("__bad_time") & ~incomplete & ~junk_condition()
-    return parsed.select(
-        "*",
-        null_key.alias("null_key"),
-        bad_time.alias("bad_time"),
-        clean.alias("is_clean"),
-    )
+    # Filters on a generator's values stay above it.  Pushed below, their many conditions would
+    # multiply with every renamed column while the plan is optimised.
+    flags = F.struct(null_key.alias("null_key"), bad_time.alias("bad_time"), clean.alias("is_clean"))
+    return parsed.select("*", F.inline(F.array(flags)))
 
 
 def _count_true(c: Column) -> Column:
