@@ -126,8 +126,9 @@ class StreamLoad:
         staging = self.staging(batch_id)
         landed = _landed(self.spark, batch, f"{self.work_dir}/input/batch={batch_id}")
         ranked = landed.select(*RAW_COLUMNS, F.struct("landed_at", "source_file").alias("landed_file"))
+        load_id = f"{self.work_dir.rsplit('/', 1)[-1]}-{batch_id}"
         run_daily_load(
-            self.spark, ranked, self.warehouse, self.run_date, staging=staging, create=False, file="landed_file"
+            self.spark, ranked, self.warehouse, self.run_date, staging=staging, create=False, file="landed_file", load_id=load_id
         )
         staged = {
             name: self.spark.read.parquet(f"{staging}/{name}.parquet")
