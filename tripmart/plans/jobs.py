@@ -15,9 +15,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import cleaning, feed, journeys, models, network, periods, quality, reports, routes, sketches, spellings, star
+from tripmart.operators import cleaning, feed, forecast, journeys, models, network, periods, quality, reports, routes, sketches, spellings, star
 from tripmart.functions.keys import cutoff_key, time_key
 from tripmart.functions.labels import label_name, label_state
+from tripmart.plans.dashboard import dashboard_rows, read_dashboard, write_dashboard
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES
 from tripmart.session import checkpoint_root, scratch_path
@@ -26,6 +27,8 @@ from tripmart.sources.tables import raw_trips, read_table, trip_export, trip_fee
 RUN_DATE_CONF = "spark.tripmart.runDate"
 # Run date used when the session names none: the day the current exports were loaded.
 DEFAULT_RUN_DATE = "2026-05-04"
+# Departures after this day are not yet complete when the weekly forecast is made.
+LAST_KNOWN_DAY = "2026-04-12"
 
 
 def run_date(spark: SparkSession) -> str:
@@ -384,6 +387,18 @@ def hub_throughput_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.hub_throughput_anomalies(hub_daily_throughput(spark, folder))
 
 
+def forecast_center_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected departures per center in the week after the last known day."""
+    return forecast.forecast_departures(hub_daily_throughput(spark, folder), LAST_KNOWN_DAY)
+
+
+def trip_dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stored warehouse as one flat table, a folder per day, and read it back."""
+    path = scratch_path(spark, "dashboard")
+    write_dashboard(dashboard_rows({name: _stored(spark, folder, name) for name in STAR_TABLES}), path)
+    return read_dashboard(spark, path)
+
+
 def trip_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip, actual minus estimated time and distance of the kept row."""
     return journeys.trip_deviations(_survivors(spark, folder))
