@@ -106,14 +106,18 @@ def test_a_backlog_gives_the_same_as_file_by_file(spark, scratch):
             if name.endswith(".parquet"):
                 os.utime(os.path.join(out, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
 
-    tables = []
+    tables, reports = [], []
     for count in (1, 3):
         wh = Warehouse(spark, f"{scratch}/wh{count}")
         load = StreamLoad(spark, wh, f"{scratch}/work{count}", RUN_DATE)
         start_stream_load(spark, landing, load, f"{scratch}/ckpt{count}", files_per_batch=count).awaitTermination()
         frames = [*wh.tables().values(), wh.read_quarantine().drop("batch"), load.current_trips_by_state()]
         tables.append([sorted(map(repr, df.collect())) for df in frames])
+        after = [load.current_trips_by_state((dt.datetime(2026, 4, 1, i), f"file{i}.csv")) for i in range(len(files))]
+        reports.append([{r.location_state: r.total_trips for r in df.collect()} for df in after])
     assert tables[0] == tables[1]
+    # Trip "ok" comes with the first file, "late" and "two" with the second, nothing with the last.
+    assert reports == [[{"North": n} for n in (2, 6, 6)]] * 2
     fact = {r.trip_uuid: r.actual_time for r in wh.read("fact_trip_metrics").collect()}
     assert fact == {"two": 5, "late": 6, "ok": 1}
     assert wh.read("dim_location").filter("location_id = 'A'").first().location_name == "Zed"

@@ -81,19 +81,22 @@ def first_file_rows(rows: DataFrame, key: str, file: str) -> DataFrame:
 def build_dim_location(clean: DataFrame, stored: DataFrame, file: str | None = None) -> DataFrame:
     """New location rows: one per center the stored dimension lacks.
 
-    The smallest label wins, among those of the center's first file if ``file`` ranks files.
+    The smallest label wins, among those of the center's first file if ``file`` ranks files;
+    that file then stays beside the row.
     """
+    files = [F.min(file).alias(file)] if file else []
     pairs = first_file_rows(location_pairs(clean, file), "location_id", file) if file else location_pairs(clean)
     chosen = (
         pairs
         .groupBy("location_id")
-        .agg(F.min("location_label").alias("location_label"))
+        .agg(F.min("location_label").alias("location_label"), *files)
     )
     new = chosen.join(stored.select("location_id"), "location_id", "left_anti")
     return new.select(
         "location_id",
         label_name("location_label").alias("location_name"),
         label_state("location_label").alias("location_state"),
+        *[file] * bool(file),
     )
 
 

@@ -32,6 +32,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators.cleaning import (
     BadTimestampsError,
@@ -85,7 +86,8 @@ def prepare_load(
     """Plan the new rows of all five tables for one raw batch, without writing to any.
 
     Returns ``(new_rows, quarantined)``: the new rows per table, and the complete raw rows
-    set aside, each once with its reason.
+    set aside, each once with its reason.  If ``file`` ranks landed files, new locations and
+    facts keep the file that brought them in a column of that name.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -114,6 +116,9 @@ def prepare_load(
             trip_survivor_rows(first_clean), stored["fact_trip_metrics"]
         ),
     }
+    if file:
+        brought_by = first_clean.groupBy("trip_uuid").agg(F.min(file).alias(file))
+        new_rows["fact_trip_metrics"] = new_rows["fact_trip_metrics"].join(brought_by, "trip_uuid")
     conflicting = parsed.join(conflicts, conflicts.columns, "left_semi")
     quarantined = conflicting.select(F.lit("trip_conflict").alias("reason"), *RAW_COLUMNS).unionByName(
         kept.filter("__bad_time").select(F.lit("bad_time").alias("reason"), *RAW_COLUMNS)
@@ -169,9 +174,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage_new_rows(
     spark: SparkSession, new_rows: dict[str, DataFrame], staging: str
 ) -> dict[str, DataFrame]:
-    """Write each table's new rows under ``staging``, which cuts their lineage like a checkpoint."""
+    """Write each table's new rows under ``staging``, which cuts their lineage like a checkpoint.
+
+    Columns that the table lacks are written too, but not read back.
+    """
     for name, df in new_rows.items():
-        conform(df, STAR_TABLES[name]).write.mode("overwrite").parquet(f"{staging}/{name}.parquet")
+        table = STAR_TABLES[name]
+        more = [field for field in df.schema.fields if field.name not in table.names]
+        conform(df, T.StructType([*table.fields, *more])).write.mode("overwrite").parquet(f"{staging}/{name}.parquet")
     return read_staged(spark, staging)
 
 

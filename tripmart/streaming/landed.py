@@ -9,9 +9,9 @@ taking them one by one.
   tables left by earlier ones.  New rows are staged under the batch id before any append,
   so a batch run again after a failure reuses exactly the same rows; the stream's
   checkpoint makes a restart resume after the last committed batch.
-* The same handler keeps the trips-per-state report current: it writes, per batch, the
-  exact change the batch makes (new fact rows paired with all locations, plus earlier fact
-  rows paired with the batch's new locations).
+* The same handler keeps the trips-per-state report current: it writes the exact change that
+  each landed file makes (new fact rows paired with all locations, plus earlier fact rows
+  paired with new locations), so the report can be read as it stood after any file.
 * ``start_hourly_leg_starts`` counts leg starts per center and hour with a per-file
   watermark: a row is late when its start is more than the allowed delay before the latest
   start in files that landed earlier.  (Spark's built-in watermark compares with the batch
@@ -39,6 +39,7 @@ from tripmart.schemas import FEED_SCHEMA, RAW_COLUMNS
 from tripmart.sources.tables import conform
 
 FILES_PER_BATCH = 1000
+REPORT_SCHEMA = "landed_file struct<landed_at: timestamp_ntz, source_file: string>, location_state string, total_trips bigint"
 
 
 def read_landed_stream(
@@ -66,21 +67,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _state_change(
     fact_new: DataFrame, loc_new: DataFrame, fact_now: DataFrame, loc_now: DataFrame
 ) -> DataFrame:
-    """Exact change of trips per state made by one batch's new fact and location rows.
+    """Exact change of trips per state that each file of a batch makes.
 
     New fact rows pair with every location after the batch; fact rows from before the
-    batch pair with the batch's new locations.  ``*_now`` may already hold the batch's
-    rows (a rerun), so the before/after sets are rebuilt from the batch's own rows.
+    batch pair with the batch's new locations.  A pair counts from the file that completes
+    it.  ``*_now`` may already hold the batch's rows (a rerun), so the before/after sets are
+    rebuilt from the batch's own rows.
     """
     fact_before = fact_now.join(fact_new.select("trip_uuid").distinct(), "trip_uuid", "left_anti")
-    loc_after = loc_now.join(loc_new.select("location_id"), "location_id", "left_anti").unionByName(loc_new)
-    part_new = with_location(role_pairs(fact_new), loc_after, ["location_state"])
+    loc_new = loc_new.withColumnRenamed("landed_file", "location_file")
+    loc_after = loc_now.join(loc_new.select("location_id"), "location_id", "left_anti").unionByName(loc_new, allowMissingColumns=True)
+    part_new = with_location(role_pairs(fact_new, ["landed_file"]), loc_after, ["location_state", "location_file"])
     if not loc_new.isEmpty():
-        part_old = with_location(role_pairs(fact_before), loc_new, ["location_state"])
-        part_new = part_new.unionByName(part_old)
+        part_old = with_location(role_pairs(fact_before), loc_new, ["location_state", "location_file"])
+        part_new = part_new.unionByName(part_old, allowMissingColumns=True)
     return (
         part_new
-        .groupBy("location_state")
+        .groupBy(F.greatest("landed_file", "location_file").alias("landed_file"), "location_state")
         .agg(F.count(F.lit(1)).alias("total_trips"))
     )
 
@@ -142,13 +145,18 @@ class StreamLoad:
         )
         change.write.mode("overwrite").parquet(f"{self.report_path}/batch={batch_id}")
 
-    def current_trips_by_state(self) -> DataFrame:
-        """Trips per state over the stored tables plus everything the stream appended."""
-        return (
-            self.spark.read.parquet(self.report_path)
-            .groupBy("location_state")
-            .agg(F.sum("total_trips").cast("bigint").alias("total_trips"))
-        )
+    def current_trips_by_state(self, after: tuple[_dt.datetime, str] | None = None) -> DataFrame:
+        """Trips per state over the stored tables plus everything the stream appended.
+
+        ``after`` names a landed file by landing time and name: the report is then given as it
+        stood once that file was loaded.
+        """
+        changes = self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_path)
+        if after:
+            landed_at, source_file = after
+            last = F.struct(F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), F.lit(source_file).alias("source_file"))
+            changes = changes.filter(F.col("landed_file").isNull() | (F.col("landed_file") <= last))
+        return changes.groupBy("location_state").agg(F.sum("total_trips").cast("bigint").alias("total_trips"))
 
 
 def start_stream_load(
