@@ -12,31 +12,39 @@ from tripmart.llm.lm_scoring import score_texts
 def plain_scores(docs):
     """The same model with dictionaries, one text at a time."""
     tokens = {i: (t or "").lower().split() + ["</s>"] for i, t, _ in docs}
-    words, pairs, follow = Counter(), Counter(), defaultdict(set)
+    words, pairs, follow, runs = Counter(), Counter(), defaultdict(set), defaultdict(Counter)
     for i, _, learn in docs:
         if learn:
             for a, b in zip(["</s>", *tokens[i]], tokens[i]):
                 words[b] += 1
                 pairs[a, b] += 1
                 follow[a].add(b)
+            for a, b, c in zip(["</s>", *tokens[i]], tokens[i], tokens[i][1:]):
+                runs[a, b][c] += 1
     total, once, twice = sum(words.values()), *(sum(c == n for c in pairs.values()) for n in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.75
 
     def root(word):
         return (words[word] + 0.5) / (total + 0.5 * (len(words) + 1))
 
-    def chance(a, b):
+    def after_one(a, b):
         if not words[a]:
             return root(b)
         return max(pairs[a, b] - discount, 0) / words[a] + discount * len(follow[a]) / words[a] * root(b)
 
+    def chance(before, a, b):
+        arcs = {w: n - discount for w, n in runs[before, a].items() if n > 1} if before else {}
+        if not arcs:
+            return after_one(a, b)
+        return arcs.get(b, 0) / pairs[before, a] + (1 - sum(arcs.values()) / pairs[before, a]) * after_one(a, b)
+
     return {
         i: (
             len(t), sum(w in words for w in t), total, sum(math.log10(root(w)) for w in t),
-            sum(math.log10(chance(a, b)) for a, b in zip(["</s>", *t], t)),
+            sum(math.log10(chance(*run)) for run in zip([None, "</s>", *t], ["</s>", *t], t)),
         )
         for i, t in tokens.items()
-    }, chance, [*words, "never seen"]
+    }, chance, [*words, "never seen"], max(runs, key=lambda pair: max(runs[pair].values(), default=0))
 
 
 @pytest.mark.parametrize("block_bytes", [24_000_000, 500])
@@ -48,13 +56,13 @@ def test_scores_match_plain_model(spark, monkeypatch, block_bytes):
     docs += [(100, None, True), (101, "", False), (102, "unknown words only", False), (103, docs[3][1], True)]
     df = spark.createDataFrame(docs, "doc_id long, text string, learn boolean")
     got = {r.doc_id: r for r in score_texts(df, F.col("learn")).collect()}
-    want, chance, words = plain_scores(docs)
+    want, chance, words, frequent = plain_scores(docs)
     for i, _, learn in docs:
         assert got[i].held_out != learn
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == want[i][:3]
         assert got[i].base_score == pytest.approx(want[i][3]) and got[i].score == pytest.approx(want[i][4])
-    for state in (words[0], words[5], "never seen"):
-        assert sum(chance(state, w) for w in words) == pytest.approx(1)
+    for state in ((None, words[0]), (None, words[5]), (None, "never seen"), frequent):
+        assert sum(chance(*state, w) for w in words) == pytest.approx(1)
 
 
 def test_nothing_to_learn_from(spark):

@@ -21,7 +21,6 @@ TEXTS = [
 def test_pieces_encode_like_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     for text, ids in zip(TEXTS, TextEncoder(path).encode(TEXTS)):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
@@ -31,7 +30,6 @@ def test_packed_sequences_hold_all_pieces_without_gaps(spark):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length int")
     rows = pack_documents(docs, path).collect()
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     held = defaultdict(list)
     for r in rows:
         ids = whole.encode(TEXTS[r.doc_id % len(TEXTS)] or "", add_special_tokens=False).ids + [1]

@@ -31,8 +31,8 @@ def test_files_give_back_all_documents_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "TASK_BYTES", 400)
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 150)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "One  text\n!", "tie", "tie", "long text here! " * 60, "é 日本 \U0001f600"]
-    rows = [(None if i == 9 else i // 2 * 2, texts[i % 7], i) for i in range(40)]
+    texts = [None, "", "One  text\n!", "tie", "tie", "long text here! " * 60, "some <|endoftext|> text", "é 日本 \U0001f600"]
+    rows = [(None if i == 9 else i // 2 * 2, texts[i % 8], i) for i in range(40)]
     df = spark.createDataFrame(rows, "doc_id long, text string, start int")
     write_token_files(df, f"{scratch}/ids", path)
     got = read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()

@@ -7,7 +7,6 @@ of leading languages the one with the best penalised likelihood is kept.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +20,6 @@ from tripmart.session import checkpoint_root
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case; every other ASCII byte is a word break.
 _FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -51,7 +49,7 @@ class LanguageModel:
         alone, the next joins as long as the likelihood gains more than ``penalty`` times
         the usual half log of the text's length.
         """
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return {}
         grams, counts = _trigrams(text)
         seen, total = self.chances[:, grams], counts.sum()

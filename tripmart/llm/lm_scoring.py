@@ -1,14 +1,17 @@
 """Log-probabilities of texts under a smoothed word model, as a weighted backoff automaton.
 
-States are the root and one per word.  A state has an arc for every word seen after it,
-weighted with the discounted chance of that pair, and a failure arc to the root, weighted
-with what the discount set free; the root has an arc for every word and one for words it
-does not know.  A text is scored by one walk from left to right that adds up log weights.
+States are the root, one per word, and one per pair of words that was followed by the same
+word ``LEAST_SEEN`` times or more.  A state has arcs for words seen after it, weighted with
+their discounted chance, and a failure arc to the state of one word less, weighted with what
+the discount and rare words set free; the root has an arc for every word and one for words
+it does not know.  A text is scored by one walk from left to right that adds up log weights:
+each token starts from the longest state that the words before it have.
 
 The model grows with the corpus and is never held in one place.  Documents are read once, into
 blocks of bounded size that are stored as numbers of their own words.  Each block sends its
-distinct words and pairs, with counts, to shards that own ranges of them, and gets back
-totals for just those.  So each block walks its texts over the part of the automaton that
+distinct words, pairs and runs of three, with counts, to shards that own ranges of them, and
+gets back totals for just those.  Runs are sent only if both of their pairs are frequent
+enough for them to be.  So each block walks its texts over the part of the automaton that
 they can reach.
 """
 
@@ -28,6 +31,7 @@ from tripmart.llm.packed import pack, unpack
 from tripmart.session import checkpoint_root
 
 BLOCK_BYTES = 24_000_000
+LEAST_SEEN = 2
 END = xxhash.xxh3_64_intdigest(b"")  # words are never empty
 _HALF = np.uint64(32)
 BLOCK = "block long, words binary, tokens binary, sizes binary, ids binary, learn binary"
@@ -86,13 +90,15 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return (mixed >> _HALF << _HALF) | before >> _HALF
 
 
-def _by_shard(kind: str, block: int, bits: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-    """Rows that take sorted keys to the shards owning their ranges."""
+def _by_shard(
+    kind: str, block: int, bits: int, keys: np.ndarray, counts: np.ndarray, extra: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """Rows that take sorted keys, and what belongs to them, to the shards owning their ranges."""
     shard = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
     borders = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(keys)]])
     for a, b in zip(borders, borders[1:]):
         if a < b:
-            yield kind, int(shard[a]), block, pack(keys[a:b]), pack(counts[a:b].astype("<i8")), None
+            yield kind, int(shard[a]), block, pack(keys[a:b]), pack(counts[a:b].astype("<i8")), None if extra is None else pack(extra[a:b], False)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -146,6 +152,58 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
     return _frame([*out, ("word_sum", rows.shard.iloc[0], -1, None, pack(sums), None)])
 
 
+class _Runs:
+    """The tokens of a block that follow a frequent pair in their text, and what they add to it."""
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, pair_at: np.ndarray, pair_count: np.ndarray):
+        frequent = pair_count[pair_at] >= LEAST_SEEN
+        self.tokens = np.flatnonzero(frequent[:-1] & (words[places[:-1]] != END)) + 1
+        # A word that cannot be an arc only asks for the state: it is 0.
+        arc = np.where(frequent[self.tokens], places[self.tokens].astype(np.uint64) + np.uint64(1), np.uint64(0))
+        keys, self.at = np.unique(pair_at[self.tokens - 1].astype(np.uint64) << _HALF | arc, return_inverse=True)
+        self.pair, self.place = (keys >> _HALF).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
+
+
+def _totals_of(sent: pd.DataFrame, kind: str, column: str = "counts") -> np.ndarray:
+    """What the shards sent back to a block, in the order of its keys."""
+    rows = sent[sent.kind == kind].sort_values("shard")
+    return np.concatenate([np.zeros(0, "<i8"), *(unpack(c, "<i8") for c in rows[column])])
+
+
+def _count_runs(block, pairs_sent: pd.DataFrame, bits: int) -> pd.DataFrame:
+    """Distinct runs of three words that may be frequent: keys are pairs, extras the words after them."""
+    words, places = unpack(block.words, np.uint64), unpack(block.tokens, "<u4", False)
+    learn = np.repeat(unpack(block.learn, np.uint8), unpack(block.sizes, "<i8"))
+    pairs, pair_at = np.unique(_pairs(words[places]), return_inverse=True)
+    runs = _Runs(words, places, pair_at, _totals_of(pairs_sent, "pair"))
+    counts = np.bincount(runs.at, learn[runs.tokens], len(runs.pair))
+    # Half a hash tells the words after one pair apart.
+    after = np.where(runs.place > 0, np.maximum(words[runs.place - 1] >> _HALF, 1), 0).astype("<u4")
+    return _frame(list(_by_shard("run", block.block, bits, pairs[runs.pair], counts, after)))
+
+
+def _total_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals of runs for each block, and for each of its pairs the sum and number of frequent runs."""
+    held = [unpack(k, np.uint64) for k in rows["keys"]]
+    pairs, pair_at = np.unique(np.concatenate(held), return_inverse=True)
+    after = np.concatenate([unpack(e, "<u4", False) for e in rows["extra"]]).astype(np.uint64)
+    runs, run_at = np.unique(pair_at.astype(np.uint64) << _HALF | after, return_inverse=True)
+    totals = np.bincount(run_at, np.concatenate([unpack(c, "<i8") for c in rows["counts"]]), len(runs)).astype("<i8")
+    totals[(totals < LEAST_SEEN) | (runs & np.uint64(2**32 - 1) == 0)] = 0
+    owner = (runs >> _HALF).astype(np.int64)
+    sums = np.bincount(owner, totals, len(pairs)).astype("<i8")
+    arcs = np.bincount(owner, totals > 0, len(pairs)).astype("<i8")
+    ends = np.cumsum([len(k) for k in held])[:-1]
+    out = []
+    for shard, block, runs_here, pairs_here in zip(rows.shard, rows.block, np.split(run_at, ends), np.split(pair_at, ends)):
+        states = pairs_here[np.append(True, np.diff(pairs_here) > 0)]
+        out += [
+            ("run", shard, block, None, pack(totals[runs_here]), None),
+            ("state", shard, block, None, pack(sums[states]), pack(arcs[states])),
+        ]
+    return _frame(out)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """What all blocks share: tokens and distinct words learned from, and the pair discount."""
@@ -156,40 +214,46 @@ class Corpus:
 
 
 class BackoffAutomaton:
-    """Arcs and failure arcs for the words and pairs of one block, as log10 weights."""
+    """Arcs and failure arcs that the texts of one block can reach."""
 
-    def __init__(self, corpus: Corpus, words: np.ndarray, pairs: np.ndarray, totals: dict[str, np.ndarray]):
-        self.words, self.pairs = words, pairs
-        self.count, self.pair_count = totals["word"], totals["pair"]
+    def __init__(self, corpus: Corpus, words: np.ndarray, sent: pd.DataFrame):
+        self.corpus, self.words, self.sent = corpus, words, sent
+        order = np.argsort(words)
+        self.count, follow = np.zeros((2, len(words)), np.int64)
+        self.count[order], follow[order] = _totals_of(sent, "word"), _totals_of(sent, "word", "extra")
         self.root = (self.count + 0.5) / (corpus.tokens + 0.5 * (corpus.words + 1))
-        self.discount = corpus.discount
-        left = self.discount * totals["follow"] / np.maximum(self.count, 1)
+        left = corpus.discount * follow / np.maximum(self.count, 1)
         self.failure = np.where(self.count > 0, np.minimum(left, 1.0), 1.0)
 
-    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(times seen, root log weight, log weight of the path taken) for each token."""
-        word = np.searchsorted(self.words, tokens)
-        state = np.concatenate([np.searchsorted(self.words, [np.uint64(END)]), word[:-1]])
-        seen = self.pair_count[np.searchsorted(self.pairs, _pairs(tokens))]
-        root = self.root[word]
-        # An arc's weight holds the root's share too; without an arc only that is left.
-        arc = np.maximum(seen - self.discount, 0) / np.maximum(self.count[state], 1)
-        return self.count[word], np.log10(root), np.log10(arc + self.failure[state] * root)
+    def walk(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(times seen, root log weight, log weight of the path taken) for each token.
+
+        An arc's weight holds what its failure arc would reach too; without an arc only that is left.
+        """
+        discount, root = self.corpus.discount, self.root[places]
+        state = np.concatenate([np.flatnonzero(self.words == END), places[:-1]])
+        pair_count = _totals_of(self.sent, "pair")
+        pair_at = np.unique(_pairs(self.words[places]), return_inverse=True)[1]
+        path = np.maximum(pair_count[pair_at] - discount, 0) / np.maximum(self.count[state], 1) + self.failure[state] * root
+
+        runs = _Runs(self.words, places, pair_at, pair_count)
+        if len(runs.tokens):
+            seen = pair_count[runs.pair]
+            state = np.cumsum(np.append(False, np.diff(runs.pair) > 0))
+            kept = _totals_of(self.sent, "state") - discount * _totals_of(self.sent, "state", "extra")
+            arc, failure = np.maximum(_totals_of(self.sent, "run") - discount, 0) / seen, 1 - kept[state] / seen
+            path[runs.tokens] = arc[runs.at] + failure[runs.at] * path[runs.tokens]
+        return self.count[places], np.log10(root), np.log10(path)
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def _score_block(block, sent: pd.DataFrame, corpus: Corpus) -> pd.DataFrame:
-    words, sizes = unpack(block.words, np.uint64), unpack(block.sizes, "<i8")
-    tokens = words[unpack(block.tokens, "<u4", False)]
-    sent = sent.sort_values("shard")
-    totals = {}
-    for kind, column, name in (("word", "counts", "word"), ("pair", "counts", "pair"), ("word", "extra", "follow")):
-        totals[name] = np.concatenate([unpack(c, "<i8") for c in sent[sent.kind == kind][column]])
-    automaton = BackoffAutomaton(corpus, np.sort(words), np.unique(_pairs(tokens)), totals)
+    sizes = unpack(block.sizes, "<i8")
+    automaton = BackoffAutomaton(corpus, unpack(block.words, np.uint64), sent)
     starts = np.cumsum(sizes) - sizes
-    count, root, path = automaton.walk(tokens)
+    count, root, path = automaton.walk(unpack(block.tokens, "<u4", False))
     return pd.DataFrame({
         "doc_id": id_column(unpack(block.ids, "<i8")), "held_out": unpack(block.learn, np.uint8) == 0, "n_tokens": sizes,
         "n_known": np.add.reduceat((count > 0).astype(np.int64), starts), "train_tokens": corpus.tokens,
@@ -231,7 +295,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         .applyInPandas(_total_words, SENT)
         .checkpoint()
     )
-    sent = pairs.filter("kind = 'pair'").unionByName(words.filter("kind = 'word'"))
+    pairs_sent = pairs.filter("kind = 'pair'")
+    runs = (
+        stored.groupBy("block")
+        .cogroup(pairs_sent.groupBy("block"))
+        .applyInPandas(lambda blocks, totals: _count_runs(next(blocks.itertuples(index=False)), totals, bits), SENT)
+        .groupBy("shard")
+        .applyInPandas(_total_runs, SENT)
+    )
+    sent = pairs_sent.unionByName(words.filter("kind = 'word'")).unionByName(runs)
 
     def sums(table: DataFrame, kind: str) -> tuple[int, int]:
         found = table.filter(F.col("kind") == kind).select("counts").mapInPandas(

@@ -44,14 +44,18 @@ class _Index(dict):
 
 
 class TextEncoder:
-    """Encodes batches of texts with a ``tokenizers`` file; special-token strings are plain text."""
+    """Encodes batches of texts with a ``tokenizers`` file.
+
+    A text that holds the string of a special token is encoded as a whole, as such a string
+    becomes that token wherever it stands.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
         # How a plain word after a space looks to the vocabulary, if one of these rules holds.
@@ -109,8 +113,10 @@ class TextEncoder:
         """Token ids (uint32) of each text; None and empty texts have none."""
         if len(self.index) > CACHED_PIECES:
             self.forget()
-        rows = []
-        for text in texts:
+        rows, whole = [], {}
+        for at, text in enumerate(texts):
+            if text and any(token in text for token in self.special):
+                whole[at], text = np.array(self._whole([text])[0], np.uint32), None
             pieces = _pieces(text) if text else []
             rows.append(np.fromiter(map(self.index.__getitem__, pieces), np.int32, len(pieces)))
         if self.index.new:
@@ -121,6 +127,8 @@ class TextEncoder:
             ends = np.cumsum(lengths)
             total = int(ends[-1]) if len(ends) else 0
             out.append(self.ids[np.repeat(self.starts[row] - ends + lengths, lengths) + np.arange(total)])
+        for at, ids in whole.items():
+            out[at] = ids
         return out
 
 
