@@ -31,7 +31,7 @@ def test_mixed_and_odd_texts(spark):
     model = fit_languages(learn)
     mixed = model.shares(ENGLISH * 10 + GERMAN * 5)
     assert set(mixed) == {"en", "de"} and 0.55 < mixed["en"] < 0.8
-    rows = [(1, ENGLISH, 5), (2, None, 5), (3, "", 5), (4, "123 !? _", 5), (None, GERMAN, 5), (None, GERMAN, 5)]
+    rows = [(1, ENGLISH, 5), (2, None, 5), (3, "", 5), (4, "123 !? _ ²", 5), (None, GERMAN, 5), (None, GERMAN, 5)]
     found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, score int"), model).collect()
     assert [r.lang_pred for r in found] == ["en", "und", "und", "und", "de", "de"]
     assert all(0 <= r.score <= 1 for r in found)

@@ -33,7 +33,7 @@ from tripmart.session import checkpoint_root
 BLOCK_BYTES = 24_000_000
 LEAST_SEEN = 2
 END = xxhash.xxh3_64_intdigest(b"")  # words are never empty
-_HALF = np.uint64(32)
+_HALF, _LOW = np.uint64(32), np.uint64(16)
 BLOCK = "block long, words binary, tokens binary, sizes binary, ids binary, learn binary"
 SENT = "kind string, shard long, block long, keys binary, counts binary, extra binary"
 
@@ -155,12 +155,14 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
 class _Runs:
     """The tokens of a block that follow a frequent pair in their text, and what they add to it."""
 
-    def __init__(self, words: np.ndarray, places: np.ndarray, pair_at: np.ndarray, pair_count: np.ndarray):
+    def __init__(self, words: np.ndarray, places: np.ndarray, pairs: np.ndarray, pair_at: np.ndarray, pair_count: np.ndarray):
         frequent = pair_count[pair_at] >= LEAST_SEEN
         self.tokens = np.flatnonzero(frequent[:-1] & (words[places[:-1]] != END)) + 1
         # A word that cannot be an arc only asks for the state: it is 0.
         arc = np.where(frequent[self.tokens], places[self.tokens].astype(np.uint64) + np.uint64(1), np.uint64(0))
         keys, self.at = np.unique(pair_at[self.tokens - 1].astype(np.uint64) << _HALF | arc, return_inverse=True)
+        # 48 bits of a pair's key name its state.
+        self.state = pairs[(keys >> _HALF).astype(np.int64)] >> _LOW << _LOW
         self.pair, self.place = (keys >> _HALF).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
 
 
@@ -175,11 +177,11 @@ def _count_runs(block, pairs_sent: pd.DataFrame, bits: int) -> pd.DataFrame:
     words, places = unpack(block.words, np.uint64), unpack(block.tokens, "<u4", False)
     learn = np.repeat(unpack(block.learn, np.uint8), unpack(block.sizes, "<i8"))
     pairs, pair_at = np.unique(_pairs(words[places]), return_inverse=True)
-    runs = _Runs(words, places, pair_at, _totals_of(pairs_sent, "pair"))
+    runs = _Runs(words, places, pairs, pair_at, _totals_of(pairs_sent, "pair"))
     counts = np.bincount(runs.at, learn[runs.tokens], len(runs.pair))
     # Half a hash tells the words after one pair apart.
     after = np.where(runs.place > 0, np.maximum(words[runs.place - 1] >> _HALF, 1), 0).astype("<u4")
-    return _frame(list(_by_shard("run", block.block, bits, pairs[runs.pair], counts, after)))
+    return _frame(list(_by_shard("run", block.block, bits, runs.state, counts, after)))
 
 
 def _total_runs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -233,13 +235,13 @@ class BackoffAutomaton:
         discount, root = self.corpus.discount, self.root[places]
         state = np.concatenate([np.flatnonzero(self.words == END), places[:-1]])
         pair_count = _totals_of(self.sent, "pair")
-        pair_at = np.unique(_pairs(self.words[places]), return_inverse=True)[1]
+        pairs, pair_at = np.unique(_pairs(self.words[places]), return_inverse=True)
         path = np.maximum(pair_count[pair_at] - discount, 0) / np.maximum(self.count[state], 1) + self.failure[state] * root
 
-        runs = _Runs(self.words, places, pair_at, pair_count)
+        runs = _Runs(self.words, places, pairs, pair_at, pair_count)
         if len(runs.tokens):
             seen = pair_count[runs.pair]
-            state = np.cumsum(np.append(False, np.diff(runs.pair) > 0))
+            state = np.cumsum(np.append(False, np.diff(runs.state) > 0))
             kept = _totals_of(self.sent, "state") - discount * _totals_of(self.sent, "state", "extra")
             arc, failure = np.maximum(_totals_of(self.sent, "run") - discount, 0) / seen, 1 - kept[state] / seen
             path[runs.tokens] = arc[runs.at] + failure[runs.at] * path[runs.tokens]
