@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tripmart.plans.loading import LoadInterrupted, run_daily_load
@@ -97,3 +99,28 @@ def test_failed_check_writes_nothing_on_the_rerun_either(spark, scratch, monkeyp
         with pytest.raises(loading.LoadCheckError):
             run_daily_load(spark, raw_frame(spark, GOLDEN), wh, RUN_DATE, staging=f"{scratch}/batch")
     assert all(wh.read(name).isEmpty() for name in STAR_TABLES)
+
+
+def _stored_bytes(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_a_load_stores_its_steps_compressed(spark, scratch):
+    # Made-up rows of twenty trips.
+    raw = raw_frame(spark, [dict(trip_uuid=f"t{i}") for i in range(20)]).crossJoin(spark.range(1000)).drop("id")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = _stored_bytes(folder)
+    summary = _summary(run_daily_load(spark, raw, Warehouse(spark, f"{scratch}/wh"), RUN_DATE))
+    assert summary["fact_trip_metrics"] == 20
+    assert _stored_bytes(folder) - before < 20_000 * 50
+
+
+def test_repeated_and_missing_keys_of_new_rows_are_found(spark):
+    from tripmart.plans.loading import check_new_rows, empty_star_tables
+
+    stored = empty_star_tables(spark)
+    trips = spark.createDataFrame([("a", "s", "FTL"), ("a", "s", "Carting"), (None, "s", "FTL"), ("b", "s", "FTL")], STAR_TABLES["dim_trip"])
+    found = check_new_rows({**stored, "dim_trip": trips}, stored).collect()
+    assert sorted((r.check, r.table_name, r.detail or "") for r in found) == [
+        ("primary_key", "dim_trip", ""), ("primary_key", "dim_trip", "a")
+    ]

@@ -2,15 +2,15 @@
 
 Steps, all as Spark plans:
 
-1. Stage keyed raw rows, read their four time columns and checkpoint them; all that
+1. Stage keyed raw rows, read their four time columns and store them as Parquet; all that
    follows comes from this one pass over the export.
 2. Set aside every row of a new trip whose rows disagree on schedule or route type, or
    carry a route type outside the domain (they would break the trip dimension's key or
    domain).
 3. Set aside rows with unreadable times (or fail before any write, when so configured).
 4. Build the new rows of each table (insert-only: stored keys are skipped).
-5. Cut their lineage with ``checkpoint`` in the shared checkpoint folder, so
-   the rows to append stay fixed while tables change underneath them.
+5. Store them in the shared checkpoint folder, so the rows to append stay fixed while
+   tables change underneath them.
 6. Check keys, route-type domain and foreign keys of the new rows; write
    nothing when a check fails.
 7. Append dimensions first, then the fact, and return rows per table.
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.keys import cutoff_key, time_key
 from tripmart.operators.cleaning import (
     BadTimestampsError,
     parsed_name,
@@ -58,7 +59,7 @@ from tripmart.operators.star import (
 )
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES, TIME_COLUMNS
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, computed_once
 from tripmart.sources.tables import conform
 
 SUMMARY_SCHEMA = "table_name string, rows_inserted bigint"
@@ -93,8 +94,13 @@ def prepare_load(
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     files = [file] if file else []
     staged = raw.select(*RAW_COLUMNS, *files).filter(F.col("trip_uuid").isNotNull())
-    parsed = with_parsed_times(staged, run_date).checkpoint()
-    conflicts = trip_attribute_conflicts(parsed, stored["dim_trip"], file).select("trip_uuid", *files).checkpoint()
+    parsed = computed_once(with_parsed_times(staged, run_date), "parsed")
+    attributes = computed_once(
+        parsed.select("trip_uuid", *files, "route_schedule_uuid", "route_type").distinct(), "trip-attributes"
+    )
+    conflicts = computed_once(
+        trip_attribute_conflicts(attributes, stored["dim_trip"], file).select("trip_uuid", *files), "trip-conflicts"
+    )
     kept = parsed.join(conflicts, conflicts.columns, "left_anti")
     if on_error == "fail":
         sample = kept.filter("__bad_time").select(*TIME_COLUMNS).limit(5).collect()
@@ -105,11 +111,12 @@ def prepare_load(
     )
     clean = drop_junk_tokens(drop_incomplete(normalized))
 
-    first_kept = first_file_rows(kept, "trip_uuid", file) if file else kept
+    sound = attributes.join(conflicts, conflicts.columns, "left_anti")
+    first_sound = first_file_rows(sound, "trip_uuid", file) if file else sound
     first_clean = first_file_rows(clean, "trip_uuid", file) if file else clean
     new_rows = {
         "dim_location": build_dim_location(clean, stored["dim_location"], file),
-        "dim_trip": build_dim_trip(first_kept, stored["dim_trip"]),
+        "dim_trip": build_dim_trip(first_sound, stored["dim_trip"]),
         "dim_time": build_dim_time(clean, stored["dim_time"]),
         "dim_cutoff": build_dim_cutoff(clean, stored["dim_cutoff"]),
         "fact_trip_metrics": build_fact_trip_metrics(
@@ -135,7 +142,14 @@ def check_new_rows(new_rows: dict[str, DataFrame], stored: dict[str, DataFrame])
             for name, df in new_rows.items()
         ],
     )
-    repeated = keys.groupBy("table_name", "detail").count().filter("count > 1 OR detail IS NULL")
+    # Short hashes cross the shuffle first; the long keys follow only where a hash repeats.
+    digest = F.xxhash64("detail").alias("digest")
+    suspects = computed_once(
+        keys.groupBy("table_name", digest, F.col("detail").isNull().alias("missing")).count().filter("count > 1 OR missing"),
+        "suspect-keys",
+    )
+    suspect = keys.select("*", digest).join(suspects.select("table_name", "digest"), ["table_name", "digest"], "left_semi")
+    repeated = suspect.groupBy("table_name", "detail").count().filter("count > 1 OR detail IS NULL")
     parents = {
         name: stored[name].select(PRIMARY_KEYS[name]).unionByName(new_rows[name].select(PRIMARY_KEYS[name]))
         for name in STAR_TABLES
@@ -185,6 +199,22 @@ def stage_new_rows(
     return read_staged(spark, staging)
 
 
+# Columns that follow from a row's other ones.
+CONTENT_KEYS = {"dim_time": time_key, "dim_cutoff": cutoff_key}
+
+
+def fix_new_rows(new_rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's new rows, computed once; content keys are not stored but computed from their rows."""
+    fixed = {}
+    for name, df in new_rows.items():
+        key = PRIMARY_KEYS[name]
+        if name in CONTENT_KEYS:
+            fixed[name] = computed_once(df.drop(key), name).select(CONTENT_KEYS[name]().alias(key), "*")
+        else:
+            fixed[name] = computed_once(df, name)
+    return fixed
+
+
 def mark_complete(spark: SparkSession, staging: str) -> None:
     """Fix a checked batch's rows for good.
 
@@ -223,7 +253,7 @@ def run_daily_load(
 
     ``run_date`` is today unless given.
 
-    Without ``staging`` the new rows are fixed with ``checkpoint``; a rerun recomputes
+    Without ``staging`` the new rows are fixed in a new scratch folder; a rerun recomputes
     them against the tables, which skips whatever an interrupted run already wrote.
     With ``staging`` (a folder per input batch, as a stream uses) the new rows are
     written there once; a rerun of the batch reuses them and appends only rows the
@@ -249,13 +279,13 @@ def run_daily_load(
     else:
         new_rows, quarantined = prepare_load(raw, stored, run_date, on_error, file)
         if staging is None:
-            fixed = {name: df.checkpoint() for name, df in new_rows.items()}
+            fixed = fix_new_rows(new_rows)
         else:
             fixed = stage_new_rows(spark, new_rows, staging)
         violations = check_new_rows(fixed, stored).limit(20).collect()
         if violations:
             raise LoadCheckError(f"new rows fail checks, nothing written: {violations}")
-        set_aside = quarantined.checkpoint()
+        set_aside = computed_once(quarantined, "set-aside")
         batch = load_id or content_name(set_aside)
         warehouse.write_quarantine(set_aside.select("*", F.lit(str(run_date)).alias("run_date"), F.lit(batch).alias("batch")))
         if staging is not None:

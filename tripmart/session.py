@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tripmart", master: str | None = None) -> SparkSession:
@@ -52,6 +52,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tripmart-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def computed_once(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, kept as compressed Parquet under the shared checkpoint folder.
+
+    Cuts the lineage like ``checkpoint`` does, in a fraction of its space.  Later steps read only
+    the columns they need, and joins know how small the rows really are.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a file: URI or plain path, else None."""
     if path.startswith("file:"):
