@@ -8,7 +8,7 @@ row instead of joining back to those growing dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import cutoff_key, time_key
@@ -132,18 +132,32 @@ def build_dim_trip(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return triples.join(stored.select("trip_uuid"), "trip_uuid", "left_anti")
 
 
+def _unstored(values: DataFrame, stored: DataFrame, key: str, content_key: Column) -> DataFrame:
+    """Values with their content key, where the stored table lacks it.
+
+    Keys are far longer than the values, so two 64-bit hashes of them take part in the join, and
+    values are dealt out by these before they stand beside them.
+    """
+
+    def hashes(c: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(seed), c) for seed in (1, 2)]
+
+    names = ["__hash_1", "__hash_2"]
+    hashed = values.repartition(*hashes(content_key)).select("*", *map(Column.alias, hashes(content_key), names))
+    held = stored.select(*map(Column.alias, hashes(F.col(key)), names))
+    return hashed.join(held, names, "left_anti").select(content_key.alias(key), *values.columns)
+
+
 def build_dim_time(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """New time rows: one per distinct timestamp triple, keyed by its content hash."""
     triples = clean.select("trip_creation_time", "od_start_time", "od_end_time").distinct()
-    keyed = triples.select(time_key().alias("time_id"), "*")
-    return keyed.join(stored.select("time_id"), "time_id", "left_anti")
+    return _unstored(triples, stored, "time_id", time_key())
 
 
 def build_dim_cutoff(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """New cutoff rows: one per distinct cutoff triple, keyed by its content hash."""
     triples = clean.select("is_cutoff", "cutoff_factor", "cutoff_timestamp").distinct()
-    keyed = triples.select(cutoff_key().alias("cutoff_id"), "*")
-    return keyed.join(stored.select("cutoff_id"), "cutoff_id", "left_anti")
+    return _unstored(triples, stored, "cutoff_id", cutoff_key())
 
 
 def trip_survivor_rows(clean: DataFrame) -> DataFrame:
@@ -155,11 +169,9 @@ def trip_survivor_rows(clean: DataFrame) -> DataFrame:
     deterministic, and the aggregate is combined map-side before the shuffle, which
     keeps a trip with very many rows from overloading one task.
     """
-    order = ["od_start_time"] + [c for c in RAW_COLUMNS if c != "od_start_time"]
+    order = ["od_start_time"] + [c for c in RAW_COLUMNS if c not in ("od_start_time", "trip_uuid")]
     best = clean.groupBy("trip_uuid").agg(F.min(F.struct(*order)).alias("row"))
-    return best.select(*[F.col(f"row.{c}").alias(c) for c in RAW_COLUMNS]).select(
-        *[F.col(f.name).cast(f.dataType) for f in CLEAN_SCHEMA.fields]
-    )
+    return best.select("trip_uuid", "row.*").select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_SCHEMA.fields])
 
 
 def fact_rows(survivors: DataFrame) -> DataFrame:
