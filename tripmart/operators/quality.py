@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.schemas import JUNK_TOKENS, ROUTE_TYPES
@@ -61,7 +61,8 @@ def check_foreign_keys(
     """Fact references that resolve to no dimension row: (trip_uuid, column_name, missing_value).
 
     Location references are checked by themselves, as their dimension is small; trip, time
-    and cutoff references are checked together in one anti join.
+    and cutoff references are checked together in one anti join.  Dimension keys take part as
+    two 64-bit hashes, which are much shorter than the keys.
     """
     def refs(cols: list[str]) -> DataFrame:
         entries = F.array(
@@ -73,19 +74,20 @@ def check_foreign_keys(
     bad_loc = refs(["source_location_id", "destination_location_id"]).join(
         loc_keys, "missing_value", "left_anti"
     )
-    parent_keys = reduce(
+
+    def hashes(column_name: Column, value: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(seed), column_name, value) for seed in (1, 2)]
+
+    parents = {"trip_uuid": dim_trip, "time_id": dim_time, "cutoff_id": dim_cutoff}
+    held = reduce(
         DataFrame.unionByName,
         [
-            dim_trip.select(F.lit("trip_uuid").alias("column_name"), F.col("trip_uuid").alias("missing_value")),
-            dim_time.select(F.lit("time_id").alias("column_name"), F.col("time_id").alias("missing_value")),
-            dim_cutoff.select(
-                F.lit("cutoff_id").alias("column_name"), F.col("cutoff_id").alias("missing_value")
-            ),
+            df.filter(F.col(c).isNotNull()).select(*[h.alias(f"__held_{i}") for i, h in enumerate(hashes(F.lit(c), F.col(c)))])
+            for c, df in parents.items()
         ],
     )
-    bad_other = refs(["trip_uuid", "time_id", "cutoff_id"]).join(
-        parent_keys, ["column_name", "missing_value"], "left_anti"
-    )
+    same = [h == F.col(f"__held_{i}") for i, h in enumerate(hashes(F.col("column_name"), F.col("missing_value")))]
+    bad_other = refs(list(parents)).join(held, same, "left_anti")
     return bad_loc.unionByName(bad_other).select("trip_uuid", "column_name", "missing_value")
 
 
