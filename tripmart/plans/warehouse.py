@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from tripmart.schemas import RAW_SCHEMA, STAR_TABLES
 from tripmart.sources.tables import conform, table_path
 
+# Content keys are hexadecimal text; zstd halves it, Spark's default codec leaves it as it is.
+CODEC = "zstd"
+
 QUARANTINE = "quarantine"
 UNREADABLE = "quarantine_unreadable"
 # Complete raw rows, so that they can be corrected and loaded again.
@@ -61,7 +64,7 @@ class Warehouse:
         return {name: self.read(name) for name in STAR_TABLES}
 
     def append(self, name: str, df: DataFrame) -> None:
-        conform(df, STAR_TABLES[name]).write.mode("append").parquet(self.path(name))
+        conform(df, STAR_TABLES[name]).write.mode("append").option("compression", CODEC).parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame, staging_root: str) -> None:
         """Replace a table's rows only after the new rows are completely written elsewhere.
@@ -86,6 +89,7 @@ class Warehouse:
     def _write_set_aside(self, name: str, rows: DataFrame) -> None:
         (
             rows.write.mode("overwrite")
+            .option("compression", CODEC)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date", "batch")
             .parquet(self.path(name))
@@ -109,5 +113,5 @@ class Warehouse:
         wh = cls(spark, root)
         for name, schema in STAR_TABLES.items():
             src = conform(spark.read.parquet(table_path(source_folder, name)), schema)
-            src.write.mode("errorifexists").parquet(wh.path(name))
+            src.write.mode("errorifexists").option("compression", CODEC).parquet(wh.path(name))
         return wh
