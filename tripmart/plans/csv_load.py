@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.plans.loading import content_name, run_daily_load
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, computed_once
 from tripmart.sources.csv_exports import read_csv_records, readable_rows
 
 
@@ -21,7 +21,7 @@ def load_csv_export(spark: SparkSession, path: str, warehouse: Warehouse, run_da
     """
     checkpoint_root(spark)
     records = read_csv_records(spark, path)
-    unreadable = records.filter("bad_column IS NOT NULL").checkpoint()
+    unreadable = computed_once(records.filter("bad_column IS NOT NULL"), "unreadable")
     warehouse.write_unreadable(
         unreadable.select("*", F.lit(str(run_date)).alias("run_date"), F.lit(content_name(unreadable)).alias("batch"))
     )
