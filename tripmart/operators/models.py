@@ -12,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import computed_once
+
 NUMERIC_FEATURES = ["segment_pace", "pace", "segment_size"]
 CATEGORY_FEATURES = ["route_type", "source_state", "destination_state"]
 
@@ -65,7 +67,10 @@ def fit_time_ratio(train: DataFrame, penalty: float = 0.1) -> PipelineModel:
     ]
     estimate = F.col("osrm_time").cast("double")
     rows = train.filter("osrm_time > 0").withColumns({"ratio": F.col("actual_time") / estimate, "weight": estimate})
-    return Pipeline(stages=stages).fit(rows)
+    # Every stage goes over the rows again.
+    return Pipeline(stages=stages).fit(
+        computed_once(rows.select(*NUMERIC_FEATURES, *CATEGORY_FEATURES, "ratio", "weight"), "training")
+    )
 
 
 def eta_correction(

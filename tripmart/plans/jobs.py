@@ -21,7 +21,7 @@ from tripmart.functions.labels import label_name, label_state
 from tripmart.plans.dashboard import dashboard_rows, read_dashboard, write_dashboard
 from tripmart.plans.loading import empty_star_tables, prepare_load
 from tripmart.schemas import PRIMARY_KEYS, RAW_COLUMNS, STAR_TABLES
-from tripmart.session import checkpoint_root, scratch_path
+from tripmart.session import checkpoint_root, computed_once, scratch_path
 from tripmart.sources.tables import raw_trips, read_table, trip_export, trip_feed
 
 RUN_DATE_CONF = "spark.tripmart.runDate"
@@ -497,11 +497,11 @@ def sliding_delay_by_source_state(spark: SparkSession, folder: str) -> DataFrame
 def eta_correction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted actual time of the trips the daily load would add, from a model of the stored fact."""
     checkpoint_root(spark)
-    clean = _clean(spark, folder)
-    survivors = star.trip_survivor_rows(clean)
+    clean = computed_once(_clean(spark, folder), "clean")
+    survivors = computed_once(star.trip_survivor_rows(clean), "survivors")
     stored_fact = _stored(spark, folder, "fact_trip_metrics")
     stored_loc = _stored(spark, folder, "dim_location")
-    new_fact = star.build_fact_trip_metrics(survivors, stored_fact).checkpoint(eager=True)
+    new_fact = computed_once(star.build_fact_trip_metrics(survivors, stored_fact), "new-fact")
     locations = stored_loc.unionByName(star.build_dim_location(clean, stored_loc))
     return models.eta_correction(
         stored_fact,
