@@ -1,7 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +74,21 @@ def test_nothing_to_learn_from(spark):
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(3, 0, 0)] * 3
     assert all(r.score == r.base_score == 0 for r in got)
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_block_is_scored_in_little_memory():
+    """The peak stays below ten numbers of eight bytes a token, so several blocks fit on one machine."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, row)) for row in rng.zipf(1.3, (1000, 300)) % 50_000]
+    block = next(lm_scoring._store_block(0, list(range(1000)), texts, [True] * 1000).itertuples(index=False))
+    pairs = lm_scoring._total_pairs(lm_scoring._count_block(block, "pair", 0), 0)
+    follow = pairs[pairs.kind == "follow"]
+    words = lm_scoring._total_words(pd.concat([lm_scoring._count_block(block, "word", 0), follow]))
+    runs = lm_scoring._total_runs(lm_scoring._count_runs(block, pairs, 0))
+    sent = pd.concat([pairs[pairs.kind == "pair"], words[words.kind == "word"], runs])
+    tracemalloc.start()
+    scores = lm_scoring._score_block(block, sent, lm_scoring.Corpus(301_000, 50_000, 0.7))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.n_tokens.sum() == 301_000
+    assert peak < 80 * 301_000

@@ -86,8 +86,27 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     The first word of a text follows an end, as the last token of a text is one.
     """
     before = np.concatenate([[np.uint64(END)], tokens[:-1]])
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ tokens) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> _HALF << _HALF) | before >> _HALF
+    mixed = before * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= tokens
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed >>= _HALF
+    mixed <<= _HALF
+    before >>= _HALF
+    mixed |= before
+    return mixed
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the place of each key among them, in half the room of ``np.unique``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    keys = keys[first]
+    number = np.cumsum(first, dtype=np.uint32)
+    number -= np.uint32(1)
+    places = np.empty(len(order), np.uint32)
+    places[order] = number
+    return keys, places
 
 
 def _by_shard(
@@ -156,14 +175,17 @@ class _Runs:
     """The tokens of a block that follow a frequent pair in their text, and what they add to it."""
 
     def __init__(self, words: np.ndarray, places: np.ndarray, pairs: np.ndarray, pair_at: np.ndarray, pair_count: np.ndarray):
-        frequent = pair_count[pair_at] >= LEAST_SEEN
-        self.tokens = np.flatnonzero(frequent[:-1] & (words[places[:-1]] != END)) + 1
+        frequent = (pair_count >= LEAST_SEEN)[pair_at]
+        self.tokens = np.flatnonzero(frequent[:-1] & (words != END)[places[:-1]]).astype(np.uint32)
+        keys = pair_at[self.tokens].astype(np.uint64)
+        keys <<= _HALF
+        self.tokens += np.uint32(1)
         # A word that cannot be an arc only asks for the state: it is 0.
-        arc = np.where(frequent[self.tokens], places[self.tokens].astype(np.uint64) + np.uint64(1), np.uint64(0))
-        keys, self.at = np.unique(pair_at[self.tokens - 1].astype(np.uint64) << _HALF | arc, return_inverse=True)
+        keys |= np.where(frequent[self.tokens], places[self.tokens] + np.uint32(1), np.uint32(0))
+        keys, self.at = _distinct(keys)
+        self.pair, self.place = (keys >> _HALF).astype(np.uint32), keys.astype(np.uint32)
         # 48 bits of a pair's key name its state.
-        self.state = pairs[(keys >> _HALF).astype(np.int64)] >> _LOW << _LOW
-        self.pair, self.place = (keys >> _HALF).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
+        self.state = pairs[self.pair] >> _LOW << _LOW
 
 
 def _totals_of(sent: pd.DataFrame, kind: str, column: str = "counts") -> np.ndarray:
@@ -176,26 +198,31 @@ def _count_runs(block, pairs_sent: pd.DataFrame, bits: int) -> pd.DataFrame:
     """Distinct runs of three words that may be frequent: keys are pairs, extras the words after them."""
     words, places = unpack(block.words, np.uint64), unpack(block.tokens, "<u4", False)
     learn = np.repeat(unpack(block.learn, np.uint8), unpack(block.sizes, "<i8"))
-    pairs, pair_at = np.unique(_pairs(words[places]), return_inverse=True)
+    pairs, pair_at = _distinct(_pairs(words[places]))
     runs = _Runs(words, places, pairs, pair_at, _totals_of(pairs_sent, "pair"))
     counts = np.bincount(runs.at, learn[runs.tokens], len(runs.pair))
     # Half a hash tells the words after one pair apart.
-    after = np.where(runs.place > 0, np.maximum(words[runs.place - 1] >> _HALF, 1), 0).astype("<u4")
+    after = np.where(runs.place > 0, np.maximum(words >> _HALF, 1)[runs.place.astype(np.int64) - 1], 0).astype("<u4")
     return _frame(list(_by_shard("run", block.block, bits, runs.state, counts, after)))
 
 
 def _total_runs(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals of runs for each block, and for each of its pairs the sum and number of frequent runs."""
     held = [unpack(k, np.uint64) for k in rows["keys"]]
-    pairs, pair_at = np.unique(np.concatenate(held), return_inverse=True)
-    after = np.concatenate([unpack(e, "<u4", False) for e in rows["extra"]]).astype(np.uint64)
-    runs, run_at = np.unique(pair_at.astype(np.uint64) << _HALF | after, return_inverse=True)
+    ends = np.cumsum([len(k) for k in held])[:-1]
+    keys = np.concatenate(held)
+    del held
+    pairs, pair_at = _distinct(keys)
+    keys = pair_at.astype(np.uint64)
+    keys <<= _HALF
+    keys |= np.concatenate([unpack(e, "<u4", False) for e in rows["extra"]])
+    runs, run_at = _distinct(keys)
+    del keys
     totals = np.bincount(run_at, np.concatenate([unpack(c, "<i8") for c in rows["counts"]]), len(runs)).astype("<i8")
     totals[(totals < LEAST_SEEN) | (runs & np.uint64(2**32 - 1) == 0)] = 0
     owner = (runs >> _HALF).astype(np.int64)
     sums = np.bincount(owner, totals, len(pairs)).astype("<i8")
     arcs = np.bincount(owner, totals > 0, len(pairs)).astype("<i8")
-    ends = np.cumsum([len(k) for k in held])[:-1]
     out = []
     for shard, block, runs_here, pairs_here in zip(rows.shard, rows.block, np.split(run_at, ends), np.split(pair_at, ends)):
         states = pairs_here[np.append(True, np.diff(pairs_here) > 0)]
@@ -228,24 +255,40 @@ class BackoffAutomaton:
         self.failure = np.where(self.count > 0, np.minimum(left, 1.0), 1.0)
 
     def walk(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(times seen, root log weight, log weight of the path taken) for each token.
+        """(whether learned, root log weight, log weight of the path taken) for each token.
 
         An arc's weight holds what its failure arc would reach too; without an arc only that is left.
+        A block has millions of tokens, so what is needed once a token is made last and changed in place.
         """
-        discount, root = self.corpus.discount, self.root[places]
-        state = np.concatenate([np.flatnonzero(self.words == END), places[:-1]])
+        discount = self.corpus.discount
         pair_count = _totals_of(self.sent, "pair")
-        pairs, pair_at = np.unique(_pairs(self.words[places]), return_inverse=True)
-        path = np.maximum(pair_count[pair_at] - discount, 0) / np.maximum(self.count[state], 1) + self.failure[state] * root
-
-        runs = _Runs(self.words, places, pairs, pair_at, pair_count)
-        if len(runs.tokens):
-            seen = pair_count[runs.pair]
-            state = np.cumsum(np.append(False, np.diff(runs.state) > 0))
-            kept = _totals_of(self.sent, "state") - discount * _totals_of(self.sent, "state", "extra")
-            arc, failure = np.maximum(_totals_of(self.sent, "run") - discount, 0) / seen, 1 - kept[state] / seen
-            path[runs.tokens] = arc[runs.at] + failure[runs.at] * path[runs.tokens]
-        return self.count[places], np.log10(root), np.log10(path)
+        pairs, pair_at = _distinct(_pairs(self.words[places]))
+        tokens, run_at, arc, failure = self._runs(places, pairs, pair_at, pair_count)
+        del pairs
+
+        state = np.concatenate([np.flatnonzero(self.words == END).astype(np.uint32), places[:-1]])
+        path = np.maximum(pair_count - discount, 0)[pair_at]
+        del pair_at, pair_count
+        path /= np.maximum(self.count, 1)[state]
+        root = self.root[places]
+        path += self.failure[state] * root
+        del state
+
+        longer = path[tokens]
+        longer *= failure[run_at]
+        longer += arc[run_at]
+        path[tokens] = longer
+        return (self.count > 0)[places], np.log10(root, out=root), np.log10(path, out=path)
+
+    def _runs(self, places: np.ndarray, pairs: np.ndarray, pair_at: np.ndarray, pair_count: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Tokens after a frequent pair, their places among distinct runs, and each run's arc and failure weight."""
+        discount, runs = self.corpus.discount, _Runs(self.words, places, pairs, pair_at, pair_count)
+        seen = pair_count[runs.pair]
+        state = np.cumsum(np.append(False, np.diff(runs.state) > 0)[: len(seen)], dtype=np.uint32)
+        kept = _totals_of(self.sent, "state") - discount * _totals_of(self.sent, "state", "extra")
+        arc = np.maximum(_totals_of(self.sent, "run") - discount, 0)
+        arc /= seen
+        return runs.tokens, runs.at, arc, 1 - kept[state] / seen
 
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -255,10 +298,10 @@ def _score_block(block, sent: pd.DataFrame, corpus: Corpus) -> pd.DataFrame:
     sizes = unpack(block.sizes, "<i8")
     automaton = BackoffAutomaton(corpus, unpack(block.words, np.uint64), sent)
     starts = np.cumsum(sizes) - sizes
-    count, root, path = automaton.walk(unpack(block.tokens, "<u4", False))
+    known, root, path = automaton.walk(unpack(block.tokens, "<u4", False))
     return pd.DataFrame({
         "doc_id": id_column(unpack(block.ids, "<i8")), "held_out": unpack(block.learn, np.uint8) == 0, "n_tokens": sizes,
-        "n_known": np.add.reduceat((count > 0).astype(np.int64), starts), "train_tokens": corpus.tokens,
+        "n_known": np.add.reduceat(known, starts, dtype=np.int64), "train_tokens": corpus.tokens,
         "base_score": np.add.reduceat(root, starts), "score": np.add.reduceat(path, starts),
     })
 
