@@ -92,3 +92,11 @@ def test_a_block_is_scored_in_little_memory():
     tracemalloc.stop()
     assert scores.n_tokens.sum() == 301_000
     assert peak < 80 * 301_000
+
+
+def test_counts_travel_in_few_bits():
+    """Most runs of words occur once, so their counts need far less room than their keys."""
+    counts = np.random.default_rng(4).zipf(3, 100_000)
+    sent = lm_scoring._frame(list(lm_scoring._by_shard("pair", 0, 2, np.arange(100_000, dtype=np.uint64) << np.uint64(47), counts)))
+    assert (lm_scoring._totals_of(sent, "pair") == counts).all()
+    assert sum(map(len, sent["counts"])) < 25_000

@@ -117,7 +117,7 @@ def _by_shard(
     borders = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(keys)]])
     for a, b in zip(borders, borders[1:]):
         if a < b:
-            yield kind, int(shard[a]), block, pack(keys[a:b]), pack(counts[a:b].astype("<i8")), None if extra is None else pack(extra[a:b], False)
+            yield kind, int(shard[a]), block, pack(keys[a:b]), pack(counts[a:b].astype("<i8"), False), None if extra is None else pack(extra[a:b], False)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -140,18 +140,18 @@ def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     held = [unpack(k, np.uint64) for k in rows["keys"]]
     keys, at = np.unique(np.concatenate(held), return_inverse=True)
     totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, at, np.concatenate([unpack(c, "<i8") for c in rows["counts"]]))
+    np.add.at(totals, at, np.concatenate([unpack(c, "<i8", False) for c in rows["counts"]]))
     return keys, totals, np.split(at, np.cumsum([len(k) for k in held])[:-1])
 
 
 def _total_pairs(rows: pd.DataFrame, bits: int) -> pd.DataFrame:
     """Totals of pairs for each block, and how many different words follow each word here."""
     keys, totals, places = _totals(rows)
-    out = [("pair", s, b, None, pack(totals[at]), None) for s, b, at in zip(rows.shard, rows.block, places)]
+    out = [("pair", s, b, None, pack(totals[at], False), None) for s, b, at in zip(rows.shard, rows.block, places)]
     before, follow = np.unique(keys[totals > 0] << _HALF, return_counts=True)
     out += _by_shard("follow", -1, bits, before, follow)
     seen_once_twice = np.array([(totals == 1).sum(), (totals == 2).sum()], "<i8")
-    return _frame([*out, ("pair_sum", rows.shard.iloc[0], -1, None, pack(seen_once_twice), None)])
+    return _frame([*out, ("pair_sum", rows.shard.iloc[0], -1, None, pack(seen_once_twice, False), None)])
 
 
 def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
@@ -164,11 +164,11 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
         at = np.minimum(np.searchsorted(before, keys >> _HALF << _HALF), len(before) - 1)
         after = np.where(before[at] == keys >> _HALF << _HALF, counts[at], 0)
     out = [
-        ("word", s, b, None, pack(totals[at]), pack(after[at]))
+        ("word", s, b, None, pack(totals[at], False), pack(after[at], False))
         for s, b, at in zip(words.shard, words.block, places)
     ]
     sums = np.array([totals.sum(), (totals > 0).sum()], "<i8")
-    return _frame([*out, ("word_sum", rows.shard.iloc[0], -1, None, pack(sums), None)])
+    return _frame([*out, ("word_sum", rows.shard.iloc[0], -1, None, pack(sums, False), None)])
 
 
 class _Runs:
@@ -191,7 +191,7 @@ class _Runs:
 def _totals_of(sent: pd.DataFrame, kind: str, column: str = "counts") -> np.ndarray:
     """What the shards sent back to a block, in the order of its keys."""
     rows = sent[sent.kind == kind].sort_values("shard")
-    return np.concatenate([np.zeros(0, "<i8"), *(unpack(c, "<i8") for c in rows[column])])
+    return np.concatenate([np.zeros(0, "<i8"), *(unpack(c, "<i8", False) for c in rows[column])])
 
 
 def _count_runs(block, pairs_sent: pd.DataFrame, bits: int) -> pd.DataFrame:
@@ -218,7 +218,7 @@ def _total_runs(rows: pd.DataFrame) -> pd.DataFrame:
     keys |= np.concatenate([unpack(e, "<u4", False) for e in rows["extra"]])
     runs, run_at = _distinct(keys)
     del keys
-    totals = np.bincount(run_at, np.concatenate([unpack(c, "<i8") for c in rows["counts"]]), len(runs)).astype("<i8")
+    totals = np.bincount(run_at, np.concatenate([unpack(c, "<i8", False) for c in rows["counts"]]), len(runs)).astype("<i8")
     totals[(totals < LEAST_SEEN) | (runs & np.uint64(2**32 - 1) == 0)] = 0
     owner = (runs >> _HALF).astype(np.int64)
     sums = np.bincount(owner, totals, len(pairs)).astype("<i8")
@@ -227,8 +227,8 @@ def _total_runs(rows: pd.DataFrame) -> pd.DataFrame:
     for shard, block, runs_here, pairs_here in zip(rows.shard, rows.block, np.split(run_at, ends), np.split(pair_at, ends)):
         states = pairs_here[np.append(True, np.diff(pairs_here) > 0)]
         out += [
-            ("run", shard, block, None, pack(totals[runs_here]), None),
-            ("state", shard, block, None, pack(sums[states]), pack(arcs[states])),
+            ("run", shard, block, None, pack(totals[runs_here], False), None),
+            ("state", shard, block, None, pack(sums[states], False), pack(arcs[states], False)),
         ]
     return _frame(out)
 
@@ -352,7 +352,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def sums(table: DataFrame, kind: str) -> tuple[int, int]:
         found = table.filter(F.col("kind") == kind).select("counts").mapInPandas(
-            lambda batches: (pd.DataFrame([unpack(c, "<i8") for c in b.counts], columns=["a", "b"]) for b in batches),
+            lambda batches: (pd.DataFrame([unpack(c, "<i8", False) for c in b.counts], columns=["a", "b"]) for b in batches),
             "a long, b long",
         )
         row = found.agg(F.sum("a"), F.sum("b")).collect()[0]
