@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from tripmart.llm import token_files
 from tripmart.llm.range_coder import decode_blocks, encode_blocks
 from tripmart.llm.token_files import read_token_files, write_token_files
+from tripmart.llm.tokens import TextEncoder
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (2, 900), (40, 300)])
@@ -27,6 +28,24 @@ def test_repeated_ids_take_little_room():
     assert sum(map(len, encode_blocks(ids))) < ids.size // 2
 
 
+def test_frequent_ids_far_apart_are_told_from_their_neighbours():
+    ids = np.random.default_rng(1).choice(1024 + 64 * np.arange(16), (4, 4096))
+    coded = encode_blocks(ids)
+    assert (decode_blocks(coded, 4096) == ids).all()
+    assert sum(map(len, coded)) * 8 < 9 * ids.size
+
+
+def test_pieces_encoded_together_have_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, whole = TextEncoder(path), Tokenizer.from_file(path)
+    calls = []
+    encode, encoder._whole = encoder._whole, lambda texts: calls.append(len(texts)) or encode(texts)
+    texts = [" ".join(f"n{i}-{j}\u00e9." for j in range(60)) + "\n" * (i % 3) for i in range(20)] + ["a\tb-1  c-2 \u00a0 d-3 \u0120x-4", " e-5 "]
+    got = encoder.encode(texts)
+    assert [list(ids) for ids in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sum(calls) < 100
+
+
 def test_files_give_back_all_documents_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "TASK_BYTES", 400)
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 150)

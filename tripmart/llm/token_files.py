@@ -20,7 +20,7 @@ from tripmart.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tripmart.llm.tokens import text_encoder
 
 TASK_BYTES = 32_000_000
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 8_000_000
 SEGMENT_SCHEMA = (
     "task int, segment int, n_ids long, doc_ids binary, lengths binary, block_ids int, "
     "blocks array<binary>, checksums array<long>"

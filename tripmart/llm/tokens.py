@@ -15,6 +15,7 @@ from itertools import chain, repeat
 import numpy as np
 
 CACHED_PIECES = 600_000
+JOINED_PIECES = 50
 TEXTS_AT_ONCE = 1_000
 LEARNED_AT_ONCE = 10_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -60,6 +61,10 @@ class TextEncoder:
 
         # How a plain word after a space looks to the vocabulary, if one of these rules holds.
         self.spell = next((rule for rule in _SPELLINGS if all(map(self._agrees, repeat(rule), _PROBES))), None)
+        # Where the vocabulary keeps the space before a word, it tells pieces of a joined text apart.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if self.spell is _SPELLINGS[0] and not any(" " in token for token in self.special):
+            self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
         self.forget()
 
@@ -76,9 +81,18 @@ class TextEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _joined(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pieces that each follow a space and hold none, encoded many at a time."""
+        texts = [" " + " ".join(pieces[at : at + JOINED_PIECES]) for at in range(0, len(pieces), JOINED_PIECES)]
+        ids = list(chain.from_iterable(self._whole(texts)))
+        starts = np.flatnonzero(self.opens[ids]).tolist() if ids else []
+        if len(starts) != len(pieces):
+            return self._whole([" " + piece for piece in pieces])
+        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+
     def _ids(self, pieces: list[str]) -> list[list[int]]:
         """Ids of pieces; plain words skip the steps that cannot change them."""
-        out, others, tokenize = [], [], self.tokenizer.model.tokenize
+        out, others, joined, tokenize = [], [], [], self.tokenizer.model.tokenize
         for at, piece in enumerate(pieces):
             mark = self.marks.get(piece[-1:])
             word = piece[:-1] if mark else piece
@@ -86,11 +100,13 @@ class TextEncoder:
                 out.append([t.id for t in tokenize(self.spell(word))] + (mark or []))
             else:
                 out.append([])
-                others.append(at)
+                (others if " " in piece or piece[:1].isspace() or piece[-1:].isspace() else joined).append(at)
         # A later piece follows a space in its text; a first piece only carries one as a mark.
         texts = [pieces[at][1:] if pieces[at][0] == " " else " " + pieces[at] for at in others]
         for at, ids in zip(others, self._whole(texts)):
             out[at] = ids
+        for at, ids in zip(joined, self._joined([pieces[at] for at in joined])):
+            out[at] = ids
         return out
 
     def _learn(self) -> None:
