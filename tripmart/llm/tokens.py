@@ -83,6 +83,8 @@ class TextEncoder:
 
     def _joined(self, pieces: list[str]) -> list[list[int]]:
         """Ids of pieces that each follow a space and hold none, encoded many at a time."""
+        if not self.opens.any():
+            return self._whole([" " + piece for piece in pieces])
         texts = [" " + " ".join(pieces[at : at + JOINED_PIECES]) for at in range(0, len(pieces), JOINED_PIECES)]
         ids = list(chain.from_iterable(self._whole(texts)))
         starts = np.flatnonzero(self.opens[ids]).tolist() if ids else []
